@@ -57,11 +57,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint directory.
+def cut_lineage(df: DataFrame, name: str = "lineage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table below the shared work root and read it back.
 
     Used by iterative jobs so that their plans do not grow with every round.
-    The checkpoint lives in the shared work root, so it survives executor loss.
+    The table lives in the shared folder, so a lost executor costs nothing:
+    later stages read the files, not the lost shuffle output.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
