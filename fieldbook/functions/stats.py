@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 def pearson(x: Column, y: Column) -> Column:
     """Pearson correlation of ``x`` and ``y`` as an aggregate.
 
-    NULL for fewer than two rows or when either column has zero variance,
-    instead of failing under ANSI mode.
+    Only rows where both values are present count.  NULL for fewer than two
+    such rows or when either column has zero variance, instead of failing
+    under ANSI mode.
     """
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    both = x.isNotNull() & y.isNotNull()
+    xs, ys = F.when(both, x), F.when(both, y)
+    return F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
 
 
 def lower_median(column: str) -> Column:

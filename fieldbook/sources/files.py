@@ -26,6 +26,12 @@ CSV_OPTIONS = {
 }
 
 
+# The writer leaves a NULL field bare and quotes an empty string (``""``).  Reading
+# with a NULL marker that never occurs in text keeps the two apart: a bare
+# empty field is NULL, a quoted one is the empty string.
+NULL_MARKER = "\u0000"
+
+
 def _paths(paths: str | Iterable[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
@@ -50,8 +56,15 @@ def read_csv(
 
     Parsing is permissive: a field that does not fit its declared type becomes
     NULL and the row is kept.  ``header`` must match how the files were written.
+    Empty strings and NULLs written by :func:`fieldbook.operators.sinks.write`
+    read back as they were.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("header", header).option("mode", "PERMISSIVE")
+    reader = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("nullValue", NULL_MARKER)
+        .option("header", header)
+        .option("mode", "PERMISSIVE")
+    )
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:

@@ -7,18 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldbook.schemas import IOT_READINGS
-from fieldbook.streaming.results import best_merge, read_result, replace_merge, run_available, versioned_sink
-
-HOURLY_SCHEMA = T.StructType(
-    [
-        T.StructField("cn", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("readings", T.LongType()),
-        T.StructField("avg_temp", T.DoubleType()),
-        T.StructField("avg_co2", T.DoubleType()),
-    ]
-)
+from fieldbook.streaming.results import best_merge, read_result, run_available, sum_merge, versioned_sink
 
 ALERT_SCHEMA = T.StructType(
     [
@@ -38,42 +27,72 @@ def reading_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.load(landing).withColumn("event_time", F.timestamp_millis("timestamp"))
 
 
+HOURLY_TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("cn", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("readings", T.LongType()),
+        T.StructField("temp_sum", T.LongType()),
+        T.StructField("temp_n", T.LongType()),
+        T.StructField("co2_sum", T.LongType()),
+        T.StructField("co2_n", T.LongType()),
+    ]
+)
+
+_HOUR_KEY = ["cn", "window_start", "window_end"]
+_TOTALS = ["readings", "temp_sum", "temp_n", "co2_sum", "co2_n"]
+
+
+def hourly_totals(readings: DataFrame) -> DataFrame:
+    """Per country and UTC hour window: readings, and sums and counts of temperature and CO2."""
+    return (
+        readings.groupBy("cn", F.window("event_time", "1 hour").alias("w"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.sum("temp").alias("temp_sum"),
+            F.count("temp").alias("temp_n"),
+            F.sum("c02_level").alias("co2_sum"),
+            F.count("c02_level").alias("co2_n"),
+        )
+        .select("cn", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *_TOTALS)
+    )
+
+
 def hourly_writer(
-    spark: SparkSession,
-    landing: str,
-    result: str,
-    checkpoint: str,
-    lateness: str = "4 hours",
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, landing: str, result: str, checkpoint: str, max_files_per_trigger: int | None = None
 ):
     """A stream writer keeping per-country hourly counts and means at ``result``.
 
-    A windowed streaming aggregation with an event-time watermark: readings up
-    to ``lateness`` behind the newest event still update their hour (the
-    default leaves an hour of margin over three hours of lateness), and the
-    state of older hours is dropped, so state stays bounded.  Each batch
-    emits the hours it changed (update mode), which replace their earlier rows.
+    Each micro-batch is aggregated into hour windows and its counts and sums
+    are added to the stored totals, so a reading counts in its own hour however
+    late it arrives -- no watermark has to guess the lateness -- and the totals
+    table, one row per country and hour, is the only state.
     """
-    readings = reading_stream(spark, landing, max_files_per_trigger).withWatermark("event_time", lateness)
-    hourly = readings.groupBy("cn", F.window("event_time", "1 hour")).agg(
-        F.count("*").alias("readings"), F.avg("temp").alias("avg_temp"), F.avg("c02_level").alias("avg_co2")
-    )
-    rows = hourly.select(
-        "cn",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+    readings = reading_stream(spark, landing, max_files_per_trigger)
+    sink = versioned_sink(result, HOURLY_TOTALS_SCHEMA, sum_merge(_HOUR_KEY, _TOTALS))
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        sink(hourly_totals(batch), batch_id)
+
+    return readings.writeStream.foreachBatch(add_batch).outputMode("append").option("checkpointLocation", checkpoint)
+
+
+def read_hourly(spark: SparkSession, result: str) -> DataFrame:
+    """Current hourly table: ``cn, window_start, window_end, readings, avg_temp, avg_co2``."""
+    totals = read_result(spark, result, HOURLY_TOTALS_SCHEMA)
+    return totals.select(
+        *_HOUR_KEY,
         "readings",
-        "avg_temp",
-        "avg_co2",
+        F.try_divide(F.col("temp_sum").cast("double"), F.col("temp_n")).alias("avg_temp"),
+        F.try_divide(F.col("co2_sum").cast("double"), F.col("co2_n")).alias("avg_co2"),
     )
-    sink = versioned_sink(result, HOURLY_SCHEMA, replace_merge(["cn", "window_start"]))
-    return rows.writeStream.foreachBatch(sink).outputMode("update").option("checkpointLocation", checkpoint)
 
 
 def hourly_available(spark: SparkSession, landing: str, result: str, checkpoint: str, **kw) -> DataFrame:
     """Process all new readings into the hourly table, then stop; returns the current table."""
     run_available(hourly_writer(spark, landing, result, checkpoint, **kw))
-    return read_result(spark, result, HOURLY_SCHEMA)
+    return read_hourly(spark, result)
 
 
 def alert_writer(
