@@ -84,10 +84,15 @@ def calls_by_neighborhood(df: DataFrame, year: int = 2018, city: str = "San Fran
 
 
 def worst_delays(df: DataFrame, year: int = 2018, limit: int | None = None) -> DataFrame:
-    """Individual dispatches of the year set and fire group by delay, longest first (NULL last)."""
-    kept = df.where(in_year_set(year) & in_fire_group()).select("Neighborhood", "Delay")
-    order = [F.desc_nulls_last("Delay"), F.asc("Neighborhood")]
-    return top_k(kept, order, limit) if limit else kept.orderBy(*order)
+    """Individual dispatches of the year set and fire group by delay, longest first (NULL last).
+
+    The unique ``RowID`` completes the sort key, so equal delays (or many
+    NULLs) can be split between sort partitions.
+    """
+    kept = df.where(in_year_set(year) & in_fire_group())
+    order = [F.desc_nulls_last("Delay"), F.asc("Neighborhood"), F.asc("RowID")]
+    ranked = top_k(kept, order, limit) if limit else kept.orderBy(*order)
+    return ranked.select("Neighborhood", "Delay")
 
 
 def calls_by_zip(df: DataFrame) -> DataFrame:

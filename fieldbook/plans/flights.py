@@ -41,10 +41,16 @@ def flights_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def long_distance(df: DataFrame, over: int = 1000, limit: int | None = None) -> DataFrame:
-    """Flights longer than ``over`` miles, longest first, duplicates kept."""
-    kept = df.where(F.col("distance") > over).select("distance", "origin", "destination")
-    order = [F.desc("distance"), F.asc("origin"), F.asc("destination")]
-    return top_k(kept, order, limit) if limit else kept.orderBy(F.desc("distance"))
+    """Flights longer than ``over`` miles, longest first, duplicates kept.
+
+    Distance is fixed per route, so a busy route is one long run of equal sort
+    keys; the date and delay tie-breakers let the range partitioner of the
+    global sort split it across tasks.
+    """
+    kept = df.where(F.col("distance") > over)
+    order = [F.desc("distance"), F.asc("origin"), F.asc("destination"), F.asc("date"), F.asc("delay")]
+    ranked = top_k(kept, order, limit) if limit else kept.orderBy(*order)
+    return ranked.select("distance", "origin", "destination")
 
 
 def route_delays(
@@ -76,10 +82,14 @@ def delay_label(delay: Column, close_gaps: bool = False) -> Column:
 
 
 def delay_labels(df: DataFrame, close_gaps: bool = False) -> DataFrame:
-    """Every flight with its delay class; origin ascending, delay descending."""
-    return df.select(
-        "delay", "origin", "destination", delay_label(F.col("delay"), close_gaps).alias("Flight_Delays")
-    ).orderBy(F.asc("origin"), F.desc("delay"))
+    """Every flight with its delay class; origin ascending, delay descending.
+
+    Destination and date break ties, so a dominant origin with many equal
+    delays still spreads over several sort partitions.
+    """
+    labelled = df.withColumn("Flight_Delays", delay_label(F.col("delay"), close_gaps))
+    ordered = labelled.orderBy(F.asc("origin"), F.desc("delay"), F.asc("destination"), F.asc("date"))
+    return ordered.select("delay", "origin", "destination", "Flight_Delays")
 
 
 def _departure(df_date: Column, year: int) -> Column:

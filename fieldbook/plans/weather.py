@@ -14,6 +14,7 @@ holding the input tables (``weather_lines.parquet``) and return a DataFrame.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from functools import reduce
 
@@ -173,6 +174,30 @@ def low_visibility_days(df: DataFrame, below: int = 200) -> DataFrame:
     return counts.orderBy(F.desc("CountWeatherStation"))
 
 
+# The low-visibility question as SQL text over a temporary view: distinct
+# (station, date) pairs in a derived table, then a count per station and year.
+LOW_VISIBILITY_DAYS_SQL = """
+SELECT WeatherStation, year(ObservationDate) AS ObsYear, count(WeatherStation) AS CountWeatherStation
+FROM (
+  SELECT DISTINCT WeatherStation, ObservationDate
+  FROM {view}
+  WHERE VisibilityDistance < :below
+) AS low_visibility
+GROUP BY WeatherStation, year(ObservationDate)
+ORDER BY CountWeatherStation DESC
+"""
+
+
+def low_visibility_days_sql(df: DataFrame, below: int = 200, view: str = "weather_observations") -> DataFrame:
+    """:func:`low_visibility_days` written as SQL text over temporary view ``view``.
+
+    The threshold is a named parameter, not pasted into the text.  Catalyst
+    plans both forms alike.
+    """
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(LOW_VISIBILITY_DAYS_SQL.format(view=view), args={"below": below})
+
+
 def month_count(df: DataFrame, month: int = 2) -> DataFrame:
     """February records per year, sentinel readings included; year descending."""
     return (
@@ -652,6 +677,12 @@ def run_low_visibility_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return low_visibility_days(observations(spark, tables_dir))
 
 
+def run_low_visibility_days_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low-visibility days computed from SQL text over a temporary view of the typed table."""
+    view = f"weather_observations_{uuid.uuid4().hex[:12]}"
+    return low_visibility_days_sql(observations(spark, tables_dir), view=view)
+
+
 def run_february_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """February records per year."""
     return month_count(observations(spark, tables_dir))

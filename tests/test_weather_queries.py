@@ -9,6 +9,7 @@ from tests.compare import check_against_sql, data_dir
 CASES = [
     (W.run_ingest, S.TYPED_OBSERVATIONS),
     (W.run_low_visibility_days, S.LOW_VISIBILITY_DAYS),
+    (W.run_low_visibility_days_sql, S.LOW_VISIBILITY_DAYS),
     (W.run_february_counts, S.FEBRUARY_COUNTS),
     (W.run_february_mean, S.FEBRUARY_MEAN),
     (W.run_february_stddev, S.FEBRUARY_STDDEV),
