@@ -13,7 +13,7 @@ from fieldbook.plans import weather_sql as S
 from fieldbook.schemas import WEATHER_TYPED
 from fieldbook.sources import jdbc, object_store
 from fieldbook.sources.files import count_data_files, read_csv, read_lines
-from tests.compare import assert_same_rows, check_against_sql, spark_rows
+from tests.compare import check_against_sql, spark_rows
 
 
 def test_csv_roundtrip_keeps_text(spark, tmp_path):

@@ -2,17 +2,14 @@
 
 import os
 
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from fieldbook.plans import weather as W
 from fieldbook.plans import weather_sql as S
 from fieldbook.streaming import fire as fire_stream
 from fieldbook.streaming import iot as iot_stream
 from fieldbook.streaming import weather as weather_stream
-from fieldbook.streaming.results import sum_merge, versioned_sink
-from fieldbook.streaming.results import read_result
-from pyspark.sql import types as T
-from tests.compare import assert_same_rows, check_against_sql, duck_rows, spark_rows
+from fieldbook.streaming.results import read_result, sum_merge, versioned_sink
+from tests.compare import check_against_sql
 
 
 def land_lines(spark, tiny, landing, parts):
