@@ -172,6 +172,18 @@ def city_counts(df: DataFrame) -> DataFrame:
     return df.groupBy(clean_key(F.col("City")).alias("city")).agg(F.count("*").alias("dispatches"))
 
 
+def response_by_hour(df: DataFrame) -> DataFrame:
+    """Dispatches and response delay per hour of day of the availability time (0-23).
+
+    Rows whose availability time does not parse are left out; ``delays`` counts
+    the dispatches with a known delay, over which ``mean_delay`` is taken.
+    """
+    hours = with_timestamps(df).where(F.col("AvlDtTS").isNotNull())
+    return hours.groupBy(F.hour("AvlDtTS").alias("hour")).agg(
+        F.count("*").alias("dispatches"), F.count("Delay").alias("delays"), F.avg("Delay").alias("mean_delay")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the input tables
 
@@ -226,3 +238,7 @@ def run_yearly_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city_counts(calls_table(spark, tables_dir))
+
+
+def run_response_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return response_by_hour(calls_table(spark, tables_dir))

@@ -67,3 +67,9 @@ SELECT CAST(isoyear(d) AS INTEGER) AS year, CAST(week(d) AS INTEGER) AS week,
        count(DISTINCT CallNumber) AS calls, count(*) AS dispatches
 FROM d WHERE d IS NOT NULL GROUP BY 1, 2
 """
+
+RESPONSE_BY_HOUR = """
+WITH t AS (SELECT try_strptime(AvailableDtTm, '%m/%d/%Y %I:%M:%S %p') AS ts, Delay FROM fire_calls)
+SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS dispatches, count(Delay) AS delays, avg(Delay) AS mean_delay
+FROM t WHERE ts IS NOT NULL GROUP BY 1
+"""

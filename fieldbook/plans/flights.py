@@ -218,6 +218,23 @@ def reachable_airports(df: DataFrame, max_rounds: int | None = None) -> DataFram
     return reached.select("origin", "destination", F.col("hops").cast("int"))
 
 
+def origin_delay_profile(df: DataFrame, late_after: int = 60) -> DataFrame:
+    """Per origin and departure hour: flights, flights with a known delay, and the share more than ``late_after`` minutes late.
+
+    Departures whose date text is not a valid date-time (read in the leap year
+    2000, so 29 February counts) are left out; ``late_share`` is NULL when no
+    delay is known.
+    """
+    departure = _departure(F.col("date"), 2000)
+    rows = df.withColumn("hour", F.hour(departure)).where(F.col("hour").isNotNull())
+    late = F.when(F.col("delay").isNotNull(), (F.col("delay") > late_after).cast("int"))
+    return rows.groupBy("origin", "hour").agg(
+        F.count("*").alias("flights"),
+        F.count("delay").alias("known_delays"),
+        F.avg(late).alias("late_share"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Delay model
 
@@ -335,3 +352,6 @@ def run_period_top_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_list_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return list_columns(spark, saved_flights_table(spark, tables_dir))
 
+
+def run_origin_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return origin_delay_profile(flights_table(spark, tables_dir))

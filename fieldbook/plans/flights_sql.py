@@ -67,3 +67,14 @@ LIST_COLUMNS = """
 SELECT * FROM (VALUES ('date', 'string', 1), ('delay', 'int', 2), ('distance', 'int', 3), ('origin', 'string', 4),
   ('destination', 'string', 5), ('dateMonth', 'string', 6), ('dateDay', 'string', 7)) t(col_name, data_type, position)
 """
+
+ORIGIN_DELAY_PROFILE = """
+WITH t AS (
+  SELECT origin, delay,
+         CASE WHEN regexp_matches(date, '^[0-9]{8}$') THEN try_strptime('2000' || date, '%Y%m%d%H%M') END AS ts
+  FROM flight_delays
+)
+SELECT origin, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS flights, count(delay) AS known_delays,
+       avg(CASE WHEN delay IS NOT NULL THEN CAST(delay > 60 AS INTEGER) END) AS late_share
+FROM t WHERE ts IS NOT NULL GROUP BY 1, 2
+"""

@@ -632,6 +632,54 @@ def approx_distinct_stations(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     )
 
 
+def monthly_summary(df: DataFrame) -> DataFrame:
+    """Per year and month, over sentinel-free rows: records, mean, exact lower median and sample spread.
+
+    The all-months form of :func:`month_summary`, in one aggregation; rows with
+    a NULL date are left out.
+    """
+    rows = null_sentinels(df).where(F.col("ObservationDate").isNotNull())
+    return rows.groupBy(
+        F.year("ObservationDate").alias("Year"), F.month("ObservationDate").alias("Month")
+    ).agg(
+        F.count("*").alias("NoOfRecords"),
+        F.avg("AirTemperature").alias("AvgAirTemperature"),
+        lower_median("AirTemperature").cast("double").alias("MedianAirTemperature"),
+        F.stddev_samp("AirTemperature").alias("StdDevAirTemperature"),
+    )
+
+
+def station_catalog(df: DataFrame) -> DataFrame:
+    """One row per station (station id, WBAN): observations, first and last date, and its position.
+
+    Position fields are taken after :func:`null_sentinels`; ``fixed_position``
+    is true when every reading of latitude, longitude and elevation agrees
+    (NULLs ignored), so a moved or mis-keyed station stands out.
+    """
+    clean = null_sentinels(df)
+    agg = clean.groupBy(*STATION).agg(
+        F.count("*").alias("observations"),
+        F.min("ObservationDate").alias("first_date"),
+        F.max("ObservationDate").alias("last_date"),
+        *[F.min(c).alias(f"_min_{c}") for c in ("Latitude", "Longitude", "Elevation")],
+        *[F.max(c).alias(f"_max_{c}") for c in ("Latitude", "Longitude", "Elevation")],
+    )
+    fixed = reduce(
+        lambda a, b: a & b,
+        [F.col(f"_min_{c}").eqNullSafe(F.col(f"_max_{c}")) for c in ("Latitude", "Longitude", "Elevation")],
+    )
+    return agg.select(
+        *STATION,
+        "observations",
+        "first_date",
+        "last_date",
+        F.col("_min_Latitude").alias("latitude"),
+        F.col("_min_Longitude").alias("longitude"),
+        F.col("_min_Elevation").alias("elevation"),
+        fixed.alias("fixed_position"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Exports and conversions
 
@@ -806,3 +854,13 @@ def run_approx_distinct_stations(spark: SparkSession, tables_dir: str) -> DataFr
 def run_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the typed table to the five datasets."""
     return export_typed(observations(spark, tables_dir), scratch_path(spark, "weather_export"))
+
+
+def run_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentinel-free temperature summary per year and month."""
+    return monthly_summary(observations(spark, tables_dir))
+
+
+def run_station_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per station with its span of dates and position."""
+    return station_catalog(observations(spark, tables_dir))

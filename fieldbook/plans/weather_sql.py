@@ -251,3 +251,24 @@ PARTITIONED_STORE = TYPED_CTE + """
 SELECT *, CAST(year(ObservationDate) AS INTEGER) AS ObsYear, CAST(month(ObservationDate) AS INTEGER) AS ObsMonth
 FROM typed
 """
+
+MONTHLY_SUMMARY = (
+    "WITH clean AS (" + NULL_SENTINELS + ")\n"
+    """SELECT CAST(year(ObservationDate) AS INTEGER) AS Year, CAST(month(ObservationDate) AS INTEGER) AS Month,
+       count(*) AS NoOfRecords, avg(AirTemperature) AS AvgAirTemperature,
+       quantile_disc(AirTemperature, 0.5) AS MedianAirTemperature,
+       stddev_samp(AirTemperature) AS StdDevAirTemperature
+FROM clean WHERE ObservationDate IS NOT NULL GROUP BY 1, 2
+"""
+)
+
+STATION_CATALOG = (
+    "WITH clean AS (" + NULL_SENTINELS + ")\n"
+    """SELECT WeatherStation, WBAN, count(*) AS observations, min(ObservationDate) AS first_date,
+       max(ObservationDate) AS last_date, min(Latitude) AS latitude, min(Longitude) AS longitude,
+       min(Elevation) AS elevation,
+       (min(Latitude) IS NOT DISTINCT FROM max(Latitude)) AND (min(Longitude) IS NOT DISTINCT FROM max(Longitude))
+         AND (min(Elevation) IS NOT DISTINCT FROM max(Elevation)) AS fixed_position
+FROM clean GROUP BY 1, 2
+"""
+)

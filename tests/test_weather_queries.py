@@ -30,6 +30,8 @@ CASES = [
     (W.run_observation_upsert, S.OBSERVATION_UPSERT),
     (W.run_partitioned_store, S.PARTITIONED_STORE),
     (W.run_dedupe_observations, S.DEDUPED_OBSERVATIONS),
+    (W.run_monthly_summary, S.MONTHLY_SUMMARY),
+    (W.run_station_catalog, S.STATION_CATALOG),
 ]
 
 

@@ -21,6 +21,7 @@ CASES = [
     (fire.run_units_per_incident, fire_sql.UNITS_PER_INCIDENT),
     (fire.run_yearly_type_counts, fire_sql.YEARLY_TYPE_COUNTS),
     (fire.run_city_counts, fire_sql.CITY_COUNTS),
+    (fire.run_response_by_hour, fire_sql.RESPONSE_BY_HOUR),
     (flights.run_route_delays, flights_sql.ROUTE_DELAYS),
     (flights.run_delay_labels, flights_sql.DELAY_LABELS),
     (flights.run_month_day, flights_sql.MONTH_DAY),
@@ -30,6 +31,7 @@ CASES = [
     (flights.run_json_snappy, flights_sql.FLIGHT_ROWS),
     (flights.run_period_top_delays, flights_sql.PERIOD_TOP_DELAYS),
     (flights.run_list_columns, flights_sql.LIST_COLUMNS),
+    (flights.run_origin_delay_profile, flights_sql.ORIGIN_DELAY_PROFILE),
     (iot.run_co2_by_country, iot_sql.CO2_BY_COUNTRY),
     (iot.run_sensor_ranges, iot_sql.SENSOR_RANGES),
     (iot.run_country_averages, iot_sql.COUNTRY_AVERAGES),
