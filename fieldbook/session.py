@@ -68,3 +68,28 @@ def cut_lineage(df: DataFrame, name: str = "lineage") -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def large_input_conf(
+    shuffle_bytes: int,
+    cores: int,
+    target_partition_bytes: int = 128 * 1024 * 1024,
+    max_split_bytes: int = 256 * 1024 * 1024,
+) -> dict[str, str]:
+    """Session settings for a run that shuffles about ``shuffle_bytes`` on ``cores`` cores.
+
+    Starts with enough shuffle partitions that each holds about
+    ``target_partition_bytes`` (at least two waves of tasks), lets adaptive
+    execution coalesce small partitions and split skewed join partitions at
+    run time, and caps scan splits at ``max_split_bytes`` so a task's input
+    fits in executor memory.  Apply the settings when building the session.
+    """
+    partitions = max(2 * cores, -(-shuffle_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(max_split_bytes),
+    }

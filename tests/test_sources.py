@@ -98,3 +98,12 @@ def test_object_store_settings():
 def test_object_store_roundtrip_on_local_uri(spark, tiny, tmp_path):
     back = object_store.parquet_roundtrip(W.observations(spark, tiny), "file://" + str(tmp_path / "bucket" / "typed"))
     check_against_sql(back, S.TYPED_OBSERVATIONS, tiny)
+
+
+def test_large_input_conf_sizes_partitions():
+    from fieldbook.session import large_input_conf
+
+    conf = large_input_conf(shuffle_bytes=100 * 2**40, cores=8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 819200
+    assert large_input_conf(shuffle_bytes=10, cores=8)["spark.sql.shuffle.partitions"] == "16"
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
