@@ -57,3 +57,35 @@ def test_february_answers_saved(spark, tiny):
     typed = W.observations(spark, tiny)
     for name, answer in W.february_answers(typed).items():
         assert summary[name] == answer.count()
+
+
+def _rank_range(values, v):
+    ranks = [i + 1 for i, x in enumerate(values) if x == v]
+    return min(ranks), max(ranks)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_median_rank_bound(spark, scale):
+    tables = data_dir(scale)
+    got = W.run_approx_median(spark, tables).collect()
+    assert len(got) == 1
+    values = sorted(r[0] for r in W.observations(spark, tables).select("AirTemperature").collect() if r[0] is not None)
+    n = len(values)
+    target = -(-n // 2)
+    lo, hi = _rank_range(values, got[0]["median_air_temp"])
+    assert lo - 0.25 * n <= target <= hi + 0.25 * n
+
+
+def test_approx_median_of_nothing_is_null(spark):
+    empty = spark.createDataFrame([], W.WEATHER_TYPED)
+    assert W.approx_median(empty).collect()[0][0] is None
+
+
+def test_preview_rows_are_table_rows(spark, odd):
+    from collections import Counter
+
+    typed = Counter(tuple(r) for r in W.observations(spark, odd).collect())
+    preview = Counter(tuple(r) for r in W.run_preview_rows(spark, odd).collect())
+    assert sum(preview.values()) == min(20, sum(typed.values()))
+    assert all(typed[row] >= k for row, k in preview.items())
+    assert W.preview(W.observations(spark, odd), 3).count() == 3
