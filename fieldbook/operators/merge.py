@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.sources.files import list_subdirectories
+from fieldbook.sources.files import list_subdirectories, path_exists
 
 VERSION_PREFIX = "version="
 
@@ -41,7 +41,7 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str]) ->
 
 
 def version_paths(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """The versions stored below ``root`` as ``(number, path)``, oldest first."""
+    """All version folders below ``root`` as ``(number, path)``, oldest first, committed or not."""
     out = []
     for name in list_subdirectories(spark, root):
         if name.startswith(VERSION_PREFIX):
@@ -49,12 +49,32 @@ def version_paths(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return sorted(out)
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when the write of ``path`` finished: Spark leaves ``_SUCCESS`` at job commit."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def latest_committed(spark: SparkSession, root: str, below: int | None = None) -> tuple[int, str] | None:
+    """The newest committed version (numbered below ``below``, if given), or None.
+
+    A folder left by a write that died before committing is skipped, so a
+    reader never sees a partial table.  Versions are checked newest first, so
+    normally one check suffices.
+    """
+    for number, path in reversed(version_paths(spark, root)):
+        if below is not None and number >= below:
+            continue
+        if committed(spark, path):
+            return number, path
+    return None
+
+
 def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The newest version of a versioned table, or an empty table of ``schema``."""
-    versions = version_paths(spark, root)
-    if not versions:
+    """The newest committed version of a versioned table, or an empty table of ``schema``."""
+    latest = latest_committed(spark, root)
+    if latest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(versions[-1][1])
+    return spark.read.schema(schema).parquet(latest[1])
 
 
 def write_version(df: DataFrame, root: str, number: int) -> str:
@@ -75,7 +95,7 @@ def upsert(
     """
     current = read_latest(spark, root, updates.schema)
     merged = latest_per_key(current.unionByName(updates), keys, order)
-    versions = version_paths(spark, root)
-    number = versions[-1][0] + 1 if versions else 1
+    latest = latest_committed(spark, root)
+    number = latest[0] + 1 if latest else 1
     path = write_version(merged, root, number)
     return spark.read.schema(updates.schema).parquet(path)

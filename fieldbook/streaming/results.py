@@ -19,26 +19,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldbook.operators.merge import latest_per_key, read_latest, version_paths, write_version
+from fieldbook.operators.merge import latest_committed, latest_per_key, read_latest, write_version
+from fieldbook.sources.files import delete_path
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def previous_version(spark: SparkSession, root: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    """The newest version written by a batch before ``batch_id``, or an empty table."""
-    older = [path for number, path in version_paths(spark, root) if number < batch_id]
-    if not older:
+    """The newest committed version written by a batch before ``batch_id``, or an empty table."""
+    older = latest_committed(spark, root, below=batch_id)
+    if older is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(older[-1])
+    return spark.read.schema(schema).parquet(older[1])
 
 
-def versioned_sink(root: str, schema: T.StructType, merge: Merge) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function merging each batch into the versioned result at ``root``."""
+def versioned_sink(root: str, schema: T.StructType, merge: Merge, keep: int = 2) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function merging each batch into the versioned result at ``root``.
+
+    After a batch commits, versions that this sink wrote earlier in the same
+    run are removed, except the newest ``keep``; a replay after a restart only
+    needs the version just before it, so storage stays at a few result copies.
+    """
+    written: list[str] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = previous_version(spark, root, batch_id, schema)
-        write_version(merge(previous, batch).select(*schema.fieldNames()), root, batch_id)
+        written.append(write_version(merge(previous, batch).select(*schema.fieldNames()), root, batch_id))
+        while len(written) > keep:
+            delete_path(spark, written.pop(0))
 
     return handle
 

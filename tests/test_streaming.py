@@ -70,3 +70,25 @@ def test_iot_streams_count_late_readings(spark, odd, tmp_path):
         alerts = iot_stream.alerts_available(spark, landing, str(tmp_path / "a"), str(tmp_path / "ac"))
     check_against_sql(hourly, iot_sql.COUNTRY_HOURLY, odd)
     check_against_sql(alerts, iot_sql.FIRST_LOW_BATTERY, odd)
+
+
+def test_uncommitted_version_is_never_read(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    root = str(tmp_path / "res")
+    sink = versioned_sink(root, schema, sum_merge(["k"], ["n"]))
+    sink(spark.createDataFrame([("a", 1)], schema), 0)
+    # a later batch that died before its write committed
+    (tmp_path / "res" / "version=000000001" / "_temporary").mkdir(parents=True)
+    assert [tuple(r) for r in read_result(spark, root, schema).collect()] == [("a", 1)]
+    sink(spark.createDataFrame([("a", 2)], schema), 1)
+    assert [tuple(r) for r in read_result(spark, root, schema).collect()] == [("a", 3)]
+
+
+def test_sink_keeps_few_versions(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    root = tmp_path / "res"
+    sink = versioned_sink(str(root), schema, sum_merge(["k"], ["n"]))
+    for batch_id in range(5):
+        sink(spark.createDataFrame([("a", 1)], schema), batch_id)
+    assert sorted(p.name for p in root.iterdir()) == ["version=000000003", "version=000000004"]
+    assert [tuple(r) for r in read_result(spark, str(root), schema).collect()] == [("a", 5)]
