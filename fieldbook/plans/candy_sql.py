@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the candy queries, over a view ``candy_counts``."""
+"""Expected-answer SQL (DuckDB dialect) for the candy queries, over a view ``candy_counts``."""
 
 TOTALS = 'SELECT State, Color, sum("Count") AS Total FROM candy_counts GROUP BY 1, 2'
 

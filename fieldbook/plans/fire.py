@@ -3,7 +3,7 @@
 The historical answers combine two predicates differently on purpose:
 
 * the *year set* -- ``CallType`` is not NULL and the ``CallDate`` text
-  contains the year (a text match, as the original answers do);
+  contains the year (a text match, kept so yearly answers stay comparable);
 * the *fire group* -- ``CallTypeGroup`` starts with ``Fire`` (case-sensitive,
   so ``fire`` and NULL are out).
 
@@ -103,8 +103,8 @@ def calls_by_zip(df: DataFrame) -> DataFrame:
 def zip_correlation(df: DataFrame, nulls: str = "zero") -> DataFrame:
     """Pearson correlation of zip code with ``num_calls`` over :func:`calls_by_zip`.
 
-    ``nulls="zero"`` takes a NULL zip code as 0 and keeps the row (the original
-    answer's rule); ``nulls="skip"`` leaves such rows out.  NULL for zero
+    ``nulls="zero"`` takes a NULL zip code as 0 and keeps the row (the rule of the
+    published answer); ``nulls="skip"`` leaves such rows out.  NULL for zero
     variance or fewer than two rows.
     """
     groups = calls_by_zip(df)

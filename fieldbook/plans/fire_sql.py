@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the fire-call queries, over a view ``fire_calls``."""
+"""Expected-answer SQL (DuckDB dialect) for the fire-call queries, over a view ``fire_calls``."""
 
 _YEAR_SET = "CallType IS NOT NULL AND CallDate LIKE '%2018%'"
 _FIRE_GROUP = "CallTypeGroup LIKE 'Fire%'"

@@ -2,7 +2,7 @@
 
 The ``date`` column is year-less ``MMddHHmm`` text.  Month and day are read
 from it either in the year 1970 (where 29 February does not exist, as in the
-original answers) or in a year the caller supplies.
+published answers) or in a year the caller supplies.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def delay_label(delay: Column, close_gaps: bool = False) -> Column:
     """Delay class of ``delay``.
 
     By default the bounds are open, so delays of exactly 60, 120 or 360 minutes,
-    and NULL, fall through to ``Early`` as in the original report.  With
+    and NULL, fall through to ``Early`` as in the published report.  With
     ``close_gaps`` the upper bounds are inclusive and NULL gets no label.
     """
     label = None

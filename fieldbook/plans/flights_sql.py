@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the flight queries, over a view ``flight_delays``."""
+"""Expected-answer SQL (DuckDB dialect) for the flight queries, over a view ``flight_delays``."""
 
 LONG_DISTANCE = "SELECT distance, origin, destination FROM flight_delays WHERE distance > 1000"
 

@@ -1,7 +1,7 @@
 """IoT device telemetry: battery alerts, country averages, ranges and device state.
 
 Readings arrive as JSON Lines.  ``temp`` is taken as given whatever its
-``scale``, as the original reports do; ``c02_level`` (spelt with a zero) is the
+``scale``, as the published reports do; ``c02_level`` (spelt with a zero) is the
 CO2 reading.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the IoT queries, over a view ``iot_readings``."""
+"""Expected-answer SQL (DuckDB dialect) for the IoT queries, over a view ``iot_readings``."""
 
 LOW_BATTERY = "SELECT device_name, battery_level FROM iot_readings WHERE battery_level < 3"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the bike-trip queries, over a view ``bike_trips``."""
+"""Expected-answer SQL (DuckDB dialect) for the bike-trip queries, over a view ``bike_trips``."""
 
 _TRIPS = "(SELECT DISTINCT * FROM bike_trips)"
 

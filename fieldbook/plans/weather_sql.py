@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the weather queries return.
+"""Expected-answer SQL (DuckDB dialect) stating what the weather queries return.
 
 Each constant is a complete query over a view ``weather_lines(value)``.  They
 restate the parsing rules independently of the Spark code -- plain

@@ -1,4 +1,4 @@
-"""Helpers comparing Spark results with DuckDB reference SQL over the same Parquet tables."""
+"""Helpers comparing Spark results with DuckDB expected-answer SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -73,7 +73,7 @@ def spark_rows(df) -> list[tuple]:
 
 
 def check_against_sql(df, sql: str, tables_dir: str, **tol) -> None:
-    """Assert ``df`` has the columns and the row multiset of reference ``sql``."""
+    """Assert ``df`` has the columns and the row multiset of expected-answer ``sql``."""
     cols, expected = duck_rows(sql, tables_dir)
     assert df.columns == cols, (df.columns, cols)
     assert_same_rows(spark_rows(df), expected, **tol)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldbook.functions.fixed_width import Field, parse_fixed_width
 from fieldbook.plans import weather as W
 
+# A raw record in the documented layout, and the values it decodes to.
 SAMPLE = (
     "0088999999949101950123114005+42550-092400SAO  +026599999V02015859008850609649N012800599"
     "-00504-00785999999EQDN01 00000JPWTH"
@@ -60,6 +61,7 @@ def test_schema_is_the_typed_schema(spark):
 
 
 def test_malformed_fields_become_null(spark):
+    # made-up corruptions of the sample record: cut short, impossible dates, letters in numbers
     short = SAMPLE[:90]
     bad_date = SAMPLE[:15] + "20010230" + SAMPLE[23:]
     letters = SAMPLE[:15] + "1975O412" + SAMPLE[23:]
@@ -80,6 +82,7 @@ def test_commas_and_tail_are_ignored(spark):
 
 
 def test_quarantine_reasons(spark):
+    # made-up corruptions of the sample record, one per quarantine reason
     bad_date = SAMPLE[:15] + "19500231" + SAMPLE[23:]
     bad_number = SAMPLE[:60] + "1A8" + SAMPLE[63:]
     letter_code = SAMPLE[:92] + "A" + SAMPLE[93:]
@@ -96,6 +99,7 @@ def test_quality_profile_counts_each_line_once_per_field(spark):
 
 
 def test_null_sentinels_keep_negative_readings(spark):
+    # made-up reading of -999.9 degrees
     cold = SAMPLE[:87] + "-9999" + SAMPLE[92:]
     rows = W.null_sentinels(W.typed(lines(spark, SAMPLE, cold))).collect()
     assert rows[0]["AtmosphericPressure"] is None and rows[0]["WeatherStation"] == "999999"

@@ -1,4 +1,4 @@
-"""Weather jobs against their reference SQL, on the small and the odd tables."""
+"""Weather jobs against their expected-answer SQL, on the small and the odd tables."""
 
 import pytest
 
@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_expected_sql(spark, scale, job, sql):
     tables = data_dir(scale)
     check_against_sql(job(spark, tables), sql, tables)
 

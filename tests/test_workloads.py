@@ -1,4 +1,4 @@
-"""Fire, flight, IoT, candy and trip jobs against their reference SQL, plus edge cases."""
+"""Fire, flight, IoT, candy and trip jobs against their expected-answer SQL, plus edge cases."""
 
 import datetime as dt
 
@@ -47,7 +47,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"{c[0].__module__.split('.')[-1]}.{c[0].__name__}" for c in CASES])
-def test_matches_reference_sql(spark, scale, job, sql):
+def test_matches_expected_sql(spark, scale, job, sql):
     tables = data_dir(scale)
     check_against_sql(job(spark, tables), sql, tables)
 
@@ -77,6 +77,7 @@ def test_candy_exact_text_groups(spark):
 
 
 def test_delay_label_boundaries(spark):
+    # made-up delays on every class boundary
     df = spark.createDataFrame(
         [(d,) for d in [None, -5, 0, 1, 59, 60, 61, 119, 120, 121, 359, 360, 361]], "delay int"
     )
@@ -90,6 +91,7 @@ def test_delay_label_boundaries(spark):
 
 
 def test_month_day_and_leap_days(spark):
+    # made-up departure texts: leap day, valid, month 13, too short, empty
     df = spark.createDataFrame([("02291200",), ("03071405",), ("13011200",), ("030714",), ("",)], "date string")
     md = [(r["dateMonth"], r["dateDay"]) for r in flights.with_month_day(df).collect()]
     assert md == [(None, None), ("03", "07"), (None, None), (None, None), (None, None)]
@@ -129,6 +131,7 @@ def test_json_snappy_files(spark, tiny, tmp_path):
 
 
 def test_zip_correlation_nulls_and_constant(spark):
+    # made-up neighbourhood and zip code rows
     base = "Neighborhood string, Zipcode int, CallTypeGroup string"
     const = spark.createDataFrame([("A", 94102, "Fire"), ("B", 94103, "Fire")], base)
     assert fire.zip_correlation(const).first()[0] is None
@@ -151,6 +154,7 @@ def test_busiest_week_ties_to_lowest(spark):
 
 
 def test_fire_timestamps(spark):
+    # made-up call and availability times, one unpadded and one malformed
     df = spark.createDataFrame(
         [("01/05/2018", "01/04/2018", "01/05/2018 01:02:03 PM"), ("1/5/2018", None, "bad")],
         "CallDate string, WatchDate string, AvailableDtTm string",
