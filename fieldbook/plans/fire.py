@@ -184,6 +184,40 @@ def response_by_hour(df: DataFrame) -> DataFrame:
     )
 
 
+def unit_workload(df: DataFrame) -> DataFrame:
+    """Per unit and calendar year of the call date: dispatches, active days and the busiest day.
+
+    Dispatches are counted per (unit, day) first; the windows then run over at
+    most 366 day rows per unit and year.  Ties for the busiest day go to the
+    earliest.  Rows whose call date does not parse are left out.
+    """
+    from pyspark.sql import Window
+
+    day = F.try_to_date(F.col("CallDate"), DATE_FORMAT)
+    daily = (
+        df.withColumn("_day", day)
+        .where(F.col("_day").isNotNull())
+        .groupBy("UnitID", F.year("_day").alias("year"), "_day")
+        .agg(F.count("*").alias("_n"))
+    )
+    unit_year = Window.partitionBy("UnitID", "year")
+    ranked = daily.withColumns(
+        {
+            "dispatches": F.sum("_n").over(unit_year),
+            "active_days": F.count("*").over(unit_year),
+            "_rank": F.row_number().over(unit_year.orderBy(F.desc("_n"), F.asc("_day"))),
+        }
+    )
+    return ranked.where(F.col("_rank") == 1).select(
+        "UnitID",
+        "year",
+        F.col("dispatches").cast("bigint"),
+        F.col("active_days").cast("bigint"),
+        F.col("_day").alias("busiest_day"),
+        F.col("_n").alias("busiest_day_dispatches"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the input tables
 
@@ -242,3 +276,7 @@ def run_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_response_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return response_by_hour(calls_table(spark, tables_dir))
+
+
+def run_unit_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unit_workload(calls_table(spark, tables_dir))

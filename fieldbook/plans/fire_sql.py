@@ -73,3 +73,18 @@ WITH t AS (SELECT try_strptime(AvailableDtTm, '%m/%d/%Y %I:%M:%S %p') AS ts, Del
 SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS dispatches, count(Delay) AS delays, avg(Delay) AS mean_delay
 FROM t WHERE ts IS NOT NULL GROUP BY 1
 """
+
+UNIT_WORKLOAD = """
+WITH daily AS (
+  SELECT UnitID, CAST(year(d) AS INTEGER) AS year, d, count(*) AS n
+  FROM (SELECT UnitID, CAST(try_strptime(CallDate, '%m/%d/%Y') AS DATE) AS d FROM fire_calls) t
+  WHERE d IS NOT NULL GROUP BY 1, 2, 3
+), ranked AS (
+  SELECT *, sum(n) OVER (PARTITION BY UnitID, year) AS dispatches, count(*) OVER (PARTITION BY UnitID, year) AS active_days,
+         row_number() OVER (PARTITION BY UnitID, year ORDER BY n DESC, d) AS r
+  FROM daily
+)
+SELECT UnitID, year, CAST(dispatches AS BIGINT) AS dispatches, CAST(active_days AS BIGINT) AS active_days,
+       d AS busiest_day, n AS busiest_day_dispatches
+FROM ranked WHERE r = 1
+"""

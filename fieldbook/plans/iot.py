@@ -87,6 +87,48 @@ def upsert_device_state(spark: SparkSession, table_root: str, readings: DataFram
     return upsert(spark, table_root, readings.select(*IOT_COLUMNS), ["device_id"], LATEST_ORDER)
 
 
+def device_gaps(df: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Per device: readings, first and last reading time, and the longest silence between readings.
+
+    Two levels, so no device's readings are ever ordered in one task: readings
+    are cut into time buckets of ``bucket_ms`` per device, gaps inside a bucket
+    come from a window over that bucket only, and each bucket is summarised
+    (first, last, widest inner gap).  A second window over the bucket summaries
+    -- one row per active bucket -- adds the gaps across bucket borders.
+    ``silence_start`` is the time of the reading that starts the longest
+    silence (the earliest on ties); NULL when a device has one reading.
+    """
+    from pyspark.sql import Window
+
+    ts = F.col("timestamp")
+    rows = df.where(ts.isNotNull()).select("device_id", ts, F.floor(ts / bucket_ms).alias("_bucket"))
+    inner = F.lag(ts).over(Window.partitionBy("device_id", "_bucket").orderBy(ts))
+    steps = rows.withColumn("_prev", inner)
+    gap_struct = F.struct((ts - F.col("_prev")).alias("gap"), (-F.col("_prev")).alias("neg_start"))
+    buckets = steps.groupBy("device_id", "_bucket").agg(
+        F.count("*").alias("_n"), F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max(gap_struct).alias("_inner")
+    )
+    prev_last = F.lag("_last").over(Window.partitionBy("device_id").orderBy("_bucket"))
+    across = F.struct((F.col("_first") - prev_last).alias("gap"), (-prev_last).alias("neg_start"))
+    best = F.greatest(F.col("_inner"), across)
+    per_bucket = buckets.withColumn("_best", best)
+    agg = per_bucket.groupBy("device_id").agg(
+        F.sum("_n").cast("bigint").alias("readings"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.max("_best").alias("_best"),
+    )
+    gap = F.coalesce(F.col("_best.gap"), F.lit(0)).cast("bigint")
+    return agg.select(
+        "device_id",
+        "readings",
+        F.timestamp_millis("_first").alias("first_reading"),
+        F.timestamp_millis("_last").alias("last_reading"),
+        gap.alias("longest_silence_ms"),
+        F.when(F.col("_best.gap").isNotNull(), F.timestamp_millis(-F.col("_best.neg_start"))).alias("silence_start"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the input tables
 
@@ -113,3 +155,7 @@ def run_dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_device_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_device_state(spark, scratch_path(spark, "iot_device_state"), readings_table(spark, tables_dir))
+
+
+def run_device_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return device_gaps(readings_table(spark, tables_dir))

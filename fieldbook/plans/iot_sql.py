@@ -47,3 +47,16 @@ SELECT device_id, device_name, battery_level, make_timestamp("timestamp" * 1000)
   FROM iot_readings WHERE battery_level < 3
 ) t WHERE pick = 1
 """
+
+DEVICE_GAPS = """
+WITH steps AS (
+  SELECT device_id, "timestamp" AS t,
+         "timestamp" - lag("timestamp") OVER (PARTITION BY device_id ORDER BY "timestamp") AS gap,
+         lag("timestamp") OVER (PARTITION BY device_id ORDER BY "timestamp") AS prev
+  FROM iot_readings
+), marked AS (SELECT *, max(gap) OVER (PARTITION BY device_id) AS longest FROM steps)
+SELECT device_id, count(*) AS readings, make_timestamp(min(t) * 1000) AS first_reading,
+       make_timestamp(max(t) * 1000) AS last_reading, coalesce(max(gap), 0) AS longest_silence_ms,
+       make_timestamp(min(CASE WHEN gap = longest THEN prev END) * 1000) AS silence_start
+FROM marked GROUP BY 1
+"""

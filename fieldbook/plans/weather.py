@@ -680,6 +680,35 @@ def station_catalog(df: DataFrame) -> DataFrame:
     )
 
 
+def station_gaps(df: DataFrame) -> DataFrame:
+    """Per station: observed span, observed days and the longest run of days without observations.
+
+    Works on distinct (station, day) rows, so a station's window holds at most
+    one row per calendar day however many observations it has.  The longest
+    gap is the most days strictly between two observed days; ``gap_start`` is
+    its first missing day (the earliest such run on ties), NULL without a gap.
+    """
+    from pyspark.sql import Window
+
+    days = df.where(F.col("ObservationDate").isNotNull()).select(*STATION, "ObservationDate").distinct()
+    prev = F.lag("ObservationDate").over(Window.partitionBy(*STATION).orderBy("ObservationDate"))
+    steps = days.withColumn("_prev", prev).withColumn(
+        "_gap", F.datediff(F.col("ObservationDate"), F.col("_prev")) - 1
+    )
+    best = F.max(F.struct(F.col("_gap").alias("gap"), (-F.unix_date(F.col("_prev"))).alias("neg_prev")))
+    agg = steps.groupBy(*STATION).agg(
+        F.min("ObservationDate").alias("first_date"),
+        F.max("ObservationDate").alias("last_date"),
+        F.count("*").alias("observed_days"),
+        best.alias("_best"),
+    )
+    gap = F.coalesce(F.col("_best.gap"), F.lit(0))
+    start = F.when(gap > 0, F.date_add(F.date_from_unix_date(-F.col("_best.neg_prev")), 1))
+    return agg.select(
+        *STATION, "first_date", "last_date", "observed_days", gap.cast("int").alias("longest_gap_days"), start.alias("gap_start")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Exports and conversions
 
@@ -864,3 +893,8 @@ def run_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_station_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per station with its span of dates and position."""
     return station_catalog(observations(spark, tables_dir))
+
+
+def run_station_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest observation outage per station."""
+    return station_gaps(observations(spark, tables_dir))

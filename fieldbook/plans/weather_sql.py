@@ -272,3 +272,17 @@ STATION_CATALOG = (
 FROM clean GROUP BY 1, 2
 """
 )
+
+STATION_GAPS = TYPED_CTE + """
+, days AS (SELECT DISTINCT WeatherStation, WBAN, ObservationDate AS d FROM typed WHERE ObservationDate IS NOT NULL)
+, steps AS (
+  SELECT *, CAST(d - lag(d) OVER (PARTITION BY WeatherStation, WBAN ORDER BY d) - 1 AS INTEGER) AS gap,
+         lag(d) OVER (PARTITION BY WeatherStation, WBAN ORDER BY d) + 1 AS missing_from
+  FROM days
+)
+, marked AS (SELECT *, max(gap) OVER (PARTITION BY WeatherStation, WBAN) AS longest FROM steps)
+SELECT WeatherStation, WBAN, min(d) AS first_date, max(d) AS last_date, count(*) AS observed_days,
+       CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_days,
+       CAST(min(CASE WHEN gap = longest AND gap > 0 THEN missing_from END) AS DATE) AS gap_start
+FROM marked GROUP BY 1, 2
+"""

@@ -32,6 +32,7 @@ CASES = [
     (W.run_dedupe_observations, S.DEDUPED_OBSERVATIONS),
     (W.run_monthly_summary, S.MONTHLY_SUMMARY),
     (W.run_station_catalog, S.STATION_CATALOG),
+    (W.run_station_gaps, S.STATION_GAPS),
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     (fire.run_yearly_type_counts, fire_sql.YEARLY_TYPE_COUNTS),
     (fire.run_city_counts, fire_sql.CITY_COUNTS),
     (fire.run_response_by_hour, fire_sql.RESPONSE_BY_HOUR),
+    (fire.run_unit_workload, fire_sql.UNIT_WORKLOAD),
     (flights.run_route_delays, flights_sql.ROUTE_DELAYS),
     (flights.run_delay_labels, flights_sql.DELAY_LABELS),
     (flights.run_month_day, flights_sql.MONTH_DAY),
@@ -37,6 +38,7 @@ CASES = [
     (iot.run_country_averages, iot_sql.COUNTRY_AVERAGES),
     (iot.run_dedupe_readings, iot_sql.DEDUPE_READINGS),
     (iot.run_device_latest, iot_sql.DEVICE_LATEST),
+    (iot.run_device_gaps, iot_sql.DEVICE_GAPS),
     (candy.run_color_share, candy_sql.COLOR_SHARE),
     (trips.run_dedupe, trips_sql.DEDUPE),
     (trips.run_daily_counts, trips_sql.DAILY_COUNTS),
@@ -227,3 +229,8 @@ def test_device_state_upsert_order_independent(spark, odd, tmp_path):
     two = iot.upsert_device_state(spark, root2, a)
     assert_same_rows(spark_rows(one), spark_rows(two))
     check_against_sql(two, iot_sql.DEVICE_LATEST, odd)
+
+
+@pytest.mark.parametrize("bucket_ms", [1, 60_000, 86_400_000, 10**13])
+def test_device_gaps_do_not_depend_on_buckets(spark, odd, bucket_ms):
+    check_against_sql(iot.device_gaps(iot.readings_table(spark, odd), bucket_ms), iot_sql.DEVICE_GAPS, odd)
