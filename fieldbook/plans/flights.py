@@ -92,9 +92,16 @@ def delay_labels(df: DataFrame, close_gaps: bool = False) -> DataFrame:
     return ordered.select("delay", "origin", "destination", "Flight_Delays")
 
 
-def _departure(df_date: Column, year: int) -> Column:
-    text = F.concat(F.lit(f"{year:04d}"), df_date)
-    return F.when(df_date.rlike(r"^[0-9]{8}$"), F.try_to_timestamp(text, F.lit("yyyyMMddHHmm")))
+def valid_departure(date: Column, year: int) -> Column:
+    """True when ``MMddHHmm`` text is a real date-time in ``year``.
+
+    Checked on the text itself (a real calendar day, hour 00-23, minute 00-59),
+    so the answer does not depend on the session time zone.
+    """
+    day = F.try_to_date(F.concat(F.lit(f"{year:04d}"), F.substring(date, 1, 4)), "yyyyMMdd")
+    hour = F.substring(date, 5, 2).try_cast("int")
+    minute = F.substring(date, 7, 2).try_cast("int")
+    return F.coalesce(date.rlike(r"^[0-9]{8}$") & day.isNotNull() & (hour < 24) & (minute < 60), F.lit(False))
 
 
 def with_month_day(df: DataFrame, year: int = 1970) -> DataFrame:
@@ -103,8 +110,10 @@ def with_month_day(df: DataFrame, year: int = 1970) -> DataFrame:
     Both are NULL unless the text is a valid date-time in that year, so with
     the default 1970, 29 February gives NULL.
     """
-    ts = _departure(F.col("date"), year)
-    return df.withColumns({"dateMonth": F.date_format(ts, "MM"), "dateDay": F.date_format(ts, "dd")})
+    ok = valid_departure(F.col("date"), year)
+    return df.withColumns(
+        {"dateMonth": F.when(ok, F.substring("date", 1, 2)), "dateDay": F.when(ok, F.substring("date", 3, 2))}
+    )
 
 
 def with_date(df: DataFrame, year: int) -> DataFrame:
@@ -225,8 +234,8 @@ def origin_delay_profile(df: DataFrame, late_after: int = 60) -> DataFrame:
     2000, so 29 February counts) are left out; ``late_share`` is NULL when no
     delay is known.
     """
-    departure = _departure(F.col("date"), 2000)
-    rows = df.withColumn("hour", F.hour(departure)).where(F.col("hour").isNotNull())
+    hour = F.when(valid_departure(F.col("date"), 2000), F.substring("date", 5, 2).cast("int"))
+    rows = df.withColumn("hour", hour).where(F.col("hour").isNotNull())
     late = F.when(F.col("delay").isNotNull(), (F.col("delay") > late_after).cast("int"))
     return rows.groupBy("origin", "hour").agg(
         F.count("*").alias("flights"),

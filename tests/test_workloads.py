@@ -98,6 +98,13 @@ def test_month_day_and_leap_days(spark):
     md = [(r["dateMonth"], r["dateDay"]) for r in flights.with_month_day(df).collect()]
     assert md == [(None, None), ("03", "07"), (None, None), (None, None), (None, None)]
     assert flights.with_month_day(df, year=2020).first()["dateDay"] == "29"
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # 02:30 on the 1970 spring-forward day does not exist there as a wall-clock time
+        dst = spark.createDataFrame([("04260230",)], "date string")
+        assert tuple(flights.with_month_day(dst).first())[1:] == ("04", "26")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     dates = [r["flight_date"] for r in flights.with_date(df, 2020).collect()]
     assert dates == [dt.date(2020, 2, 29), dt.date(2020, 3, 7), None, dt.date(2020, 3, 7), None]
     assert flights.with_date(df, 2019).first()["flight_date"] is None
