@@ -107,3 +107,14 @@ def test_large_input_conf_sizes_partitions():
     assert int(conf["spark.sql.shuffle.partitions"]) == 819200
     assert large_input_conf(shuffle_bytes=10, cores=8)["spark.sql.shuffle.partitions"] == "16"
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_command_line_runs_a_job(spark, tiny, tmp_path):
+    from fieldbook.__main__ import job_function, main
+
+    out = str(tmp_path / "answer")
+    main(["weather", "low_visibility_days", "--tables", tiny, "--output", out])
+    got = spark.read.parquet(out)
+    check_against_sql(got, S.LOW_VISIBILITY_DAYS, tiny)
+    with pytest.raises(SystemExit):
+        job_function("weather", "no_such_job")
