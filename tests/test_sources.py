@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from fieldbook.operators.catalog import list_columns, save_table
 from fieldbook.operators.merge import latest_per_key

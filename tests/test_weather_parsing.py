@@ -5,7 +5,6 @@ import datetime as dt
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from fieldbook.functions.fixed_width import Field, parse_fixed_width
 from fieldbook.plans import weather as W
