@@ -90,3 +90,15 @@ def test_preview_rows_are_table_rows(spark, odd):
     assert sum(preview.values()) == min(20, sum(typed.values()))
     assert all(typed[row] >= k for row, k in preview.items())
     assert W.preview(W.observations(spark, odd), 3).count() == 3
+
+
+def test_observation_upsert_batches_any_order(spark, odd, tmp_path):
+    lines = W.lines_table(spark, odd)
+    parts = lines.randomSplit([1.0, 1.0, 1.0], seed=13)
+    first, second = str(tmp_path / "a"), str(tmp_path / "b")
+    for part in parts:
+        W.upsert_observations(spark, first, part)
+    for part in [parts[2], parts[0], parts[2], parts[1]]:
+        got = W.upsert_observations(spark, second, part)
+    check_against_sql(W.upsert_observations(spark, first, parts[0]), S.OBSERVATION_UPSERT, odd)
+    check_against_sql(got, S.OBSERVATION_UPSERT, odd)
