@@ -490,15 +490,25 @@ PARTITIONED_SCHEMA = T.StructType(
 )
 
 
-def write_partitioned(df: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
+def write_partitioned(df: DataFrame, path: str, cluster: bool = True, max_records_per_file: int = 5_000_000) -> None:
     """Store the typed table as Parquet partitioned by ``ObsYear``/``ObsMonth``, replacing earlier output.
 
-    NULL dates go to Spark's default partition.  No shuffle is added: each task
-    writes one file per month it holds, capped at ``max_records_per_file`` rows.
+    NULL dates go to Spark's default partition.  With ``cluster`` (the
+    default) rows are first range-partitioned on year, month, station, WBAN,
+    date and hour: each task then writes one contiguous slice of one or two
+    months, so a month becomes a few large files sorted by station instead of
+    one small file from every input split, and station filters can skip row
+    groups.  The extra keys let the range partitioner split a hot station
+    across tasks.  ``cluster=False`` skips that shuffle when the input is
+    already ordered by time.
     """
+    rows = with_year_month(df)
+    if cluster:
+        rows = rows.repartitionByRange(
+            "ObsYear", "ObsMonth", "WeatherStation", "WBAN", "ObservationDate", "ObservationHour"
+        )
     (
-        with_year_month(df)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("ObsYear", "ObsMonth")
         .parquet(path)

@@ -53,6 +53,9 @@ def test_partitioned_store_prunes_months(spark, tiny, tmp_path):
     files = [r[0] for r in one.select(F.input_file_name()).distinct().collect()]
     assert files and all("ObsYear=1995/ObsMonth=2/" in f for f in files)
     assert W.read_partitioned(spark, path).count() == W.observations(spark, tiny).count()
+    unclustered = str(tmp_path / "plain")
+    W.write_partitioned(W.observations(spark, tiny), unclustered, cluster=False)
+    assert W.read_partitioned(spark, unclustered, month=2).count() == W.read_partitioned(spark, path, month=2).count()
 
 
 def test_origin_filter_pushed(spark, tiny, tmp_path):
