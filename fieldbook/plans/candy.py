@@ -65,4 +65,5 @@ def color_share(df: DataFrame) -> DataFrame:
 
 
 def run_color_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cleaned colour's total and share."""
     return color_share(counts_table(spark, tables_dir))

@@ -223,60 +223,75 @@ def unit_workload(df: DataFrame) -> DataFrame:
 
 
 def run_call_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct call types among calls dated 2018."""
     return call_types(calls_table(spark, tables_dir))
 
 
 def run_calls_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fire-group calls of 2018 per month, busiest first."""
     return calls_by_month(calls_table(spark, tables_dir))
 
 
 def run_calls_by_neighborhood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fire-group calls of 2018 in San Francisco per neighbourhood, busiest first."""
     return calls_by_neighborhood(calls_table(spark, tables_dir))
 
 
 def run_worst_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fire-group dispatch of 2018 by delay, longest first."""
     return worst_delays(calls_table(spark, tables_dir))
 
 
 def run_calls_by_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fire-group calls of all years per neighbourhood and zip code."""
     return calls_by_zip(calls_table(spark, tables_dir))
 
 
 def run_zip_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of zip code with fire-group call counts."""
     return zip_correlation(calls_table(spark, tables_dir))
 
 
 def run_busiest_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ISO week of 2018 with the most dispatches, and its count."""
     return busiest_week(calls_table(spark, tables_dir))
 
 
 def run_parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dispatch table with parsed timestamps, stored as Parquet and read back."""
     return parquet_roundtrip(with_timestamps(calls_table(spark, tables_dir)), scratch_path(spark, "fire_calls"))
 
 
 def run_delay_by_battalion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls, dispatches and delay statistics per battalion."""
     return delay_by_battalion(calls_table(spark, tables_dir))
 
 
 def run_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of delay per call type group."""
     return delay_percentiles(calls_table(spark, tables_dir))
 
 
 def run_units_per_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls, units and highest alarm level per incident."""
     return units_per_incident(calls_table(spark, tables_dir))
 
 
 def run_yearly_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls and dispatches per year and call type."""
     return yearly_type_counts(calls_table(spark, tables_dir))
 
 
 def run_city_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dispatches per cleaned city name."""
     return city_counts(calls_table(spark, tables_dir))
 
 
 def run_response_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dispatches and mean delay per hour of the availability time."""
     return response_by_hour(calls_table(spark, tables_dir))
 
 
 def run_unit_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dispatches, active days and busiest day per unit and year."""
     return unit_workload(calls_table(spark, tables_dir))

@@ -310,38 +310,47 @@ def delay_model(df: DataFrame) -> DataFrame:
 
 
 def run_route_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten longest SFO to ORD delays above two hours."""
     return route_delays(flights_table(spark, tables_dir))
 
 
 def run_delay_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flight with its delay class."""
     return delay_labels(flights_table(spark, tables_dir))
 
 
 def run_month_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flight with two-character month and day text."""
     return with_month_day(flights_table(spark, tables_dir))
 
 
 def run_typed_date(spark: SparkSession, tables_dir: str, year: int = 2020) -> DataFrame:
+    """Every flight with a real date in ``year``."""
     return with_date(flights_table(spark, tables_dir), year)
 
 
 def run_route_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights and delay statistics per route."""
     return route_stats(flights_table(spark, tables_dir))
 
 
 def run_reachable_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reachable airport pair with the fewest hops."""
     return reachable_airports(flights_table(spark, tables_dir))
 
 
 def run_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out quality of a delay classifier trained on days 1-24."""
     return delay_model(flights_table(spark, tables_dir))
 
 
 def run_json_snappy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flights written as Snappy JSON Lines and read back."""
     return json_snappy_roundtrip(flights_table(spark, tables_dir), scratch_path(spark, "flights_json_snappy"))
 
 
 def run_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flights with month and day text written as JSON Lines, LZ4 JSON Lines and Parquet."""
     return export_flights(with_month_day(flights_table(spark, tables_dir)), scratch_path(spark, "flights_export"))
 
 
@@ -354,13 +363,16 @@ def saved_flights_table(spark: SparkSession, tables_dir: str) -> str:
 
 
 def run_period_top_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five longest ORD delays of 1-15 March, from the saved catalog table."""
     name = saved_flights_table(spark, tables_dir)
     return period_top_delays(spark, name, view=f"{name}_top_delays")
 
 
 def run_list_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns of the saved flights catalog table."""
     return list_columns(spark, saved_flights_table(spark, tables_dir))
 
 
 def run_origin_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-departure share per origin and departure hour."""
     return origin_delay_profile(flights_table(spark, tables_dir))

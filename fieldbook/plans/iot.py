@@ -134,28 +134,35 @@ def device_gaps(df: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
 
 
 def run_co2_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean CO2 per country, highest first."""
     return co2_by_country(readings_table(spark, tables_dir))
 
 
 def run_sensor_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum and maximum of each sensor over all readings."""
     return sensor_ranges(readings_table(spark, tables_dir))
 
 
 def run_country_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature, CO2 and humidity per country, warmest first."""
     return country_averages(readings_table(spark, tables_dir))
 
 
 def run_co2_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate CO2 quartiles per country."""
     return co2_quantiles(readings_table(spark, tables_dir))
 
 
 def run_dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings with exact repeats removed."""
     return dedupe_readings(readings_table(spark, tables_dir))
 
 
 def run_device_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current-state table: newest reading per device, merged as an upsert."""
     return upsert_device_state(spark, scratch_path(spark, "iot_device_state"), readings_table(spark, tables_dir))
 
 
 def run_device_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest silence between readings per device."""
     return device_gaps(readings_table(spark, tables_dir))

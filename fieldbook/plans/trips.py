@@ -94,16 +94,20 @@ def duration_by_usertype(df: DataFrame) -> DataFrame:
 
 
 def run_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per trip."""
     return dedupe(trips_table(spark, tables_dir))
 
 
 def run_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean duration per start date."""
     return daily_counts(trips_table(spark, tables_dir))
 
 
 def run_station_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures and arrivals per station."""
     return station_usage(trips_table(spark, tables_dir))
 
 
 def run_duration_by_usertype(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip duration statistics per rider type and gender."""
     return duration_by_usertype(trips_table(spark, tables_dir))
