@@ -286,8 +286,8 @@ def february_answers(df: DataFrame, month: int = 2) -> dict[str, DataFrame]:
 def save_answers(df: DataFrame, base: str, month: int = 2) -> DataFrame:
     """Write the five February answers as Parquet datasets below ``base``, replacing earlier ones.
 
-    The typed input should already be materialised (for example read from the
-    typed Parquet table), since each answer is its own scan.  Returns one row
+    The input should already be materialised (for example the stored February
+    rows, or a month of the partitioned store), since each answer is its own scan.  Returns one row
     per dataset: ``dataset, row_count`` counted from the read-back.
     """
     spark = df.sparkSession
@@ -801,9 +801,13 @@ def run_yearly_max(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_february_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the typed table once, then save the five February answers from it."""
-    stored = write_typed(observations(spark, tables_dir), scratch_path(spark, "weather_typed"))
-    return save_answers(stored, scratch_path(spark, "weather_february_answers"))
+    """Parse once, store only the February rows, then save the five February answers from them.
+
+    The five answers each scan their input; storing the February slice first
+    means they read about a twelfth of the table instead of all of it.
+    """
+    feb = write_typed(february(observations(spark, tables_dir)), scratch_path(spark, "weather_february_rows"))
+    return save_answers(feb, scratch_path(spark, "weather_february_answers"))
 
 
 def run_february_by_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
