@@ -117,3 +117,26 @@ def alerts_available(spark: SparkSession, landing: str, result: str, checkpoint:
     """Process all new readings into the alert table, then stop; returns the alerts."""
     run_available(alert_writer(spark, landing, result, checkpoint, **kw))
     return read_result(spark, result, ALERT_SCHEMA)
+
+
+def device_state_writer(
+    spark: SparkSession, landing: str, result: str, checkpoint: str, max_files_per_trigger: int | None = None
+):
+    """A stream writer keeping the current reading of every device at ``result``.
+
+    Each batch is merged into the stored state keyed by ``device_id``; the
+    newest timestamp wins (then the greatest readings), so late or repeated
+    readings never replace a newer one and the state does not depend on batch
+    boundaries.
+    """
+    from fieldbook.plans.iot import LATEST_ORDER
+
+    readings = reading_stream(spark, landing, max_files_per_trigger).select(*IOT_READINGS.fieldNames())
+    sink = versioned_sink(result, IOT_READINGS, best_merge(["device_id"], LATEST_ORDER))
+    return readings.writeStream.foreachBatch(sink).outputMode("append").option("checkpointLocation", checkpoint)
+
+
+def device_state_available(spark: SparkSession, landing: str, result: str, checkpoint: str, **kw) -> DataFrame:
+    """Process all new readings into the device state, then stop; returns the state table."""
+    run_available(device_state_writer(spark, landing, result, checkpoint, **kw))
+    return read_result(spark, result, IOT_READINGS)

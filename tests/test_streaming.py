@@ -92,3 +92,15 @@ def test_sink_keeps_few_versions(spark, tmp_path):
         sink(spark.createDataFrame([("a", 1)], schema), batch_id)
     assert sorted(p.name for p in root.iterdir()) == ["version=000000003", "version=000000004"]
     assert [tuple(r) for r in read_result(spark, str(root), schema).collect()] == [("a", 5)]
+
+
+def test_device_state_stream_equals_batch_upsert(spark, odd, tmp_path):
+    from fieldbook.plans import iot_sql
+
+    landing = str(tmp_path / "in")
+    readings = spark.read.parquet(os.path.join(odd, "iot_readings.parquet"))
+    pieces = readings.randomSplit([1.0, 1.0, 1.0], seed=17)
+    for piece in [pieces[2], pieces[0], pieces[2], pieces[1]]:
+        piece.coalesce(1).write.mode("append").parquet(landing)
+        state = iot_stream.device_state_available(spark, landing, str(tmp_path / "s"), str(tmp_path / "c"))
+    check_against_sql(state, iot_sql.DEVICE_LATEST, odd)
