@@ -102,3 +102,12 @@ def test_observation_upsert_batches_any_order(spark, odd, tmp_path):
         got = W.upsert_observations(spark, second, part)
     check_against_sql(W.upsert_observations(spark, first, parts[0]), S.OBSERVATION_UPSERT, odd)
     check_against_sql(got, S.OBSERVATION_UPSERT, odd)
+
+
+def test_ingest_text_files_of_several_folders(spark, odd, tmp_path):
+    lines = W.lines_table(spark, odd)
+    early, late = lines.randomSplit([1.0, 1.0], seed=19)
+    early.write.text(str(tmp_path / "1930s"))
+    late.write.option("compression", "gzip").text(str(tmp_path / "1990s"))
+    typed = W.ingest(spark, [str(tmp_path / "1930s"), str(tmp_path / "1990s")])
+    check_against_sql(typed, S.TYPED_OBSERVATIONS, odd)
