@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from fieldbook.plans import weather
 from fieldbook.schemas import WEATHER_TYPED
-from fieldbook.streaming.results import read_result, run_available, sum_merge, versioned_sink
+from fieldbook.streaming.results import best_merge, read_result, run_available, sum_merge, versioned_sink
 
 
 def line_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -91,3 +91,26 @@ def low_visibility_available(spark: SparkSession, landing: str, result: str, che
     """Process all new lines into the low-visibility result, then stop; returns the current result."""
     run_available(low_visibility_writer(spark, landing, result, checkpoint, **kw))
     return read_result(spark, result, LOW_VISIBILITY_SCHEMA).orderBy(F.desc("CountWeatherStation"))
+
+
+KEYED_SCHEMA = T.StructType(WEATHER_TYPED.fields + [T.StructField("_line", T.StringType())])
+
+
+def observation_upsert_writer(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
+):
+    """A stream writer merging arriving lines into the keyed observation table at ``table``.
+
+    One row per (station, WBAN, date, hour); the row parsed from the greatest
+    line text wins, so reloading overlapping files, in any order, never
+    duplicates an observation.  The source line is kept in ``_line``.
+    """
+    rows = weather.keyed_observations(line_stream(spark, landing, max_files_per_trigger))
+    sink = versioned_sink(table, KEYED_SCHEMA, best_merge(weather.OBSERVATION_KEY, ["_line"]))
+    return rows.writeStream.foreachBatch(sink).outputMode("append").option("checkpointLocation", checkpoint)
+
+
+def observation_upsert_available(spark: SparkSession, landing: str, table: str, checkpoint: str, **kw) -> DataFrame:
+    """Merge all new lines into the keyed table, then stop; returns its 19 typed columns."""
+    run_available(observation_upsert_writer(spark, landing, table, checkpoint, **kw))
+    return read_result(spark, table, KEYED_SCHEMA).select(*WEATHER_TYPED.fieldNames())

@@ -104,3 +104,13 @@ def test_device_state_stream_equals_batch_upsert(spark, odd, tmp_path):
         piece.coalesce(1).write.mode("append").parquet(landing)
         state = iot_stream.device_state_available(spark, landing, str(tmp_path / "s"), str(tmp_path / "c"))
     check_against_sql(state, iot_sql.DEVICE_LATEST, odd)
+
+
+def test_observation_upsert_stream(spark, odd, tmp_path):
+    landing = str(tmp_path / "in")
+    lines = spark.read.parquet(os.path.join(odd, "weather_lines.parquet")).select("value")
+    pieces = lines.randomSplit([1.0, 1.0], seed=23)
+    for piece in [pieces[1], pieces[0], pieces[1]]:
+        piece.coalesce(1).write.mode("append").text(landing)
+        got = weather_stream.observation_upsert_available(spark, landing, str(tmp_path / "t"), str(tmp_path / "c"))
+    check_against_sql(got, S.OBSERVATION_UPSERT, odd)
