@@ -51,19 +51,23 @@ def read_csv(
     path: str | Iterable[str],
     schema: T.StructType | str | None = None,
     header: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV under a programmatic or DDL schema, or with inferred types when ``schema`` is None.
 
     Parsing is permissive: a field that does not fit its declared type becomes
     NULL and the row is kept.  ``header`` must match how the files were written.
     Empty strings and NULLs written by :func:`fieldbook.operators.sinks.write`
-    read back as they were.
+    read back as they were.  ``multi_line`` allows quoted fields with line
+    breaks; it is off by default because it stops Spark from splitting a file
+    between tasks.
     """
     reader = (
         spark.read.options(**CSV_OPTIONS)
         .option("nullValue", NULL_MARKER)
         .option("header", header)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", multi_line)
     )
     if schema is None:
         reader = reader.option("inferSchema", True)

@@ -117,3 +117,12 @@ def test_command_line_runs_a_job(spark, tiny, tmp_path):
     check_against_sql(got, S.LOW_VISIBILITY_DAYS, tiny)
     with pytest.raises(SystemExit):
         job_function("weather", "no_such_job")
+
+
+def test_csv_multi_line_fields(spark, tmp_path):
+    # made-up address holding a line break
+    rows = [("1", "12 Main St\nUnit 4"), ("2", "plain")]
+    df = spark.createDataFrame(rows, "id string, address string")
+    write(df, str(tmp_path / "m"), "csv")
+    back = read_csv(spark, str(tmp_path / "m"), df.schema, multi_line=True)
+    assert sorted(spark_rows(back)) == sorted(rows)
