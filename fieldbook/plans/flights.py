@@ -244,6 +244,29 @@ def origin_delay_profile(df: DataFrame, late_after: int = 60) -> DataFrame:
     )
 
 
+def route_delay_trend(df: DataFrame) -> DataFrame:
+    """Per route and departure month: flights, mean delay and its change from the previous calendar month.
+
+    Months come from valid departure texts (read in the leap year 2000);
+    ``change`` is NULL when the route has no known mean delay in the month
+    before.  The window runs over at most twelve month rows per route.
+    """
+    from pyspark.sql import Window
+
+    month = F.when(valid_departure(F.col("date"), 2000), F.substring("date", 1, 2).cast("int"))
+    monthly = (
+        df.withColumn("month", month)
+        .where(F.col("month").isNotNull())
+        .groupBy("origin", "destination", "month")
+        .agg(F.count("*").alias("flights"), F.avg("delay").alias("mean_delay"))
+    )
+    w = Window.partitionBy("origin", "destination").orderBy("month")
+    prev_month = F.lag("month").over(w)
+    prev_mean = F.lag("mean_delay").over(w)
+    change = F.when(prev_month == F.col("month") - 1, F.col("mean_delay") - prev_mean)
+    return monthly.withColumn("change", change)
+
+
 # ---------------------------------------------------------------------------
 # Delay model
 
@@ -376,3 +399,8 @@ def run_list_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_origin_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late-departure share per origin and departure hour."""
     return origin_delay_profile(flights_table(spark, tables_dir))
+
+
+def run_route_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean delay per route and month, with the change from the month before."""
+    return route_delay_trend(flights_table(spark, tables_dir))

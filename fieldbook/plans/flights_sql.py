@@ -78,3 +78,14 @@ SELECT origin, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS flights, count(del
        avg(CASE WHEN delay IS NOT NULL THEN CAST(delay > 60 AS INTEGER) END) AS late_share
 FROM t WHERE ts IS NOT NULL GROUP BY 1, 2
 """
+
+ROUTE_DELAY_TREND = """
+WITH m AS (
+  SELECT origin, destination, CAST(substr(date, 1, 2) AS INTEGER) AS month, count(*) AS flights, avg(delay) AS mean_delay
+  FROM flight_delays
+  WHERE regexp_matches(date, '^[0-9]{8}$') AND try_strptime('2000' || date, '%Y%m%d%H%M') IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT a.origin, a.destination, a.month, a.flights, a.mean_delay, a.mean_delay - b.mean_delay AS change
+FROM m a LEFT JOIN m b ON a.origin = b.origin AND a.destination = b.destination AND b.month = a.month - 1
+"""

@@ -33,6 +33,7 @@ CASES = [
     (flights.run_period_top_delays, flights_sql.PERIOD_TOP_DELAYS),
     (flights.run_list_columns, flights_sql.LIST_COLUMNS),
     (flights.run_origin_delay_profile, flights_sql.ORIGIN_DELAY_PROFILE),
+    (flights.run_route_delay_trend, flights_sql.ROUTE_DELAY_TREND),
     (iot.run_co2_by_country, iot_sql.CO2_BY_COUNTRY),
     (iot.run_sensor_ranges, iot_sql.SENSOR_RANGES),
     (iot.run_country_averages, iot_sql.COUNTRY_AVERAGES),
