@@ -200,16 +200,21 @@ def reachable_airports(df: DataFrame, max_rounds: int | None = None) -> DataFram
 
     Breadth-first search as a loop of joins: each round extends only the pairs
     found in the previous round (the frontier) by one route, and keeps those not
-    reached before.  The number of rounds is the graph's diameter; every round's
-    result is written to the shared work root so the plan stays short.  The work per round is
-    bounded by the reachable pairs, which are the output itself.
+    reached before.  The number of rounds is the graph's diameter.  Each
+    round's new pairs are written once to the shared work root; the reached set
+    is the union of those tables, so every plan reads files rather than
+    recomputing earlier rounds.  The work per round is bounded by the
+    reachable pairs, which are the output itself.
     """
     routes = df.select("origin", "destination").distinct().where(F.col("origin") != F.col("destination"))
     routes = cut_lineage(routes, "flight_routes")
-    reached = routes.withColumn("hops", F.lit(1))
-    frontier = reached
+    frontier = routes.withColumn("hops", F.lit(1))
+    rounds = [frontier]
     hops = 1
     while max_rounds is None or hops < max_rounds:
+        reached = rounds[0]
+        for earlier in rounds[1:]:
+            reached = reached.unionByName(earlier)
         step = (
             frontier.alias("f")
             .join(routes.alias("r"), F.col("f.destination") == F.col("r.origin"))
@@ -217,13 +222,16 @@ def reachable_airports(df: DataFrame, max_rounds: int | None = None) -> DataFram
             .where(F.col("origin") != F.col("destination"))
             .distinct()
         )
-        fresh = step.join(reached, ["origin", "destination"], "left_anti").withColumn("hops", F.lit(hops + 1))
-        fresh = cut_lineage(fresh, "flight_reach_frontier")
+        fresh = step.join(reached.select("origin", "destination"), ["origin", "destination"], "left_anti")
+        fresh = cut_lineage(fresh.withColumn("hops", F.lit(hops + 1)), "flight_reach_round")
         if fresh.isEmpty():
             break
-        reached = cut_lineage(reached.unionByName(fresh), "flight_reach")
+        rounds.append(fresh)
         frontier = fresh
         hops += 1
+    reached = rounds[0]
+    for later in rounds[1:]:
+        reached = reached.unionByName(later)
     return reached.select("origin", "destination", F.col("hops").cast("int"))
 
 
