@@ -93,3 +93,12 @@ def run_available(writer) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def start(writer, interval: str = "1 minute"):
+    """Start a stream writer continuously, one micro-batch per ``interval``; returns the query.
+
+    Every writer of this package can run this way or catch up once with
+    :func:`run_available`; both resume from the same checkpoint.
+    """
+    return writer.trigger(processingTime=interval).start()

@@ -114,3 +114,17 @@ def test_observation_upsert_stream(spark, odd, tmp_path):
         piece.coalesce(1).write.mode("append").text(landing)
         got = weather_stream.observation_upsert_available(spark, landing, str(tmp_path / "t"), str(tmp_path / "c"))
     check_against_sql(got, S.OBSERVATION_UPSERT, odd)
+
+
+def test_continuous_run_then_catch_up(spark, tiny, tmp_path):
+    from fieldbook.streaming.results import start
+
+    landing, result, ckpt = str(tmp_path / "in"), str(tmp_path / "res"), str(tmp_path / "ckpt")
+    pieces = land_lines(spark, tiny, landing, 2)
+    pieces[0].coalesce(1).write.mode("append").text(landing)
+    query = start(weather_stream.low_visibility_writer(spark, landing, result, ckpt), "1 second")
+    query.processAllAvailable()
+    query.stop()
+    pieces[1].coalesce(1).write.mode("append").text(landing)
+    got = weather_stream.low_visibility_available(spark, landing, result, ckpt)
+    check_against_sql(got, S.LOW_VISIBILITY_DAYS, tiny)
