@@ -93,6 +93,42 @@ def duration_by_usertype(df: DataFrame) -> DataFrame:
     )
 
 
+def bike_idle_time(df: DataFrame) -> DataFrame:
+    """Per bike and start date: trips, ride minutes and idle minutes between consecutive trips.
+
+    Each trip counts once.  Ride minutes run from start to stop time; idle
+    minutes add, for each trip after the first of the day, the time since the
+    previous trip stopped (0 when they overlap).  Trips whose times do not
+    parse are left out.  The window covers one bike's trips of one day, so its
+    size is bounded by a day's riding, not by the table.
+    """
+    from pyspark.sql import Window
+
+    start = F.try_to_timestamp(F.col("starttime"), F.lit(TIME_FORMAT))
+    stop = F.try_to_timestamp(F.col("stoptime"), F.lit(TIME_FORMAT))
+    trips = (
+        dedupe(df.select("trip_id", "bikeid", "starttime", "stoptime"))
+        .select("trip_id", "bikeid", start.alias("_start"), stop.alias("_stop"))
+        .where(F.col("_start").isNotNull() & F.col("_stop").isNotNull())
+        .withColumn("trip_date", F.to_date("_start"))
+    )
+    w = Window.partitionBy("bikeid", "trip_date").orderBy("_start", "trip_id")
+    prev_stop = F.lag("_stop").over(w)
+    idle = F.greatest(F.lit(0), (F.unix_seconds(F.col("_start")) - F.unix_seconds(prev_stop)) / 60)
+    ride = (F.unix_seconds(F.col("_stop")) - F.unix_seconds(F.col("_start"))) / 60
+    steps = trips.withColumns({"_idle": idle, "_ride": ride})
+    return steps.groupBy("bikeid", "trip_date").agg(
+        F.count("*").alias("trips"),
+        F.sum("_ride").cast("double").alias("ride_minutes"),
+        F.coalesce(F.sum("_idle"), F.lit(0.0)).cast("double").alias("idle_minutes"),
+    )
+
+
+def run_bike_idle_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ride and idle minutes per bike and day."""
+    return bike_idle_time(trips_table(spark, tables_dir))
+
+
 def run_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per trip."""
     return dedupe(trips_table(spark, tables_dir))

@@ -26,3 +26,19 @@ SELECT usertype, gender, count(*) AS trips, avg(tripduration) AS mean_duration,
        stddev_samp(tripduration) AS stddev_duration
 FROM {_TRIPS} t GROUP BY 1, 2
 """
+
+BIKE_IDLE_TIME = f"""
+WITH t AS (
+  SELECT trip_id, bikeid, try_strptime(starttime, '%-m/%-d/%Y %-H:%M') AS s,
+         try_strptime(stoptime, '%-m/%-d/%Y %-H:%M') AS e
+  FROM {_TRIPS} d
+), v AS (
+  SELECT *, CAST(s AS DATE) AS trip_date FROM t WHERE s IS NOT NULL AND e IS NOT NULL
+), steps AS (
+  SELECT *, lag(e) OVER (PARTITION BY bikeid, trip_date ORDER BY s, trip_id) AS prev_e FROM v
+)
+SELECT bikeid, trip_date, count(*) AS trips,
+       CAST(sum(epoch(e) - epoch(s)) / 60 AS DOUBLE) AS ride_minutes,
+       CAST(coalesce(sum(greatest(0, (epoch(s) - epoch(prev_e)) / 60)), 0) AS DOUBLE) AS idle_minutes
+FROM steps GROUP BY 1, 2
+"""

@@ -45,6 +45,7 @@ CASES = [
     (trips.run_daily_counts, trips_sql.DAILY_COUNTS),
     (trips.run_station_usage, trips_sql.STATION_USAGE),
     (trips.run_duration_by_usertype, trips_sql.DURATION_BY_USERTYPE),
+    (trips.run_bike_idle_time, trips_sql.BIKE_IDLE_TIME),
 ]
 
 
