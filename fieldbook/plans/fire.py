@@ -218,6 +218,23 @@ def unit_workload(df: DataFrame) -> DataFrame:
     )
 
 
+def incident_timeline(df: DataFrame) -> DataFrame:
+    """Per incident: calls, units, first call date, last availability time and hours open.
+
+    ``hours_open`` runs from midnight of the first call date to the last time
+    a unit became available; NULL when either end is unknown.
+    """
+    stamped = with_timestamps(df)
+    agg = stamped.groupBy("IncidentNumber").agg(
+        F.count_distinct("CallNumber").alias("calls"),
+        F.count("*").alias("units"),
+        F.min("IDate").alias("first_call"),
+        F.max("AvlDtTS").alias("last_available"),
+    )
+    hours = (F.unix_seconds(F.col("last_available")) - F.unix_seconds(F.col("first_call"))) / 3600
+    return agg.withColumn("hours_open", hours.cast("double"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the input tables
 
@@ -295,3 +312,8 @@ def run_response_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_unit_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dispatches, active days and busiest day per unit and year."""
     return unit_workload(calls_table(spark, tables_dir))
+
+
+def run_incident_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each incident stayed open, with its calls and units."""
+    return incident_timeline(calls_table(spark, tables_dir))

@@ -88,3 +88,14 @@ SELECT UnitID, year, CAST(dispatches AS BIGINT) AS dispatches, CAST(active_days
        d AS busiest_day, n AS busiest_day_dispatches
 FROM ranked WHERE r = 1
 """
+
+INCIDENT_TIMELINE = """
+WITH t AS (
+  SELECT IncidentNumber, CallNumber, try_strptime(CallDate, '%m/%d/%Y') AS d,
+         try_strptime(AvailableDtTm, '%m/%d/%Y %I:%M:%S %p') AS a
+  FROM fire_calls
+)
+SELECT IncidentNumber, count(DISTINCT CallNumber) AS calls, count(*) AS units, min(d) AS first_call,
+       max(a) AS last_available, CAST((epoch(max(a)) - epoch(min(d))) / 3600 AS DOUBLE) AS hours_open
+FROM t GROUP BY 1
+"""

@@ -23,6 +23,7 @@ CASES = [
     (fire.run_city_counts, fire_sql.CITY_COUNTS),
     (fire.run_response_by_hour, fire_sql.RESPONSE_BY_HOUR),
     (fire.run_unit_workload, fire_sql.UNIT_WORKLOAD),
+    (fire.run_incident_timeline, fire_sql.INCIDENT_TIMELINE),
     (flights.run_route_delays, flights_sql.ROUTE_DELAYS),
     (flights.run_delay_labels, flights_sql.DELAY_LABELS),
     (flights.run_month_day, flights_sql.MONTH_DAY),
