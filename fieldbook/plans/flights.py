@@ -275,6 +275,30 @@ def route_delay_trend(df: DataFrame) -> DataFrame:
     return monthly.withColumn("change", change)
 
 
+def airport_traffic(df: DataFrame) -> DataFrame:
+    """Per airport: departures and arrivals, each with its mean known delay.
+
+    Every flight contributes one row for its origin and one for its
+    destination, and a single aggregation counts both sides -- no join of a
+    departures table with an arrivals table.  Means are NULL when no delay is
+    known on that side.
+    """
+    ends = df.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("origin").alias("airport"), F.lit(1).alias("dep"), F.col("delay").alias("dep_delay"), F.lit(None).cast("int").alias("arr_delay")),
+                F.struct(F.col("destination").alias("airport"), F.lit(0).alias("dep"), F.lit(None).cast("int").alias("dep_delay"), F.col("delay").alias("arr_delay")),
+            )
+        )
+    )
+    return ends.groupBy("airport").agg(
+        F.sum("dep").cast("bigint").alias("departures"),
+        F.avg("dep_delay").alias("mean_departure_delay"),
+        (F.count("*") - F.sum("dep")).cast("bigint").alias("arrivals"),
+        F.avg("arr_delay").alias("mean_arrival_delay"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Delay model
 
@@ -412,3 +436,8 @@ def run_origin_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_route_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean delay per route and month, with the change from the month before."""
     return route_delay_trend(flights_table(spark, tables_dir))
+
+
+def run_airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures, arrivals and their mean delays per airport."""
+    return airport_traffic(flights_table(spark, tables_dir))

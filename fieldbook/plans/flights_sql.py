@@ -89,3 +89,14 @@ WITH m AS (
 SELECT a.origin, a.destination, a.month, a.flights, a.mean_delay, a.mean_delay - b.mean_delay AS change
 FROM m a LEFT JOIN m b ON a.origin = b.origin AND a.destination = b.destination AND b.month = a.month - 1
 """
+
+AIRPORT_TRAFFIC = """
+WITH ends AS (
+  SELECT origin AS airport, 1 AS dep, delay AS dep_delay, CAST(NULL AS INTEGER) AS arr_delay FROM flight_delays
+  UNION ALL
+  SELECT destination, 0, CAST(NULL AS INTEGER), delay FROM flight_delays
+)
+SELECT airport, CAST(sum(dep) AS BIGINT) AS departures, avg(dep_delay) AS mean_departure_delay,
+       CAST(count(*) - sum(dep) AS BIGINT) AS arrivals, avg(arr_delay) AS mean_arrival_delay
+FROM ends GROUP BY 1
+"""

@@ -35,6 +35,7 @@ CASES = [
     (flights.run_list_columns, flights_sql.LIST_COLUMNS),
     (flights.run_origin_delay_profile, flights_sql.ORIGIN_DELAY_PROFILE),
     (flights.run_route_delay_trend, flights_sql.ROUTE_DELAY_TREND),
+    (flights.run_airport_traffic, flights_sql.AIRPORT_TRAFFIC),
     (iot.run_co2_by_country, iot_sql.CO2_BY_COUNTRY),
     (iot.run_sensor_ranges, iot_sql.SENSOR_RANGES),
     (iot.run_country_averages, iot_sql.COUNTRY_AVERAGES),
