@@ -126,3 +126,16 @@ def test_csv_multi_line_fields(spark, tmp_path):
     write(df, str(tmp_path / "m"), "csv")
     back = read_csv(spark, str(tmp_path / "m"), df.schema, multi_line=True)
     assert sorted(spark_rows(back)) == sorted(rows)
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_command_line_formats(spark, tiny, tmp_path, fmt):
+    from fieldbook.__main__ import main
+    from fieldbook.plans import candy_sql
+    from fieldbook.sources.files import read_json
+
+    out = str(tmp_path / fmt)
+    main(["candy", "color_share", "--tables", tiny, "--output", out, "--format", fmt])
+    schema = "color string, total bigint, share double"
+    back = read_csv(spark, out, schema) if fmt == "csv" else read_json(spark, out, schema)
+    check_against_sql(back, candy_sql.COLOR_SHARE, tiny)
