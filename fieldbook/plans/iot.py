@@ -129,6 +129,17 @@ def device_gaps(df: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     )
 
 
+def country_daily_battery(df: DataFrame, below: int = 3) -> DataFrame:
+    """Per country (NULL its own group) and UTC day of the reading: readings and the share with a low battery."""
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86_400_000).cast("int"))
+    low = (F.col("battery_level") < below).cast("int")
+    return (
+        df.where(F.col("timestamp").isNotNull())
+        .groupBy("cn", day.alias("day"))
+        .agg(F.count("*").alias("readings"), F.avg(low).alias("low_battery_share"))
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the input tables
 
@@ -166,3 +177,8 @@ def run_device_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_device_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longest silence between readings per device."""
     return device_gaps(readings_table(spark, tables_dir))
+
+
+def run_country_daily_battery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings and low-battery share per country and UTC day."""
+    return country_daily_battery(readings_table(spark, tables_dir))

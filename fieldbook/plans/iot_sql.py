@@ -60,3 +60,9 @@ SELECT device_id, count(*) AS readings, make_timestamp(min(t) * 1000) AS first_r
        make_timestamp(min(CASE WHEN gap = longest THEN prev END) * 1000) AS silence_start
 FROM marked GROUP BY 1
 """
+
+COUNTRY_DAILY_BATTERY = """
+SELECT cn, CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day, count(*) AS readings,
+       avg(CAST(battery_level < 3 AS INTEGER)) AS low_battery_share
+FROM iot_readings WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
+"""

@@ -42,6 +42,7 @@ CASES = [
     (iot.run_dedupe_readings, iot_sql.DEDUPE_READINGS),
     (iot.run_device_latest, iot_sql.DEVICE_LATEST),
     (iot.run_device_gaps, iot_sql.DEVICE_GAPS),
+    (iot.run_country_daily_battery, iot_sql.COUNTRY_DAILY_BATTERY),
     (candy.run_color_share, candy_sql.COLOR_SHARE),
     (trips.run_dedupe, trips_sql.DEDUPE),
     (trips.run_daily_counts, trips_sql.DAILY_COUNTS),
