@@ -95,13 +95,12 @@ class LineRuns:
         """
         found = document_keys(docs, self.least_chars).join(self.common(least_documents), "key", "left_semi")
         per_document = found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("key").alias("_common"))
-        keys = F.transform(line_keys(F.col("text"), self.least_chars), lambda k: F.coalesce(F.array_contains("_common", k), F.lit(False)))
-        kept = F.filter(lines(F.col("text")), lambda _, i: ~F.get("_drop", i))
+        own = lambda line, key: F.when(~F.coalesce(F.array_contains("_common", key), F.lit(False)), line)
+        kept = F.array_compact(F.zip_with(lines(F.col("text")), line_keys(F.col("text"), self.least_chars), own))
         return (
             docs.join(per_document, docs["doc_id"].eqNullSafe(per_document["_doc"]), "left")
-            .withColumn("_drop", F.when(F.col("_common").isNotNull(), keys))
             .withColumn("kept_lines", F.when(F.col("_common").isNull(), lines(F.col("text"))).otherwise(kept))
-            .drop("_doc", "_common", "_drop")
+            .drop("_doc", "_common")
         )
 
 
