@@ -35,7 +35,7 @@ PERMUTATIONS_PER_BAND = 3
 #: Members that each bucket compares with the others, in the rounds before the last.
 PIVOTS = (1, 4)
 
-SIGNATURES = "doc_id bigint, n_shingles bigint, low bigint, high bigint, bands array<bigint>, shingles binary"
+SIGNATURES = "doc_id bigint, n_shingles bigint, low bigint, high bigint, bands array<bigint>, shingles array<int>"
 CONSTANTS = mix(np.arange(1, 2 * BANDS * PERMUTATIONS_PER_BAND + 1, dtype=np.uint64)).reshape(-1, 2)
 
 
@@ -83,7 +83,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 keys[full] = band_keys(hashes, edges)
                 low[full] = np.add.reduceat(mix(hashes), edges[:-1])
                 high[full] = np.add.reduceat(mix(~hashes), edges[:-1])
-            short = (hashes >> np.uint64(32)).astype("<u4")
+            short = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
@@ -91,7 +91,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                     pa.array(low.view(np.int64)),
                     pa.array(high.view(np.int64)),
                     pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel().view(np.int64)),
-                    pa.array([short[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary()),
+                    pa.ListArray.from_arrays(first.astype(np.int32), short),
                 ],
                 names=["doc_id", "n_shingles", "low", "high", "bands", "shingles"],
             )
@@ -101,19 +101,14 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets share at least ``percent`` of their union."""
+    x, y = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(s)) for k, s in (("b", "x"), ("a", "y")))
+    sized = pairs.join(x, "b").join(y, "a").select("a", "b", F.size("x").alias("x"), F.size("y").alias("y"), F.size(F.array_intersect("x", "y")).alias("both"))
+    return sized.where(alike(F.col("x"), F.col("y"), F.col("both"), percent)).select("a", "b")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x.as_buffer(), "<u4"), np.frombuffer(y.as_buffer(), "<u4")
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    x, y = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(s)) for k, s in (("b", "x"), ("a", "y")))
-    return pairs.join(x, "b").join(y, "a").select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint")
+def alike(x: Column, y: Column, both: Column, percent: int) -> Column:
+    """True if sets of ``x`` and ``y`` elements that share ``both`` are similar enough."""
+    return 100 * both >= percent * (x + y - both)
 
 
 def least_reachable(links: DataFrame) -> DataFrame:
@@ -135,6 +130,25 @@ def least_reachable(links: DataFrame) -> DataFrame:
             return labels
 
 
+def able_to_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``members`` (bucket, doc, label) that can still be linked inside their bucket, with the sizes n and known.
+
+    A set can share only what other sets hold too, ``known`` of its n shingles.  With
+    many shingles of its own a document is too far from all others, whatever they are,
+    and needs no comparison.  That thins out large buckets of copies with many changes.
+    """
+    sets = sets.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    held = sets.select(F.explode("shingles").alias("shingle"), "doc_id").groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
+    own = held.where("n = 1").groupBy("doc").agg(F.count("*").alias("own"))
+    sizes = sets.select(F.col("doc_id").alias("doc"), F.size("shingles").alias("n")).join(own, "doc", "left")
+    sizes = sizes.select("doc", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("known"))
+    members = members.join(sizes, "doc")
+    least = members.groupBy("bucket").agg(F.min("n").alias("least"))
+    able = members.join(least, "bucket").where(alike(F.col("n"), F.greatest("least", "known"), F.col("known"), percent)).drop("least")
+    apart = able.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
+    return cut_lineage(able.join(apart.select("bucket"), "bucket"), "able")
+
+
 def link_candidates(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The links (a, b) that join the documents of each bucket: ``members`` has (bucket, doc).
 
@@ -158,9 +172,12 @@ def link_candidates(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
             other = chosen.select("bucket", F.explode(F.array_distinct("pivots")).alias("p")).select(
                 "bucket", F.col("p.doc").alias("other"), F.col("p.label").alias("other_label")
             )
+            pairs = grouped.join(other, "bucket").where("label != other_label")
         else:
-            other = grouped.select("bucket", F.col("doc").alias("other"), F.col("label").alias("other_label"))
-        pairs = grouped.join(other, "bucket").where("label != other_label")
+            grouped = able_to_link(grouped, sets, percent)
+            other = grouped.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("label", "n", "known")], F.col("doc").alias("other"))
+            both = F.least("known", "other_known")
+            pairs = grouped.join(other, "bucket").where((F.col("label") < F.col("other_label")) & alike(F.col("n"), F.col("other_n"), both, percent))
         pairs = pairs.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")

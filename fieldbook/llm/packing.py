@@ -14,12 +14,10 @@ NULL and empty texts hold only the end token; every row is packed, repeated rows
 from __future__ import annotations
 
 import json
-import os
-import re
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -34,45 +32,50 @@ LOOSE = 0.02
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
-#: A space that does not start a word; the ids around it depend on both neighbours.
-LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+#: How byte-level vocabularies split text into words before they merge bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Encoder:
-    """Token ids of texts as little-endian 32-bit integers, with the ids of known words kept.
+    """Token ids of texts, as ``tokenizers`` gives them, as little-endian 32-bit integers.
 
-    Byte-level vocabularies never join a word to the space after it, so a text's
-    ids are those of its space-separated words.  Texts in which that may not hold,
-    and all texts of other vocabularies, go through the tokenizer whole.
+    Byte-level vocabularies whose ids follow the order of their merges are run by
+    ``tiktoken``, which gives the same ids several times faster.  Other vocabularies, and
+    texts that spell out a special token, go through ``tokenizers`` itself.
     """
 
-    def __init__(self, definition: str, max_words: int = 300_000):
+    def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {}
-        self.max_words = max_words
         parts = json.loads(definition)
-        before = parts.get("pre_tokenizer") or {}
-        self.by_word = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and not parts.get("normalizer")
         self.special = [t["content"] for t in parts.get("added_tokens", [])]
+        self.ranks = byte_ranks(parts)
+        if self.ranks:
+            import tiktoken
 
-    def whole(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            self.fast = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=self.ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word or LOOSE_SPACE.search(text) or any(s in text for s in self.special):
-            return self.whole([text])[0]
-        first, *rest = text.split(" ")
-        ids = list(map(self.words.get, rest))
-        if None in ids:
-            if len(self.words) > self.max_words:
-                self.words.clear()
-                ids = [None] * len(rest)
-            new = list({w for w, known in zip(rest, ids) if known is None})
-            self.words.update(zip(new, self.whole([" " + w for w in new])))
-            ids = map(self.words.__getitem__, rest)
-        return self.whole([first])[0] + b"".join(ids)
+        if self.ranks and not any(s in text for s in self.special):
+            return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
+def byte_ranks(parts: dict) -> dict[bytes, int] | None:
+    """Each token's bytes and id, or None unless the vocabulary is byte-level with ids in the order of its merges."""
+    model, before = parts["model"], parts.get("pre_tokenizer") or {}
+    if before.get("type") != "ByteLevel" or before.get("add_prefix_space") or parts.get("normalizer") or model.get("type") != "BPE":
+        return None
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    if any(model["vocab"].get(a + b) != 256 + i for i, (a, b) in enumerate(merges)):
+        return None
+    # Visible Latin-1 characters stand for themselves, the other bytes for the characters from 256 on.
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {t["content"] for t in parts.get("added_tokens", [])}
+    return {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
 
 
 def share(length: int, capacity: int) -> tuple[int, int]:
@@ -138,8 +141,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_tok
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = Encoder(definition.value), array("I", [end_token]).tobytes()
+        encoder, end = Encoder(definition.value), end_token.to_bytes(4, "little")
         packer = Packer(TaskContext.get().partitionId() << 32, capacity)
         schema = pa.schema([(n, pa.binary() if n == "ids" else pa.int64()) for n in ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")])
 

@@ -99,7 +99,7 @@ def gather(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 class Chunk:
-    """Some documents in the order of their ids, parsed, with the distinct phrases in the order of their parts."""
+    """Some documents in the order of their ids, parsed, with the distinct phrases in the order of their parts, then of the text."""
 
     def __init__(self, table: pa.Table, length: int, parts: int):
         ids = pc.fill_null(table["doc_id"], LAST)
@@ -112,7 +112,7 @@ class Chunk:
         self.docs = self.ids[rows]
         _, first, self.inverse = np.unique(self.phrases.key, return_index=True, return_inverse=True)
         part = (self.phrases.trigger[first] % np.uint64(parts)).astype(np.int64)
-        self.order = np.argsort(part, kind="stable")
+        self.order = np.lexsort((first, part))
         self.first, self.part = first[self.order], part[self.order]
 
 
