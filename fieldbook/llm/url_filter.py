@@ -6,8 +6,8 @@ flows from hosts that rules allow along links (personalised PageRank), distrust
 flows from blocked hosts back along links to the hosts that point at them.  A host
 whose distrust outweighs its trust is blocked; a host that neither reaches is allowed.
 
-Hosts are linked when a page of one names the other, in a link or in its text; a
-leading ``www.`` makes no difference there.  All of this is DataFrame work on counted
+Hosts are linked when a page of one names the other, in a link or in its text, and when
+one is a subdomain of the other; a leading ``www.`` makes no difference there.  All of this is DataFrame work on counted
 host pairs, so the graph is as small as the number of linked hosts.
 """
 
@@ -73,6 +73,13 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
+def subdomain_links(hosts: DataFrame) -> DataFrame:
+    """One link each way between a site and the site of the next higher domain, if both are in ``hosts`` (site)."""
+    above = hosts.select(F.col("site").alias("src"), F.regexp_replace("site", r"^[^.]+\.", "").alias("dst")).where("src != dst")
+    up = above.join(hosts.withColumnRenamed("site", "dst"), "dst").select("src", "dst", F.lit(1).cast("bigint").alias("links"))
+    return up.union(up.select("dst", "src", "links"))
+
+
 def propagate(links: DataFrame, seeds: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank for both kinds of seed at once: rows (kind, site, score).
 
@@ -109,8 +116,10 @@ def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     counts = ruled.groupBy(site(F.col("host")).alias("site")).agg(
         F.count("*").alias("pages"), *[F.count_if(F.col("ruled.verdict") == v).alias(v) for v in ("allow", "block")]
     )
-    seeds = counts.where("site != ''").select("site", "pages", F.expr("stack(2, 'allow', allow, 'block', block) as (kind, weight)"))
-    ranks = propagate(host_links(named), seeds.where("2 * weight > pages").select("kind", "site", "weight"))
+    counts = cut_lineage(counts.where("site != ''"), "site-pages")
+    links = host_links(named).union(subdomain_links(counts.select("site")))
+    seeds = counts.select("site", "pages", F.expr("stack(2, 'allow', allow, 'block', block) as (kind, weight)"))
+    ranks = propagate(links, seeds.where("2 * weight > pages").select("kind", "site", "weight"))
     scores = ranks.groupBy("site").agg(*[F.sum(F.when(F.col("kind") == v, F.col("score")).otherwise(0)).alias(v) for v in ("allow", "block")])
     blocked = cut_lineage(scores.where("block > allow").select(F.col("site").alias("_site")), "blocked-sites")
     verdict = F.coalesce("ruled.verdict", F.when(F.col("_site").isNotNull(), "block").otherwise("allow"))
