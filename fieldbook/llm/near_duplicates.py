@@ -7,7 +7,7 @@ band are candidates.  Candidates are linked if their full sets are similar enoug
 documents form groups.
 
 No step lists all pairs of a large group.  Documents with equal sets are merged first.
-Then each band's bucket compares its members with one of them, then with a few more,
+Then each band's bucket compares its members with one of them, then with another one,
 and only with members that are not yet in its group.  What is still apart after that, usually small
 buckets of chance neighbours, is compared in full, so no link inside a bucket is lost.
 With the default bands a pair at the limit shares no band once in 600,000 times.
@@ -32,8 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
 BANDS = 28
 PERMUTATIONS_PER_BAND = 3
-#: Members that each bucket compares with the others, in the rounds before the last.
-PIVOTS = (1, 4)
+#: By what each bucket chooses the member that it compares with the others, in the rounds before the last.
+PIVOTS = (F.col, F.xxhash64)
 
 SIGNATURES = "doc_id bigint, n_shingles bigint, low bigint, high bigint, bands array<bigint>, shingles array<int>"
 CONSTANTS = mix(np.arange(1, 2 * BANDS * PERMUTATIONS_PER_BAND + 1, dtype=np.uint64)).reshape(-1, 2)
@@ -131,7 +131,7 @@ def least_reachable(links: DataFrame) -> DataFrame:
 
 
 def able_to_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``members`` (bucket, doc, label) that can still be linked inside their bucket, with the sizes n and known.
+    """The ``members`` (bucket, doc, label) that can still be linked inside their bucket, with their sizes n and known, and their bands.
 
     A set can share only what other sets hold too, ``known`` of its n shingles.  With
     many shingles of its own a document is too far from all others, whatever they are,
@@ -140,8 +140,8 @@ def able_to_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     sets = sets.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
     held = sets.select(F.explode("shingles").alias("shingle"), "doc_id").groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
     own = held.where("n = 1").groupBy("doc").agg(F.count("*").alias("own"))
-    sizes = sets.select(F.col("doc_id").alias("doc"), F.size("shingles").alias("n")).join(own, "doc", "left")
-    sizes = sizes.select("doc", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("known"))
+    sizes = sets.select(F.col("doc_id").alias("doc"), F.size("shingles").alias("n"), "bands").join(own, "doc", "left")
+    sizes = sizes.select("doc", "n", "bands", (F.col("n") - F.coalesce("own", F.lit(0))).alias("known"))
     members = members.join(sizes, "doc")
     least = members.groupBy("bucket").agg(F.min("n").alias("least"))
     able = members.join(least, "bucket").where(alike(F.col("n"), F.greatest("least", "known"), F.col("known"), percent)).drop("least")
@@ -155,7 +155,7 @@ def link_candidates(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     Links between documents that earlier links already join are left out.
     """
     links = tested = None
-    for pivots in (*PIVOTS, None):
+    for pivot in (*PIVOTS, None):
         if links is None:
             grouped = members.withColumn("label", F.col("doc"))
         else:
@@ -166,18 +166,17 @@ def link_candidates(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
             apart = grouped.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
             grouped = members = cut_lineage(grouped.join(apart.select("bucket"), "bucket"), "apart")
             members = members.select("bucket", "doc")
-        if pivots:
-            by: list[Column] = [F.col("doc") if pivots == 1 else F.xxhash64(F.lit(i), "doc") for i in range(pivots)]
-            chosen = grouped.groupBy("bucket").agg(F.array(*[F.min(F.struct(o.alias("o"), "doc", "label")) for o in by]).alias("pivots"))
-            other = chosen.select("bucket", F.explode(F.array_distinct("pivots")).alias("p")).select(
-                "bucket", F.col("p.doc").alias("other"), F.col("p.label").alias("other_label")
-            )
+        if pivot:
+            chosen = grouped.groupBy("bucket").agg(F.min(F.struct(pivot("doc").alias("order"), "doc", "label")).alias("p"))
+            other = chosen.select("bucket", F.col("p.doc").alias("other"), F.col("p.label").alias("other_label"))
             pairs = grouped.join(other, "bucket").where("label != other_label")
         else:
             grouped = able_to_link(grouped, sets, percent)
-            other = grouped.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("label", "n", "known")], F.col("doc").alias("other"))
-            both = F.least("known", "other_known")
-            pairs = grouped.join(other, "bucket").where((F.col("label") < F.col("other_label")) & alike(F.col("n"), F.col("other_n"), both, percent))
+            other = grouped.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("label", "n", "known", "bands")], F.col("doc").alias("other"))
+            possible = alike(F.col("n"), F.col("other_n"), F.least("known", "other_known"), percent)
+            # Each pair is compared in one of the buckets that it shares.
+            once = F.col("bucket") == F.array_min(F.array_intersect("bands", "other_bands"))
+            pairs = grouped.join(other, "bucket").where((F.col("label") < F.col("other_label")) & possible & once)
         pairs = pairs.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -202,7 +201,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = cut_lineage(members.join(shared, "bucket"), "buckets")
     near = members.select(F.col("doc").alias("doc_id")).distinct()
-    sets = cut_lineage(usable.select("doc_id", "shingles").join(near, "doc_id").dropDuplicates(["doc_id"]), "sets")
+    sets = cut_lineage(usable.select("doc_id", "shingles", "bands").join(near, "doc_id").dropDuplicates(["doc_id"]), "sets")
     labels = least_reachable(link_candidates(members, sets, percent))
     groups = first.join(labels, first["doc_id"] == labels["id"], "left").select("low", "high", F.coalesce("label", "doc_id").alias("component_id"))
     return (
