@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def is_signed_integer(text: Column) -> Column:
@@ -35,7 +35,7 @@ def lenient_date(text: Column, fmt: str = "yyyyMMdd") -> Column:
     """
     parsed = F.try_to_date(text, fmt)
     if fmt == "yyyyMMdd":
-        return F.when(text.rlike(r"^[0-9]{8}$"), parsed)
+        return F.when(text.rlike(r"^[0-9]{8}\z"), parsed)
     return parsed
 
 

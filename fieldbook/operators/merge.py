@@ -22,22 +22,15 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str]) ->
     """One row per ``keys``: the row whose ``order`` tuple is greatest.
 
     Implemented as ``max`` of a struct whose leading fields are the order
-    columns, so it is an ordinary hash aggregate with map-side partial
-    aggregation: each task ships one candidate per key, even for hot keys.
-    NULLs in the order columns rank lowest.  The output keeps ``df``'s columns.
+    columns, with map-side partial aggregation: each task ships one candidate
+    per key, even for hot keys.  Every column is in the struct once.  NULLs in
+    the order columns rank lowest.  The output keeps ``df``'s columns.
     """
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    payload = [c for c in df.columns if c not in keys]
-    best = F.max(
-        F.struct(
-            *[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
-            *[F.col(c).alias(c) for c in payload],
-        )
-    ).alias("_best")
-    merged = df.groupBy(*keys).agg(best)
-    return merged.select(*[F.col(k) for k in keys], *[F.col(f"_best.{c}").alias(c) for c in payload]).select(
-        *df.columns
-    )
+    leading = [F.col(c).alias(c) if isinstance(c, str) else c.alias(f"_o{i}") for i, c in enumerate(order)]
+    named = {c for c in order if isinstance(c, str)}
+    rest = [F.col(c).alias(c) for c in df.columns if c not in keys and c not in named]
+    merged = df.groupBy(*keys).agg(F.max(F.struct(*leading, *rest)).alias("_best"))
+    return merged.select(*[F.col(c if c in keys else f"_best.{c}").alias(c) for c in df.columns])
 
 
 def version_paths(spark: SparkSession, root: str) -> list[tuple[int, str]]:

@@ -7,8 +7,6 @@ that ignores case and surrounding spaces.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from fieldbook.functions.text import clean_key
 from fieldbook.session import cut_lineage, read_table
 from fieldbook.sources.files import read_csv
 
-log = logging.getLogger(__name__)
-
 
 def read_counts_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the tallies from CSV with a header and inferred types."""
@@ -42,26 +38,26 @@ def state_totals(df: DataFrame, state: str = "CA") -> DataFrame:
 def totals_with_group_count(df: DataFrame) -> tuple[DataFrame, int]:
     """:func:`totals` materialised once in the shared work root, and its number of groups.
 
-    The count is reported through the module logger; the returned table reads
+    The count is printed where the job runs; the returned table reads
     the stored totals, so the aggregation is not run a second time.
     """
     result = cut_lineage(totals(df), "candy_totals").orderBy(F.desc("Total"))
     groups = result.count()
-    log.info("candy totals: %d (State, Color) groups", groups)
+    print(f"candy totals: {groups} (State, Color) groups")
     return result, groups
 
 
 def color_share(df: DataFrame) -> DataFrame:
     """Each cleaned colour's total and its share of all counted candies.
 
-    Rows with a NULL colour or count are left out.  The grand total is a scalar
+    Rows with a NULL colour or count are left out; shares are NULL if all counts are 0.  The grand total is a scalar
     subquery over the (tiny) per-colour totals, so no row is funnelled through
     a single task.
     """
     kept = df.where(F.col("Color").isNotNull() & F.col("Count").isNotNull())
     per_color = kept.groupBy(clean_key(F.col("Color")).alias("color")).agg(F.sum("Count").alias("total"))
     grand = per_color.select(F.sum("total")).scalar()
-    return per_color.withColumn("share", F.col("total") / grand)
+    return per_color.withColumn("share", F.try_divide(F.col("total"), grand))
 
 
 def run_color_share(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,7 +101,7 @@ def valid_departure(date: Column, year: int) -> Column:
     day = F.try_to_date(F.concat(F.lit(f"{year:04d}"), F.substring(date, 1, 4)), "yyyyMMdd")
     hour = F.substring(date, 5, 2).try_cast("int")
     minute = F.substring(date, 7, 2).try_cast("int")
-    return F.coalesce(date.rlike(r"^[0-9]{8}$") & day.isNotNull() & (hour < 24) & (minute < 60), F.lit(False))
+    return F.coalesce(date.rlike(r"^[0-9]{8}\z") & day.isNotNull() & (hour < 24) & (minute < 60), F.lit(False))
 
 
 def with_month_day(df: DataFrame, year: int = 1970) -> DataFrame:
@@ -120,7 +120,7 @@ def with_date(df: DataFrame, year: int) -> DataFrame:
     """Add ``flight_date``: ``year`` with the month and day in characters 1-4 of ``date``, when a real date."""
     mmdd = F.substring("date", 1, 4)
     flight_date = F.when(
-        mmdd.rlike(r"^[0-9]{4}$"), F.try_to_date(F.concat(F.lit(f"{year:04d}"), mmdd), "yyyyMMdd")
+        mmdd.rlike(r"^[0-9]{4}\z"), F.try_to_date(F.concat(F.lit(f"{year:04d}"), mmdd), "yyyyMMdd")
     )
     return df.withColumn("flight_date", flight_date)
 
@@ -308,7 +308,7 @@ MODEL_SPLIT_DAY = 25
 def model_rows(df: DataFrame) -> DataFrame:
     """Rows usable for the delay model, with label and calendar features from the date text."""
     d = F.col("date")
-    kept = df.where(F.col("delay").isNotNull() & d.rlike(r"^[0-9]{8}$"))
+    kept = df.where(F.col("delay").isNotNull() & d.rlike(r"^[0-9]{8}\z"))
     return kept.select(
         "origin",
         "destination",

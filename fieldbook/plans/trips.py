@@ -46,7 +46,7 @@ def compare_schema_modes(spark: SparkSession, path: str) -> DataFrame:
 
 def dedupe(df: DataFrame) -> DataFrame:
     """One row per ``trip_id`` (repeated exports of a trip are identical rows)."""
-    return df.dropDuplicates(["trip_id"])
+    return df.distinct()
 
 
 def daily_counts(df: DataFrame) -> DataFrame:

@@ -238,18 +238,16 @@ def station_avg(df: DataFrame, month: int = 2) -> DataFrame:
     return february(df, month).groupBy("WeatherStation").agg(F.avg("AirTemperature").alias("AverageTemperature"))
 
 
-def month_median(df: DataFrame, month: int = 2, accuracy: int = 10000) -> DataFrame:
-    """Approximate median February temperature per year, sentinels included.
+def month_median(df: DataFrame, month: int = 2) -> DataFrame:
+    """Median February temperature per year, sentinels included: the value at rank ceil(n/2).
 
-    ``percentile_approx`` keeps a bounded quantile sketch per group; with the
-    default accuracy the rank error is at most n/10000, so groups of up to
-    10000 values get the exact lower median.
+    Exact for any number of rows; the state per year is one counter per distinct temperature.
     """
     return (
         february(df, month)
         .where(F.col("AirTemperature").isNotNull())
         .groupBy(F.year("ObservationDate").alias("Year"))
-        .agg(F.percentile_approx("AirTemperature", 0.5, accuracy).alias("Median_Air_Temp"))
+        .agg(lower_median("AirTemperature").alias("Median_Air_Temp"))
     )
 
 
@@ -303,25 +301,28 @@ def save_answers(df: DataFrame, base: str, month: int = 2) -> DataFrame:
 # Cleaning and selection
 
 
-def month_rows(df: DataFrame, years: Iterable[int] | None = None, month: int = 2) -> DataFrame:
+def month_rows(df: DataFrame, years: Iterable[int] | None = None, month: int = 2, stored: bool = True) -> DataFrame:
     """Every row of ``month`` in the listed ``years``, with the month written as date ranges.
 
-    Each year contributes ``first day <= date < first day of next month``; the
-    ranges are plain comparisons on the date column, so on a typed Parquet table
-    they reach the scan as pushed filters and skip row groups, which
-    ``month(date) = 2`` cannot do.
+    Each year contributes ``first day <= date < first day of next month``.  On a
+    ``stored`` typed table these are plain comparisons on the date column that
+    reach the scan as pushed filters and skip row groups, which
+    ``month(date) = 2`` cannot do.  Without ``stored`` the date is compared with
+    the range of its own year only: where the date is still parsed from text, each
+    comparison repeats the parse, so their number must not grow with the years.
     """
     years = list(range(1930, 2024)) if years is None else list(years)
     if not years:
         return df.where(F.lit(False))
     d = F.col("ObservationDate")
 
-    def one(year: int) -> Column:
-        start = F.make_date(F.lit(year), F.lit(month), F.lit(1))
-        end = F.add_months(start, 1)
-        return (d >= start) & (d < end)
+    def one(year: Column) -> Column:
+        start = F.make_date(year, F.lit(month), F.lit(1))
+        return (d >= start) & (d < F.add_months(start, 1))
 
-    return df.where(reduce(lambda a, b: a | b, [one(y) for y in years]))
+    if not stored:
+        return df.where(F.year(d).isin(years) & one(F.year(d)))
+    return df.where(reduce(lambda a, b: a | b, [one(F.lit(y)) for y in years]))
 
 
 def null_sentinels(df: DataFrame) -> DataFrame:
@@ -389,7 +390,7 @@ def dedupe_observations(lines: DataFrame, column: str = "value") -> DataFrame:
     rows = lines.where(not_blank(line)).select(
         F.unhex(F.sha2(line, 256)).alias("_line_digest"), *[field_column(line, f) for f in LAYOUT]
     )
-    return rows.dropDuplicates(["_line_digest"]).select(*WEATHER_COLUMNS)
+    return rows.distinct().select(*WEATHER_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -659,6 +660,25 @@ def monthly_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def wind_sectors(df: DataFrame, width: int = 45) -> DataFrame:
+    """Per station, the readings and the share of wind directions in each sector of ``width`` degrees.
+
+    Directions from 0 to 360 count, 360 as 0.  A station with any such reading has a
+    row for every sector.  One aggregation with a counter per sector; nothing is joined.
+    """
+    direction = F.col("WindDirection")
+    starts = range(0, 360, width)
+    sector = (direction % 360) - (direction % 360) % width
+    counts = (
+        df.where(direction.between(0, 360))
+        .groupBy(*STATION)
+        .agg(F.count("*").alias("total"), F.array(*[F.count_if(sector == s) for s in starts]).alias("counts"))
+    )
+    return counts.select(*STATION, "total", F.posexplode("counts").alias("sector", "readings")).select(
+        *STATION, (F.col("sector") * width).alias("sector_start"), "readings", (F.col("readings") / F.col("total")).alias("share")
+    )
+
+
 def station_catalog(df: DataFrame) -> DataFrame:
     """One row per station (station id, WBAN): observations, first and last date, and its position.
 
@@ -791,7 +811,7 @@ def run_station_february_mean(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_february_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate median February temperature per year."""
+    """Median February temperature per year."""
     return month_median(observations(spark, tables_dir))
 
 
@@ -812,7 +832,7 @@ def run_february_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_february_by_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every February row of 1930-2023, selected with date ranges."""
-    return month_rows(observations(spark, tables_dir))
+    return month_rows(observations(spark, tables_dir), stored=False)
 
 
 def run_null_sentinels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -858,9 +878,13 @@ def run_observation_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_partitioned_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the typed table by year and month and read it all back."""
+    """Store the typed table by year and month and read it all back.
+
+    The range partitioning samples its input before it reads it, so the lines are parsed into a typed table first.
+    """
     path = scratch_path(spark, "weather_partitioned")
-    write_partitioned(observations(spark, tables_dir), path)
+    typed = write_typed(observations(spark, tables_dir), scratch_path(spark, "weather_typed"))
+    write_partitioned(typed, path)
     return read_partitioned(spark, path)
 
 
@@ -904,6 +928,11 @@ def run_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_summary(observations(spark, tables_dir))
 
 
+def run_wind_sectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of wind readings in each of eight direction sectors per station."""
+    return wind_sectors(observations(spark, tables_dir))
+
+
 def run_station_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per station with its span of dates and position."""
     return station_catalog(observations(spark, tables_dir))

@@ -286,3 +286,14 @@ SELECT WeatherStation, WBAN, min(d) AS first_date, max(d) AS last_date, count(*)
        CAST(min(CASE WHEN gap = longest AND gap > 0 THEN missing_from END) AS DATE) AS gap_start
 FROM marked GROUP BY 1, 2
 """
+
+WIND_SECTORS = TYPED_CTE + """,
+counted AS (
+    SELECT WeatherStation, WBAN, (WindDirection % 360) // 45 * 45 AS sector FROM typed WHERE WindDirection BETWEEN 0 AND 360
+),
+stations AS (SELECT WeatherStation, WBAN, count(*) AS total FROM counted GROUP BY ALL)
+SELECT s.WeatherStation, s.WBAN, CAST(r.start AS INTEGER) AS sector_start, count(c.sector) AS readings, count(c.sector) / s.total AS share
+FROM stations s CROSS JOIN range(0, 360, 45) r(start)
+LEFT JOIN counted c ON c.WeatherStation = s.WeatherStation AND c.WBAN = s.WBAN AND c.sector = r.start
+GROUP BY s.WeatherStation, s.WBAN, r.start, s.total
+"""

@@ -92,22 +92,15 @@ def read_parquet(spark: SparkSession, path: str | Iterable[str]) -> DataFrame:
 def count_data_files(spark: SparkSession, path: str) -> int:
     """Number of data files below ``path``, searched recursively.
 
-    A metadata listing through the Hadoop file system of the session: no file
-    content is read.  Hidden and metadata files (``_SUCCESS``, ``.crc``,
-    ``_spark_metadata``) are not counted.
+    Asks the file system for the number of files below the path, less those in hidden
+    and metadata entries at its top (``_SUCCESS``, ``_spark_metadata``), so the cost on
+    the driver does not grow with the number of files.
     """
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(hadoop_path, True)
-    count = 0
-    while files.hasNext():
-        file_path = files.next().getPath()
-        parts = file_path.toUri().getPath().split("/")
-        relative = parts[len(hadoop_path.toUri().getPath().rstrip("/").split("/")) :]
-        if not any(p.startswith(("_", ".")) for p in relative):
-            count += 1
-    return count
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hidden = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, "[_.]*")) or []
+    return fs.getContentSummary(root).getFileCount() - sum(fs.getContentSummary(h.getPath()).getFileCount() for h in hidden)
 
 
 def list_subdirectories(spark: SparkSession, path: str) -> list[str]:

@@ -22,6 +22,12 @@ from pyspark.sql import types as T
 from fieldbook.operators.merge import latest_committed, latest_per_key, read_latest, write_version
 from fieldbook.sources.files import delete_path
 
+#: Session settings for streams that de-duplicate all their input: their state grows with it
+#: and is kept on local disk with copies in the checkpoint folder, not in executor memory.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -67,17 +73,6 @@ def sum_merge(keys: list[str], counters: list[str]) -> Merge:
     return merge
 
 
-def replace_merge(keys: list[str]) -> Merge:
-    """Merge where a batch row replaces the previous row of its key (for running aggregates)."""
-
-    def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
-        cols = previous.columns
-        both = previous.withColumn("_newer", F.lit(0)).unionByName(batch.select(*cols).withColumn("_newer", F.lit(1)))
-        return latest_per_key(both, keys, ["_newer"]).select(*cols)
-
-    return merge
-
-
 def best_merge(keys: list[str], order: list[Column | str]) -> Merge:
     """Merge keeping, per key, the row greatest under ``order`` among the previous and the batch rows."""
 

@@ -17,6 +17,7 @@ CASES = [
     (W.run_february_median, S.FEBRUARY_MEDIAN),
     (W.run_yearly_max, S.YEARLY_MAX),
     (W.run_february_by_ranges, S.FEBRUARY_BY_RANGES),
+    (W.run_wind_sectors, S.WIND_SECTORS),
     (W.run_null_sentinels, S.NULL_SENTINELS),
     (W.run_february_summary, S.FEBRUARY_SUMMARY),
     (W.run_quality_profile, S.QUALITY_PROFILE),
