@@ -18,6 +18,7 @@ they remove nothing from each other.  Rows without a doc_id come last.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,8 @@ TRIGGER = 8
 #: Text that one task parses at a time, and how many parts of the dictionary there are for each such chunk.
 CHUNK_BYTES = 12 << 20
 PARTS_PER_CHUNK = 4
+#: Strings that one task sorts at a time, at some fifty bytes each.
+STRINGS_AT_ONCE = 1 << 21
 LAST = np.iinfo(np.int64).max
 
 KEPT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
@@ -125,31 +128,65 @@ def unpack(packed: bytes, size: int, kind: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed, size * np.dtype(kind).itemsize, "zstd", asbytes=True), dtype=kind)
 
 
-def mark_repeats(texts: np.ndarray, counts: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
+def stretches(sizes: np.ndarray, at_once: int = 1 << 20) -> Iterator[slice]:
+    """Neighbouring phrases that hold about ``at_once`` bytes together, one phrase at least."""
+    ends, row = np.cumsum(sizes), 0
+    while row < len(sizes):
+        end = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + at_once, "right")))
+        yield slice(row, end)
+        row = end
+
+
+def hashed_strings(texts: np.ndarray, start: np.ndarray, counts: np.ndarray, length: int, turn: int, turns: int) -> tuple[np.ndarray, ...]:
+    """Of all strings of the phrases at ``start`` those whose hash has its ``turn``: hash, phrase and place in the phrase."""
+    found = []
+    for some in stretches(counts + length - 1):
+        n = counts[some]
+        size = n + length - 1
+        running = running_hash(SYMBOLS[gather(texts, start[some], size)])
+        phrase = np.repeat(np.arange(some.start, some.stop, dtype=np.int32), n)
+        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        at = within + np.repeat(np.cumsum(size) - size, n)
+        strings = range_hash(running, at, at + length)
+        mine = strings % np.uint64(turns) == turn
+        found.append((strings[mine], phrase[mine], within[mine].astype(np.uint8)))
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def mark_repeats(texts: np.ndarray, counts: np.ndarray, docs: np.ndarray, length: int, at_once: int = STRINGS_AT_ONCE) -> np.ndarray:
     """For each phrase the strings, as bits from the lowest, that a document before ``docs`` has.
 
     ``texts`` holds the phrases end to end, ``counts`` how many strings start in each.
+    Strings are sorted about ``at_once`` at a time, chosen by their hash, so that a frequent
+    trigger takes more turns and not more memory.
     """
     size = counts + length - 1
     start = np.cumsum(size) - size
-    running = running_hash(SYMBOLS[texts])
+    keys = []
+    for some in stretches(size):
+        begin = start[some] - start[some.start]
+        running = running_hash(SYMBOLS[texts[start[some.start] :][: size[some].sum()]])
+        keys.append(range_hash(running, begin, begin + size[some]))
     by_doc = np.argsort(docs, kind="stable")
-    _, first, inverse = np.unique(range_hash(running, start, start + size)[by_doc], return_index=True, return_inverse=True)
+    _, first, inverse = np.unique(np.concatenate(keys)[by_doc], return_index=True, return_inverse=True)
     # The dictionary, in the order of the documents that have its phrases first.
     rank = np.argsort(first, kind="stable")
     phrase = by_doc[first[rank]]
-    owner, n = docs[phrase], counts[phrase]
-    begin = np.cumsum(n) - n
-    within = np.arange(n.sum()) - np.repeat(begin, n)
-    at = np.repeat(start[phrase], n) + within
-    strings = range_hash(running, at, at + length)
-    order = np.argsort(strings, kind="stable")
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = strings[order[1:]] != strings[order[:-1]]
-    owners = np.repeat(owner, n)
-    earliest = np.empty_like(owners)
-    earliest[order] = owners[order[new]][np.cumsum(new) - 1]
-    bits = np.bitwise_or.reduceat((earliest < owners).astype(np.uint64) << within.astype(np.uint64), begin)
+    owner = docs[phrase]
+    bits = np.zeros(len(phrase), dtype=np.uint64)
+    turns = int(counts[phrase].sum() // at_once) + 1
+    for turn in range(turns):
+        strings, entry, within = hashed_strings(texts, start[phrase], counts[phrase], length, turn, turns)
+        if not len(strings):
+            continue
+        order = np.argsort(strings, kind="stable")
+        strings = strings[order]
+        heads = np.flatnonzero(np.concatenate([[True], strings[1:] != strings[:-1]]))
+        earliest = np.empty_like(entry)
+        earliest[order] = np.repeat(entry[order[heads]], np.diff(np.append(heads, len(order))))
+        marks = (owner[earliest] < owner[entry]).astype(np.uint64) << within
+        edges = np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1]]))
+        bits[entry[edges]] |= np.bitwise_or.reduceat(marks, edges)
     place = np.empty_like(rank)
     place[rank] = np.arange(len(rank))
     entry = np.empty_like(by_doc)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from fieldbook.llm import decontamination, line_runs, near_duplicates, packing, pseudonyms, quality, repeated_text, vector_search, warc
@@ -147,3 +148,12 @@ def test_pseudonyms_keep_format_and_links():
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
 def test_permutation_is_one_to_one(size):
     assert sorted(pseudonyms.permute(i, size, b"k", "test") for i in range(size)) == list(range(size))
+
+
+@pytest.mark.parametrize("at_once", [1, 40, 1000])
+def test_repeats_do_not_depend_on_the_turns_of_their_strings(at_once):
+    """Five made-up phrases of two strings each: one copy in a later document, one that shares its second string."""
+    phrases = [(3, b"abcdefghijk"), (5, b"abcdefghijk"), (4, b"xbcdefghijk"), (1, b"0123456789-"), (1, b"0123456789-")]
+    docs, texts = np.array([d for d, _ in phrases]), np.frombuffer(b"".join(t for _, t in phrases), dtype=np.uint8)
+    marks = repeated_text.mark_repeats(texts, np.full(5, 2), docs, 10, at_once)
+    assert [int(m) & 3 for m in marks] == [0, 3, 2, 0, 0]
