@@ -1,12 +1,13 @@
 """Small inputs, made up for these tests, with answers worked out by hand."""
 
 import random
+from datetime import date
 
 import pytest
 
 from fieldbook.functions.text import lenient_int
 from fieldbook.operators.merge import latest_per_key
-from fieldbook.plans import candy, weather
+from fieldbook.plans import candy, flights, trips, weather
 from fieldbook.streaming import weather as weather_stream
 from fieldbook.streaming.results import STATE_STORE_CONF
 
@@ -77,3 +78,63 @@ def test_stream_state_in_rocksdb(spark, tiny, tmp_path):
         spark.conf.set(name, before)
     once = weather.run_low_visibility_days(spark, tiny)
     assert sorted(map(tuple, got.select(*once.columns).collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
+
+
+@pytest.fixture(scope="module")
+def readings(spark):
+    """Two stations; 999.9 is a missing temperature."""
+    rows = [
+        ("A", "1", date(2001, 2, 1), 10.0),
+        ("A", "1", date(2001, 2, 1), 20.0),
+        ("A", "1", date(2001, 2, 2), 999.9),
+        ("A", "1", date(2001, 3, 1), None),
+        ("A", "1", date(2002, 2, 1), 30.0),
+        ("A", "2", date(2001, 2, 3), 20.0),
+        ("A", "2", date(2001, 2, 2), 20.0),
+        ("A", "2", None, 50.0),
+    ]
+    return spark.createDataFrame(rows, "WeatherStation string, WBAN string, ObservationDate date, AirTemperature double")
+
+
+def test_anomaly_compares_with_all_readings_of_the_month(readings):
+    got = {tuple(r) for r in weather.temperature_anomaly(readings).collect()}
+    # Station A 1 has three valid February readings with mean 20; its March has none.
+    assert got == {("A", "1", 2001, 2, 15.0, 20.0, -5.0), ("A", "1", 2002, 2, 30.0, 20.0, 10.0), ("A", "2", 2001, 2, 20.0, 20.0, 0.0)}
+
+
+def test_coverage_counts_days_and_valid_temperatures(readings):
+    got = {tuple(r) for r in weather.station_coverage(readings).collect()}
+    assert got == {("A", "1", 2001, 4, 3, 0.5), ("A", "1", 2002, 1, 1, 1.0), ("A", "2", 2001, 2, 2, 1.0)}
+
+
+def test_hottest_days_break_ties_by_station_then_date(readings):
+    got = [tuple(r) for r in weather.hottest_station_days(readings, 2).orderBy("Year", "rank").collect()]
+    assert got == [
+        (2001, 1, "A", "1", date(2001, 2, 1), 20.0),
+        (2001, 2, "A", "2", date(2001, 2, 2), 20.0),
+        (2002, 1, "A", "1", date(2002, 2, 1), 30.0),
+    ]
+
+
+def test_reachable_airports_with_a_cycle_and_a_dead_end(spark):
+    # A, B and C form a cycle; D is a dead end with two equally short ways from A.
+    routes = [("A", "B"), ("B", "C"), ("C", "A"), ("A", "E"), ("B", "D"), ("E", "D"), ("A", "B"), ("D", "D")]
+    got = {tuple(r) for r in flights.reachable_airports(spark.createDataFrame(routes, "origin string, destination string")).collect()}
+    one = {("A", "B"), ("B", "C"), ("C", "A"), ("A", "E"), ("B", "D"), ("E", "D")}
+    two = {("A", "C"), ("A", "D"), ("B", "A"), ("C", "B"), ("C", "E")}
+    three = {("B", "E"), ("C", "D")}
+    assert got == {(*pair, hops) for hops, pairs in enumerate([one, two, three], 1) for pair in pairs}
+
+
+def test_station_usage_counts_a_repeated_trip_once(spark):
+    rides = [(1, 10, 20), (1, 10, 20), (2, 10, 10), (3, 20, 30)]
+    got = {tuple(r) for r in trips.station_usage(spark.createDataFrame(rides, "trip_id long, from_station_id int, to_station_id int")).collect()}
+    assert got == {(10, 2, 1), (20, 1, 1), (30, 0, 1)}
+
+
+def test_delay_model_splits_by_day_and_counts_known_delays(spark):
+    train = [(f"01{day:02}0800", 90 if day % 2 else 5) for day in range(1, 25)]
+    # 60 minutes are not late yet; a NULL delay and a short date take no part.
+    test = [("01250800", 61), ("01260800", 60), ("01270800", 0), ("01310800", -3), ("01280800", None), ("012508", 90)]
+    df = spark.createDataFrame([(d, m, 500, "ORD" if m and m > 60 else "SFO", "JFK") for d, m in train + test], "date string, delay int, distance int, origin string, destination string")
+    assert tuple(flights.delay_model(df).first()) == (24, 4, 0.25, 1.0)

@@ -227,7 +227,7 @@ def test_delay_model_learns(spark):
     row = flights.run_delay_model(spark, tables).first()
     assert row["train_rows"] > 0 and row["test_rows"] > 0
     assert 0 < row["positive_rate"] < 1
-    assert row["auc"] > 0.55
+    assert row["auc"] >= 0.58
 
 
 def test_device_state_upsert_order_independent(spark, odd, tmp_path):
