@@ -25,8 +25,8 @@ def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_duplicates.without_near_duplicates(docs)
+    """Keep one document of each group whose shingles agree to 80 % or more."""
+    return near_duplicates.without_near_duplicates(docs, percent=80, bands=44)
 
 
 def clean_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ No step lists all pairs of a large group.  Documents with equal sets are merged
 Then each band's bucket compares its members with one of them, then with another one,
 and only with members that are not yet in its group.  What is still apart after that, usually small
 buckets of chance neighbours, is compared in full, so no link inside a bucket is lost.
-With the default bands a pair at the limit shares no band once in 600,000 times.
+With the default bands a pair at the default limit shares no band once in 600,000 times; a
+lower limit needs more bands for that, 44 at 80 %.
 
 Words are separated by white space, with A-Z lower-cased.  A text of fewer than five words
 is one shingle; a text without words, or NULL, is linked with nothing.
@@ -36,7 +37,6 @@ PERMUTATIONS_PER_BAND = 3
 PIVOTS = (F.col, F.xxhash64)
 
 SIGNATURES = "doc_id bigint, n_shingles bigint, low bigint, high bigint, bands array<bigint>, shingles array<int>"
-CONSTANTS = mix(np.arange(1, 2 * BANDS * PERMUTATIONS_PER_BAND + 1, dtype=np.uint64)).reshape(-1, 2)
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -55,12 +55,13 @@ def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarra
     return np.concatenate(sets), np.cumsum([0, *map(len, sets)])
 
 
-def band_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+def band_keys(hashes: np.ndarray, first: np.ndarray, bands: int = BANDS) -> np.ndarray:
     """A row of band keys for each set; sets must not be empty."""
-    keys = np.empty((len(first) - 1, BANDS), dtype=np.uint64)
-    for band in range(BANDS):
+    constants = mix(np.arange(1, 2 * bands * PERMUTATIONS_PER_BAND + 1, dtype=np.uint64)).reshape(-1, 2)
+    keys = np.empty((len(first) - 1, bands), dtype=np.uint64)
+    for band in range(bands):
         key = np.full(len(first) - 1, band, dtype=np.uint64)
-        for flip, factor in CONSTANTS[band * PERMUTATIONS_PER_BAND : (band + 1) * PERMUTATIONS_PER_BAND]:
+        for flip, factor in constants[band * PERMUTATIONS_PER_BAND : (band + 1) * PERMUTATIONS_PER_BAND]:
             permuted = (hashes ^ flip) * (factor | np.uint64(1))
             key = mix(key + np.minimum.reduceat(permuted, first[:-1]))
             key = mix(key + np.maximum.reduceat(permuted, first[:-1]))
@@ -68,7 +69,7 @@ def band_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return keys
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, bands: int = BANDS) -> DataFrame:
     """Per document: the size of its set, a 128-bit sum that equal sets share, band keys, and the set as 32-bit hashes."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,11 +77,11 @@ def signatures(docs: DataFrame) -> DataFrame:
             hashes, first = shingle_sets(batch["text"])
             size = np.diff(first)
             full = size > 0
-            keys = np.zeros((len(size), BANDS), dtype=np.uint64)
+            keys = np.zeros((len(size), bands), dtype=np.uint64)
             low, high = np.zeros((2, len(size)), dtype=np.uint64)
             if full.any():
                 edges = np.append(first[:-1][full], len(hashes))
-                keys[full] = band_keys(hashes, edges)
+                keys[full] = band_keys(hashes, edges, bands)
                 low[full] = np.add.reduceat(mix(hashes), edges[:-1])
                 high[full] = np.add.reduceat(mix(~hashes), edges[:-1])
             short = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
@@ -90,7 +91,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                     pa.array(size, pa.int64()),
                     pa.array(low.view(np.int64)),
                     pa.array(high.view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel().view(np.int64)),
+                    pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.ravel().view(np.int64)),
                     pa.ListArray.from_arrays(first.astype(np.int32), short),
                 ],
                 names=["doc_id", "n_shingles", "low", "high", "bands", "shingles"],
@@ -187,12 +188,12 @@ def link_candidates(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     return links
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT, bands: int = BANDS) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (the smallest doc_id of its group) and kept (true for that document).
 
     Rows that repeat a doc_id share its group.  A NULL doc_id has no group and is kept.
     """
-    signed = cut_lineage(signatures(docs), "signatures")
+    signed = cut_lineage(signatures(docs, bands), "signatures")
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     # One document stands for all with the same set.
     first = usable.groupBy("low", "high").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
@@ -212,7 +213,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT) ->
     )
 
 
-def without_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, bands: int = BANDS) -> DataFrame:
     """The documents without all but the first (by doc_id) of each group; columns stay."""
-    gone = near_duplicate_groups(docs, percent).where(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct()
+    gone = near_duplicate_groups(docs, percent, bands).where(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct()
     return docs.join(cut_lineage(gone, "near-duplicates"), docs["doc_id"] == F.col("_gone"), "left_anti")

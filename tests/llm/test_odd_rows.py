@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fieldbook.llm import decontamination, line_runs, near_duplicates, packing, pseudonyms, quality, repeated_text, vector_search, warc
 from fieldbook.llm.jobs import tokenizer_file
 
@@ -72,6 +73,15 @@ def test_filters_keep_columns(spark, docs, benchmark):
     assert ids(kept[3]) == ids(docs.where("doc_id is null or doc_id < 4"))
 
 
+def test_pipeline_drops_copies_that_agree_to_four_fifths(spark):
+    """The second text shares 87 of 105 shingles with the first, the third 85 of 107."""
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(words[: 100 - n] + [f"own{n}x{i}" for i in range(n)]) for n in (0, 9, 11)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert ids(corpus_pipeline.distinct_documents(spark, docs, "")) == [0, 2]
+    assert ids(near_duplicates.without_near_duplicates(docs)) == [0, 1, 2]
+
+
 def test_spans_of_passages(spark, docs, benchmark):
     hit = decontamination.benchmark_hits(docs, benchmark).where("doc_id = 6").first()
     assert (hit["n_words"], hit["n_hit"], hit["items"], [tuple(s) for s in hit["spans"]]) == (5, 2, ["q1"], [(5, 14)])
