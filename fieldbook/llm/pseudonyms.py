@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 ROUNDS = 8
+#: Sizes of the digit groups on cards.
+PRINTED_CARDS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4)}
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 
@@ -56,11 +58,36 @@ def check_digit(number: str) -> str:
     return str(-total % 10)
 
 
-def card(text: str, key: bytes) -> str | None:
+def card_spans(run: str) -> list[tuple[int, int]]:
+    """Where card numbers stand in a run of digits and single separators.
+
+    Other numbers, such as expiry dates and security codes, may stand next to them.  All parts of 13 to
+    19 digits that begin and end at a separator are tried: first those grouped as
+    cards are printed, then longer before shorter ones.  Parts of the run that begin with a group of
+    under four digits are no cards but rows of small numbers; only a whole run may begin so.
+    """
+    groups = [m.span() for m in re.finditer("[0-9]+", run)]
+    parts = []
+    for i, (start, _) in enumerate(groups):
+        sizes: tuple[int, ...] = ()
+        for a, end in groups[i:]:
+            sizes += (end - a,)
+            if sum(sizes) > 19:
+                break
+            whole = len(sizes) == len(groups)
+            if sum(sizes) >= 13 and (whole or sizes[0] >= 4):
+                parts.append((len(sizes) > 1 and sizes not in PRINTED_CARDS, -sum(sizes), start, end))
+    found: list[tuple[int, int]] = []
+    for _, _, start, end in sorted(parts):
+        number = re.sub("[^0-9]", "", run[start:end])
+        if check_digit(number[:-1]) == number[-1] and all(end <= a or b <= start for a, b in found):
+            found.append((start, end))
+    return found
+
+
+def card(text: str, key: bytes) -> str:
     """Card numbers: all digits but the last are permuted, the check digit follows from them."""
     number = re.sub("[^0-9]", "", text)
-    if not 13 <= len(number) <= 19 or check_digit(number[:-1]) != number[-1]:
-        return None
     fresh = digits(number[:-1], key, "card")
     fresh = iter(fresh + check_digit(fresh))
     return re.sub("[0-9]", lambda _: next(fresh), text)
@@ -126,23 +153,33 @@ FORMATS: list[tuple[str, Callable[[str, bytes], str | None]]] = [
     (r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])", secret),
     (r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", network_address),
     (r"(?<![0-9./-])(?:[0-9]{4}([-/.])[0-9]{2}\1[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\2[0-9]{4})(?![0-9]|[./-][0-9])", day),
-    (r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])", card),
+    (r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,}", card),
     (r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", phone),
 ]
 PATTERNS = [(re.compile(pattern), replace) for pattern, replace in FORMATS]
 
 
+def blank(text: str, done: list[tuple[int, int, str]]) -> str:
+    """``text`` with the spans in ``done`` made unreadable, so that later patterns stop at them."""
+    out, at = [], 0
+    for start, end, _ in sorted(done):
+        out += [text[at:start], "\0" * (end - start)]
+        at = end
+    return "".join(out) + text[at:]
+
+
 def pseudonymise(text: str, key: bytes) -> str:
     """``text`` with every personal value replaced; a replacement is never replaced again."""
     done: list[tuple[int, int, str]] = []
+    left = text
     for pattern, replace in PATTERNS:
-        for found in pattern.finditer(text):
-            start, end = found.span()
-            if any(start < e and s < end for s, e, _ in done):
-                continue
-            fresh = replace(found[0], key)
-            if fresh is not None:
-                done.append((start, end, fresh))
+        for found in list(pattern.finditer(left)):
+            spans = card_spans(found[0]) if replace is card else [(0, len(found[0]))]
+            for start, end in spans:
+                fresh = replace(found[0][start:end], key)
+                if fresh is not None:
+                    done.append((found.start() + start, found.start() + end, fresh))
+        left = blank(text, done)
     out, at = [], 0
     for start, end, fresh in sorted(done):
         out += [text[at:start], fresh]

@@ -155,6 +155,24 @@ def test_pseudonyms_keep_format_and_links():
     assert pseudonyms.pseudonymise("again 4111-1111-1111-1111", key).replace("-", "").endswith(number)
 
 
+@pytest.mark.parametrize(
+    "text",
+    ["{} 12/26", "{} 123", "12 {}", "{} 03-05-2024", "{} 10.0.0.1", "2024 12 {} 12 2026", "{} 5500 0000 0000 0004", "{} 212-555-0100"],
+)
+@pytest.mark.parametrize("card", ["4111 1111 1111 1111", "4111111111111111", "3782-822463-10005"])
+def test_cards_next_to_other_numbers(text, card):
+    """The card numbers are made up for the test or well-known trial numbers."""
+    alone = pseudonyms.pseudonymise(card, b"secret")
+    fresh = pseudonyms.pseudonymise(text.format(card), b"secret")
+    assert alone != card and alone in fresh
+    assert "5500 0000" not in fresh and "555-0100" not in fresh
+
+
+def test_rows_of_small_numbers_are_no_cards():
+    row = " ".join(str(i) for i in range(10, 99))
+    assert pseudonyms.pseudonymise(row, b"secret") == row
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
 def test_permutation_is_one_to_one(size):
     assert sorted(pseudonyms.permute(i, size, b"k", "test") for i in range(size)) == list(range(size))
