@@ -21,6 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 ROUNDS = 8
+#: International calling codes; none is the beginning of another.
+COUNTRY_CODE = "(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+#: What may stand between two digits of an international phone number.
+PHONE_GAP = r"(?:[ \u00a0]?\(|\)[ \u00a0-]?|[ \u00a0./-])?"
 #: Sizes of the digit groups on cards.
 PRINTED_CARDS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4)}
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
@@ -65,6 +69,7 @@ def card_spans(run: str) -> list[tuple[int, int]]:
     19 digits that begin and end at a separator are tried: first those grouped as
     cards are printed, then longer before shorter ones.  Parts of the run that begin with a group of
     under four digits are no cards but rows of small numbers; only a whole run may begin so.
+    Up to 15 digits behind a plus sign are a phone number.
     """
     groups = [m.span() for m in re.finditer("[0-9]+", run)]
     parts = []
@@ -75,7 +80,8 @@ def card_spans(run: str) -> list[tuple[int, int]]:
             if sum(sizes) > 19:
                 break
             whole = len(sizes) == len(groups)
-            if sum(sizes) >= 13 and (whole or sizes[0] >= 4):
+            dialled = run[0] == "+" and i == 0 and sum(sizes) <= 15
+            if sum(sizes) >= 13 and (whole or sizes[0] >= 4) and not dialled:
                 parts.append((len(sizes) > 1 and sizes not in PRINTED_CARDS, -sum(sizes), start, end))
     found: list[tuple[int, int]] = []
     for _, _, start, end in sorted(parts):
@@ -95,7 +101,7 @@ def card(text: str, key: bytes) -> str:
 
 def phone(text: str, key: bytes) -> str:
     """Phone numbers keep their country code and punctuation."""
-    country = re.match(r"\+[0-9]{1,3}(?=[ (.-])|", text)[0]
+    country = re.match(rf"\+[0-9]{{1,3}}(?=[ (.-])|\+{COUNTRY_CODE}|", text)[0]
     return country + digits(text[len(country) :], key, "phone")
 
 
@@ -107,7 +113,10 @@ def network_address(text: str, key: bytes) -> str | None:
 
 
 def day(text: str, key: bytes) -> str | None:
-    """Dates written year first or year last, in the order and with the separators they have."""
+    """Dates written year first or year last, in the order and with the separators they have.
+
+    Days and months lose their leading zeros if one of them is written with a single digit.
+    """
     a, sep, b, _, c = re.split("([-/.])", text)
     orders = ["%Y{0}%m{0}%d"] if len(a) == 4 else ["%d{0}%m{0}%Y", "%m{0}%d{0}%Y"] if sep != "/" else ["%m{0}%d{0}%Y", "%d{0}%m{0}%Y"]
     for order in orders:
@@ -117,7 +126,8 @@ def day(text: str, key: bytes) -> str | None:
             continue
         if FIRST_DAY <= number <= LAST_DAY:
             fresh = FIRST_DAY + permute(number - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "day")
-            return dt.date.fromordinal(fresh).strftime(order.format(sep))
+            fresh = dt.date.fromordinal(fresh).strftime(order.format(sep))
+            return re.sub(r"\b0", "", fresh) if min(len(a), len(b), len(c)) == 1 else fresh
     return None
 
 
@@ -152,9 +162,10 @@ FORMATS: list[tuple[str, Callable[[str, bytes], str | None]]] = [
     (r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", mail),
     (r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])", secret),
     (r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", network_address),
-    (r"(?<![0-9./-])(?:[0-9]{4}([-/.])[0-9]{2}\1[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\2[0-9]{4})(?![0-9]|[./-][0-9])", day),
-    (r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,}", card),
+    (r"(?<![0-9./-])(?:[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\2[0-9]{4})(?![0-9]|[./-][0-9])", day),
+    (r"(?<![0-9])\+?[0-9](?:[ -]?[0-9]){12,}", card),
     (r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", phone),
+    (rf"(?<![0-9+])\+[1-9](?:{PHONE_GAP}[0-9]){{7,14}}(?![0-9])", phone),
 ]
 PATTERNS = [(re.compile(pattern), replace) for pattern, replace in FORMATS]
 

@@ -168,6 +168,32 @@ def test_cards_next_to_other_numbers(text, card):
     assert "5500 0000" not in fresh and "555-0100" not in fresh
 
 
+@pytest.mark.parametrize(
+    "number",
+    ["+44 20 7946 0958", "+49 30 12345678", "+14155550123", "+4915112345678", "+33 1 42 68 53 00", "+44 (0)20 7946 0958", "+49 (30) 1234-5678", "+39.02.1234567"],
+)
+def test_international_phone_numbers(number):
+    """The numbers are made up for the test."""
+    fresh = pseudonyms.pseudonymise(f"call {number}, or 03.05.2024", b"secret")[5:-15]
+    assert fresh != number and fresh[:2] == number[:2] and [c.isdigit() for c in fresh] == [c.isdigit() for c in number]
+
+
+def test_phone_numbers_stay_linked_across_notations():
+    """The numbers are made up for the test."""
+    one, other = (pseudonyms.pseudonymise(n, b"secret") for n in ("+14155550123", "+1 (415) 555-0123"))
+    assert one[1:] == "".join(c for c in other if c.isdigit())
+
+
+@pytest.mark.parametrize("date, notation", [("5/3/2024", "%m/%d/%Y"), ("15.3.2024", "%d.%m.%Y"), ("2024-3-5", "%Y-%m-%d")])
+def test_dates_with_single_digits(date, notation):
+    fresh = pseudonyms.pseudonymise(f"on {date}.", b"secret")[3:-1]
+    padded = dt.datetime.strptime(date, notation).strftime(notation)
+    found = dt.datetime.strptime(fresh, notation)
+    assert fresh != date and found == dt.datetime.strptime(pseudonyms.pseudonymise(padded, b"secret"), notation)
+    assert str(found.month) in fresh.replace(".", "/").replace("-", "/").split("/")
+    assert pseudonyms.pseudonymise("32.1.2024 and 13/32/2024", b"secret") == "32.1.2024 and 13/32/2024"
+
+
 def test_rows_of_small_numbers_are_no_cards():
     row = " ".join(str(i) for i in range(10, 99))
     assert pseudonyms.pseudonymise(row, b"secret") == row
