@@ -24,7 +24,8 @@ from fieldbook.session import cut_lineage
 #: Host names behind ``://`` or with a leading www.
 NAMED_HOST = r"(?:://|\b[wW]{3}\.)((?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
 DAMPING = 0.85
-STEPS = 8
+#: Ranks are final when they change by less than this, summed over all sites, between two stored tables.
+TOLERANCE = 1e-6
 #: Iterations between two stored rank tables.
 STEPS_PER_PLAN = 4
 
@@ -80,12 +81,13 @@ def subdomain_links(hosts: DataFrame) -> DataFrame:
     return up.union(up.select("dst", "src", "links"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank for both kinds of seed at once: rows (kind, site, score).
 
     ``seeds`` has kind ``allow`` or ``block``, site and a weight; the weights of a kind
     are scaled to one.  The kind ``block`` follows links backwards.  What reaches a
-    site without further links ends there.
+    site without further links ends there.  The iteration goes on until the ranks have
+    settled and no further site is reached, however long the chains of links are.
     """
     ways = links.select(F.lit("allow").alias("kind"), "src", "dst", "links").union(
         links.select(F.lit("block"), F.col("dst"), F.col("src"), "links")
@@ -95,14 +97,21 @@ def propagate(links: DataFrame, seeds: DataFrame, steps: int = STEPS, damping: f
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
     start = cut_lineage(seeds.join(total, "kind").select("kind", "site", (F.col("weight") / F.col("total")).alias("score")), "host-seeds")
     back = start.select("kind", "site", (F.col("score") * (1 - damping)).alias("score"))
-    ranks = start
-    for step in range(1, steps + 1):
-        moved = ranks.withColumnRenamed("site", "src").join(edges, ["kind", "src"])
-        moved = moved.select("kind", F.col("dst").alias("site"), (F.col("score") * F.col("part") * damping).alias("score"))
-        ranks = moved.union(back).groupBy("kind", "site").agg(F.sum("score").alias("score"))
-        if step % STEPS_PER_PLAN == 0 or step == steps:
-            ranks = cut_lineage(ranks, "host-ranks")
-    return ranks
+    stored = start
+    while True:
+        ranks = stored
+        for _ in range(STEPS_PER_PLAN):
+            moved = ranks.withColumnRenamed("site", "src").join(edges, ["kind", "src"])
+            moved = moved.select("kind", F.col("dst").alias("site"), (F.col("score") * F.col("part") * damping).alias("score"))
+            ranks = moved.union(back).groupBy("kind", "site").agg(F.sum("score").alias("score"))
+        # A site keeps its rank once it has one, so every site of the stored table is in the new one.
+        old = stored.select("kind", "site", F.col("score").alias("old"))
+        ranks = cut_lineage(ranks.join(old, ["kind", "site"], "left"), "host-ranks")
+        change = F.sum(F.abs(F.col("score") - F.coalesce("old", F.lit(0.0))))
+        changed, reached = ranks.agg(F.coalesce(change, F.lit(0.0)), F.count_if(F.col("old").isNull())).first()
+        stored = ranks.drop("old")
+        if changed < tolerance and not reached:
+            return stored
 
 
 def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -37,5 +37,13 @@ def test_distrust_flows_back_to_hosts_that_link_to_blocked_ones(spark):
     }
 
 
+def test_distrust_reaches_the_far_end_of_a_chain(spark):
+    """Twelve made-up hosts, each of which links only to the next; the last one to a blocked host."""
+    hosts = [f"h{i}.net" for i in range(12)] + ["bad.org"]
+    pages = [(i, f"http://{host}/", f"http://{after}/") for i, (host, after) in enumerate(zip(hosts, hosts[1:] + ["bad.org"]))]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r["verdict"] for r in judge_pages(df, RULES).collect()} == {"block"}
+
+
 def test_empty_table(spark):
     assert judge_pages(spark.createDataFrame([], "page_id long, url string, html string"), RULES).collect() == []
