@@ -3,8 +3,9 @@
 Each batch of documents adds one run: a table of line hashes, sorted, with the number
 of its documents that hold the line.  When a level has ``fanout`` runs, they are
 merged into one run of the next level, so that a store of any age has few runs and
-each count is rewritten a logarithmic number of times.  Documents are then
-anti-joined with the runs: lines that reach the limit over all runs go.
+each count is rewritten a logarithmic number of times.  Counts are
+summed over all runs before any line goes, as a line may reach the limit only with the last
+batch; documents are then joined once with the lines that reach it.
 
 A line's key is the line without white space at its ends and with A-Z in lower case;
 only its 128-bit hash is kept.  All of this is DataFrame work.
