@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.llm import decontamination, line_runs, near_duplicates, packing, pseudonyms, quality, repeated_text, url_filter
-from fieldbook.llm import vector_search, warc
+from fieldbook.llm import context_tree, decontamination, line_runs, near_duplicates, packing, pseudonyms, quality, repeated_text
+from fieldbook.llm import url_filter, vector_search, warc
 from fieldbook.session import read_table, scratch_path
 
 #: Byte-level vocabulary in the folder that TOKENIZER_DIR names.
@@ -125,3 +125,10 @@ def run_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     key = spark.conf.get("spark.fieldbook.pseudonymKey", "trial key")
     return pseudonyms.with_pseudonyms(read_table(spark, tables_dir, "documents"), key.encode())
+
+
+def run_text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of every document under a byte model and by single words; a seventh of the documents teaches neither."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scores = context_tree.text_scores(read_table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
