@@ -37,7 +37,7 @@ DEPTH = 5
 #: Grams that agree in their last APART context bytes are weighted in one task: 256 ** (DEPTH + 1 - APART) at most.
 APART = 3
 #: Bytes of text in one part.
-PART_BYTES = 128 << 20
+PART_BYTES = 64 << 20
 END = ord("\n")
 #: Word keys are negative and gram keys are not; this one, of no letters, is the end of a text.
 END_WORD = -1 << 63
@@ -89,7 +89,7 @@ def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 def count_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct grams and words of one part of the texts with their counts in training texts, which may be 0."""
     parts, waiting, merged, part = [], 0, 0, None
-    for batch in slices(batches, "text", 1 << 21):
+    for batch in slices(batches, "text", 1 << 20):
         part = batch["part"][0].as_py()
         training = batch["training"].to_numpy(zero_copy_only=False)
         data, offsets, (starts, ends, first) = plain_bytes(*text_buffers(batch["text"]))
@@ -230,10 +230,13 @@ def score_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, values, known = [], [], None
     for batch in batches:
         given = pc.is_valid(batch["key"])
-        keys.append(batch.filter(given)["key"].to_numpy())
-        values.append(batch.filter(given)["value"].to_numpy())
+        if known is None:
+            keys.append(batch.filter(given)["key"].to_numpy())
+            values.append(batch.filter(given)["value"].to_numpy())
         for texts in slices([batch.filter(pc.invert(given))], "text"):
-            known = known or Values(np.concatenate(keys), np.concatenate(values))
+            if known is None:
+                known = Values(np.concatenate(keys), np.concatenate(values))
+                keys, values = [], []
             data, offsets, (starts, ends, first) = plain_bytes(*text_buffers(texts["text"]))
             score = np.add.reduceat(known.of(grams(data, offsets)), offsets[:-1])
             counts = np.concatenate([[0.0], known.of(word_keys(data, starts, ends))])
