@@ -6,10 +6,16 @@ and keep, per key, the row that is greatest under a total order -- and the
 result is written as a new version of the table.  Because the winner depends
 only on the set of rows, merging batches in any order, or merging the same
 batch twice, gives the same table.
+
+:func:`upsert` rewrites the whole table, which suits tables that stay small, such as one
+row per device.  :func:`upsert_parts` keeps a large table in parts, for example months, and rewrites
+only those that the new rows fall into.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,3 +98,40 @@ def upsert(
     number = latest[0] + 1 if latest else 1
     path = write_version(merged, root, number)
     return spark.read.schema(updates.schema).parquet(path)
+
+
+MANIFEST = "part int, path string"
+
+
+def current_parts(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder that holds each part of the table at ``root`` now."""
+    return {r["part"]: r["path"] for r in read_latest(spark, root, MANIFEST).collect()}
+
+
+def read_parts(spark: SparkSession, root: str, schema, parts: list[int] | None = None) -> DataFrame:
+    """The table at ``root`` as last committed, or only some of its ``parts``."""
+    current = current_parts(spark, root)
+    paths = [path for part, path in sorted(current.items()) if parts is None or part in parts]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def upsert_parts(spark: SparkSession, root: str, updates: DataFrame, keys: list[str], order: list[Column | str], part: Column) -> DataFrame:
+    """Merge ``updates`` into the table at ``root``, which is stored in parts, and return the table.
+
+    ``part`` is a whole number that follows from the keys, such as the month of a date; there may be some
+    thousands of parts.  Parts without updates keep their files.  The others are written to a new folder,
+    and then a new list of current folders replaces the old one: until it is complete, readers see the table
+    as it was, also after a write that died half-way.  Replaced folders are left for whoever
+    owns the table to remove once nobody reads them.
+    """
+    marked = updates.withColumn("_part", part.cast("int"))
+    touched = [r[0] for r in marked.select("_part").distinct().collect()]
+    if touched:
+        rows = read_parts(spark, root, updates.schema, touched).unionByName(updates)
+        folder = f"{root.rstrip('/')}/data/{uuid.uuid4().hex}"
+        merged = latest_per_key(rows, keys, order).withColumn("_part", part.cast("int"))
+        merged.repartitionByRange("_part", *keys).write.partitionBy("_part").parquet(folder)
+        current = current_parts(spark, root) | {p: f"{folder}/_part={p}" for p in touched}
+        latest = latest_committed(spark, root)
+        write_version(spark.createDataFrame(sorted(current.items()), MANIFEST).coalesce(1), root, latest[0] + 1 if latest else 1)
+    return read_parts(spark, root, updates.schema)

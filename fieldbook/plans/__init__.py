@@ -1,7 +1,8 @@
 """The analyses, one module per workload.
 
-``weather`` (fixed-width observations), ``fire`` (fire-department dispatches),
+``weather`` (fixed-width observations), ``climate`` (area means and filled gaps
+of the same observations), ``fire`` (fire-department dispatches),
 ``flights`` (departure delays), ``iot`` (device telemetry), ``candy`` (candy
-tallies) and ``trips`` (bike-share trips).  Each ``*_sql`` module beside them
+tallies), ``trips`` (bike-share trips) and ``events`` (user events).  Each ``*_sql`` module beside them
 states the exact answers of its queries in DuckDB SQL.
 """

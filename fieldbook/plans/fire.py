@@ -14,7 +14,7 @@ wall-clock timestamps in the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldbook.functions.stats import pearson
@@ -235,6 +235,25 @@ def incident_timeline(df: DataFrame) -> DataFrame:
     return agg.withColumn("hours_open", hours.cast("double"))
 
 
+def load_baseline(df: DataFrame, days: int = 28) -> DataFrame:
+    """Each battalion's distinct calls per calendar day against their mean over the ``days`` before.
+
+    The calendar runs from the first to the last valid ``CallDate`` of all battalions and has no
+    gaps: a day without calls counts as 0.  The mean is NULL until ``days`` days have passed.
+    Calls are counted per battalion and day before the frame moves over them, so a window
+    holds one row per calendar day however busy the battalion is.
+    """
+    calls = df.select("Battalion", F.to_date(lenient_timestamp(F.col("CallDate"), DATE_FORMAT)).alias("day"), "CallNumber").where("day is not null")
+    counted = calls.distinct().groupBy("Battalion", "day").agg(F.count("CallNumber").alias("calls"))
+    first, last = calls.agg(F.min("day"), F.max("day")).first()
+    calendar = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("day")
+    every_day = calls.select("Battalion").distinct().select("Battalion", calendar, F.lit(0).cast("bigint").alias("calls"))
+    daily = counted.union(every_day).groupBy("Battalion", "day").agg(F.sum("calls").alias("calls"))
+    before = Window.partitionBy("Battalion").orderBy("day").rowsBetween(-days, -1)
+    usual = F.when(F.col("day") >= F.date_add(F.lit(first).cast("date"), days), F.avg("calls").over(before))
+    return daily.withColumn("usual_calls", usual).withColumn("above_usual", F.col("calls") - F.col("usual_calls"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the input tables
 
@@ -317,3 +336,8 @@ def run_unit_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_incident_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long each incident stayed open, with its calls and units."""
     return incident_timeline(calls_table(spark, tables_dir))
+
+
+def run_load_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily calls per battalion against the mean of the four weeks before."""
+    return load_baseline(calls_table(spark, tables_dir))

@@ -99,3 +99,22 @@ SELECT IncidentNumber, count(DISTINCT CallNumber) AS calls, count(*) AS units, m
        max(a) AS last_available, CAST((epoch(max(a)) - epoch(min(d))) / 3600 AS DOUBLE) AS hours_open
 FROM t GROUP BY 1
 """
+
+LOAD_BASELINE = """
+WITH calls AS (
+  SELECT DISTINCT Battalion, CAST(try_strptime(CallDate, '%m/%d/%Y') AS DATE) AS day, CallNumber FROM fire_calls
+), span AS (SELECT min(day) AS first_day, max(day) AS last_day FROM calls),
+calendar AS (
+  SELECT Battalion, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM (SELECT DISTINCT Battalion FROM calls WHERE day IS NOT NULL) b, span
+), daily AS (
+  SELECT c.Battalion, c.day, count(k.CallNumber) AS calls
+  FROM calendar c LEFT JOIN calls k ON k.day = c.day AND k.Battalion IS NOT DISTINCT FROM c.Battalion
+  GROUP BY 1, 2
+), usual AS (
+  SELECT *, CASE WHEN day >= (SELECT first_day FROM span) + 28 THEN avg(calls) OVER (
+    PARTITION BY Battalion ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) END AS usual_calls
+  FROM daily
+)
+SELECT Battalion, day, calls, usual_calls, calls - usual_calls AS above_usual FROM usual
+"""

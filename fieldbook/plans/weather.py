@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from fieldbook.functions.fixed_width import Field, field_column, parse_fixed_width
 from fieldbook.functions.stats import lower_median, rank_accuracy
 from fieldbook.functions.text import is_signed_integer, lenient_date, not_blank
-from fieldbook.operators.merge import upsert
+from fieldbook.operators.merge import upsert_parts
 from fieldbook.operators.sinks import Target, export, read_back, write
 from fieldbook.operators.topk import top_k_per_group
 from fieldbook.schemas import WEATHER_COLUMNS, WEATHER_TYPED
@@ -467,15 +467,18 @@ def keyed_observations(lines: DataFrame, column: str = "value") -> DataFrame:
     return rows.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in OBSERVATION_KEY]))
 
 
-def upsert_observations(spark: SparkSession, table_root: str, lines: DataFrame, column: str = "value") -> DataFrame:
+def upsert_observations(spark: SparkSession, table_root: str, lines: DataFrame, column: str = "value", months: int = 12) -> DataFrame:
     """Merge raw ``lines`` into the keyed observation table at ``table_root``.
 
     One row per (station, WBAN, date, hour).  When several lines share a key
     the row parsed from the greatest line text (code-point order) wins, so the
     table does not depend on batch order, and merging a batch again changes
-    nothing.  Returns the merged table with its 19 typed columns.
+    nothing.  The table is kept in parts of ``months`` months, and only parts that
+    ``lines`` fall into are rewritten: take 1 where a year holds terabytes, and the same
+    number for every merge.  Returns the merged table with its 19 typed columns.
     """
-    merged = upsert(spark, table_root, keyed_observations(lines, column), OBSERVATION_KEY, ["_line"])
+    part = F.floor((F.year("ObservationDate") * 12 + F.month("ObservationDate") - 1) / months)
+    merged = upsert_parts(spark, table_root, keyed_observations(lines, column), OBSERVATION_KEY, ["_line"], part)
     return merged.select(*WEATHER_COLUMNS)
 
 

@@ -16,6 +16,10 @@ TABLES = [
     "fire_calls",
     "iot_readings",
     "employees",
+    "events",
+    "orders",
+    "customer",
+    "nation",
 ]
 
 
