@@ -8,6 +8,7 @@ themselves return texts, spans and files.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,11 +121,11 @@ def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal numbers, dates and addresses replaced.
 
-    The key comes from the setting ``spark.fieldbook.pseudonymKey``; without it a fixed
-    key for trials is used, which protects nothing.
+    The key comes from the setting ``spark.fieldbook.pseudonymKey``.  Without it each call draws
+    a random one, so that its pseudonyms are linked with each other but not with those of other calls.
     """
-    key = spark.conf.get("spark.fieldbook.pseudonymKey", "trial key")
-    return pseudonyms.with_pseudonyms(read_table(spark, tables_dir, "documents"), key.encode())
+    key = spark.conf.get("spark.fieldbook.pseudonymKey", None)
+    return pseudonyms.with_pseudonyms(read_table(spark, tables_dir, "documents"), key.encode() if key else secrets.token_bytes(32))
 
 
 def run_text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,15 +5,18 @@ key: a card number stays a valid card number, a date stays a date of the same no
 phone number keeps its punctuation.  The permutation is one-to-one, so equal values
 stay linked across documents and different ones stay apart, and nothing has to be
 looked up or shared between tasks.  Only values that pass their format's checks
-change: card numbers by their check digit, dates by the calendar, network addresses
-by their range.  NULL and empty texts stay as they are.
+change: card numbers by their issuer and check digit, bank accounts (IBAN) by their check
+digits, US social security numbers and network addresses by their ranges, dates by
+the calendar.  NULL and empty texts stay as they are; equal rows stay equal.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 import re
+from bisect import bisect
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -27,23 +30,36 @@ COUNTRY_CODE = "(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0
 PHONE_GAP = r"(?:[ \u00a0]?\(|\)[ \u00a0-]?|[ \u00a0./-])?"
 #: Sizes of the digit groups on cards.
 PRINTED_CARDS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4)}
+#: First digits of card numbers by issuer, each after the number of digits that its cards have.
+ISSUERS = re.compile(
+    "(?=(?:.{13}|.{16}|.{19})$)4"
+    "|(?=.{16}$)(?:5[1-5]|222[1-9]|22[3-9]|2[3-6]|27[01]|2720)"
+    "|(?=.{15}$)3[47]"
+    "|(?=.{14,19}$)(?:30[0-5]|3[689])"
+    "|(?=.{16,19}$)(?:35(?:2[89]|[3-8])|6011|62|64[4-9]|65)"
+    "|(?=.{13,19}$)(?:5018|5020|5038|5893|6304|6759|676[1-3])"
+)
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 
+def keyed_number(text: str, below: int, key: bytes) -> int:
+    """A number from 0 to ``below`` - 1 that looks random without ``key``, whatever the size of ``below``."""
+    blocks = range((below.bit_length() + 64) // 512 + 1)
+    digest = b"".join(hashlib.blake2b(f"{text}:{i}".encode(), key=key, digest_size=64).digest() for i in blocks)
+    return int.from_bytes(digest, "big") % below
+
+
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
     """The place of ``value`` in a keyed permutation of 0 .. size - 1.
 
     The network works on two halves of a slightly larger square; values that leave
     the range go through it again until they are back.
     """
-    side = max(2, int(size**0.5) + 1)
-    while side * side < size:
-        side += 1
+    side = max(2, math.isqrt(size - 1) + 1)
     while True:
         left, right = divmod(value, side)
         for i in range(ROUNDS):
-            digest = hashlib.blake2b(f"{kind}:{size}:{i}:{right}".encode(), key=key, digest_size=16).digest()
-            left, right = right, (left + int.from_bytes(digest, "big")) % side
+            left, right = right, (left + keyed_number(f"{kind}:{size}:{i}:{right:x}", side, key)) % side
         value = left * side + right
         if value < size:
             return value
@@ -75,7 +91,7 @@ def card_spans(run: str) -> list[tuple[int, int]]:
     parts = []
     for i, (start, _) in enumerate(groups):
         sizes: tuple[int, ...] = ()
-        for a, end in groups[i:]:
+        for a, end in groups[i : i + 19]:
             sizes += (end - a,)
             if sum(sizes) > 19:
                 break
@@ -86,15 +102,18 @@ def card_spans(run: str) -> list[tuple[int, int]]:
     found: list[tuple[int, int]] = []
     for _, _, start, end in sorted(parts):
         number = re.sub("[^0-9]", "", run[start:end])
-        if check_digit(number[:-1]) == number[-1] and all(end <= a or b <= start for a, b in found):
-            found.append((start, end))
+        at = bisect(found, (start, end))
+        apart = (at == 0 or found[at - 1][1] <= start) and (at == len(found) or end <= found[at][0])
+        if apart and ISSUERS.match(number) and check_digit(number[:-1]) == number[-1]:
+            found.insert(at, (start, end))
     return found
 
 
 def card(text: str, key: bytes) -> str:
-    """Card numbers: all digits but the last are permuted, the check digit follows from them."""
+    """Card numbers keep the first digits, which name the issuer; the check digit follows from the others."""
     number = re.sub("[^0-9]", "", text)
-    fresh = digits(number[:-1], key, "card")
+    issuer = ISSUERS.match(number)[0]
+    fresh = issuer + digits(number[len(issuer) : -1], key, f"card{issuer}")
     fresh = iter(fresh + check_digit(fresh))
     return re.sub("[0-9]", lambda _: next(fresh), text)
 
@@ -105,6 +124,31 @@ def phone(text: str, key: bytes) -> str:
     return country + digits(text[len(country) :], key, "phone")
 
 
+def account_spans(run: str) -> list[tuple[int, int]]:
+    """Where an account number stands at the start of ``run``: the longest part of its groups whose check digits are right."""
+    for end in sorted({m.start() for m in re.finditer(" |$", run)}, reverse=True):
+        number = run[:end].replace(" ", "")
+        if 15 <= len(number) <= 34 and int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1:
+            return [(0, end)]
+    return []
+
+
+def account(text: str, key: bytes) -> str:
+    """Bank account numbers (IBAN) keep their country, letters and spaces; the check digits follow from the rest."""
+    fresh = digits(text[4:], key, f"account{text[:2]}")
+    number = fresh.replace(" ", "") + text[:2] + "00"
+    return f"{text[:2]}{98 - int(''.join(str(int(c, 36)) for c in number)) % 97:02d}{fresh}"
+
+
+def social_security(text: str, key: bytes) -> str:
+    """US social security numbers: areas 1 to 899 without 666, groups from 1 to 99 and serials from 1 to 9999."""
+    area, group, serial = map(int, text.split("-"))
+    place = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+    place, serial = divmod(permute(place, 898 * 99 * 9999, key, "social security"), 9999)
+    area, group = divmod(place, 99)
+    return f"{area + 1 + (area >= 665):03d}-{group + 1:02d}-{serial + 1:04d}"
+
+
 def network_address(text: str, key: bytes) -> str | None:
     parts = [int(p) for p in text.split(".")]
     if max(parts) > 255:
@@ -159,7 +203,9 @@ def secret(text: str, key: bytes) -> str:
 
 #: What to look for, in the order of trial, and how to replace it.  None leaves the value as it is.
 FORMATS: list[tuple[str, Callable[[str, bytes], str | None]]] = [
-    (r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", mail),
+    (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,320}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", mail),
+    (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", account),
+    (r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", social_security),
     (r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])", secret),
     (r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", network_address),
     (r"(?<![0-9./-])(?:[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\2[0-9]{4})(?![0-9]|[./-][0-9])", day),
@@ -167,6 +213,8 @@ FORMATS: list[tuple[str, Callable[[str, bytes], str | None]]] = [
     (r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])", phone),
     (rf"(?<![0-9+])\+[1-9](?:{PHONE_GAP}[0-9]){{7,14}}(?![0-9])", phone),
 ]
+#: For formats whose pattern finds more than the value: where the values are.
+SPANS = {card: card_spans, account: account_spans}
 PATTERNS = [(re.compile(pattern), replace) for pattern, replace in FORMATS]
 
 
@@ -185,7 +233,7 @@ def pseudonymise(text: str, key: bytes) -> str:
     left = text
     for pattern, replace in PATTERNS:
         for found in list(pattern.finditer(left)):
-            spans = card_spans(found[0]) if replace is card else [(0, len(found[0]))]
+            spans = SPANS[replace](found[0]) if replace in SPANS else [(0, len(found[0]))]
             for start, end in spans:
                 fresh = replace(found[0][start:end], key)
                 if fresh is not None:

@@ -1,6 +1,8 @@
 """Operators on small made-up tables: damaged archives, NULLs, empty and long texts, repeated rows, clashing columns, no rows."""
 
 import datetime as dt
+import re
+import time
 
 import numpy as np
 import pytest
@@ -211,3 +213,47 @@ def test_repeats_do_not_depend_on_the_turns_of_their_strings(at_once):
     docs, texts = np.array([d for d, _ in phrases]), np.frombuffer(b"".join(t for _, t in phrases), dtype=np.uint8)
     marks = repeated_text.mark_repeats(texts, np.full(5, 2), docs, 10, at_once)
     assert [int(m) & 3 for m in marks] == [0, 3, 2, 0, 0]
+
+
+@pytest.mark.parametrize("length", [1, 2, 7, 35, 64, 200, 300])
+def test_mail_names_of_any_length(length):
+    """The names are made up for the test."""
+    for name in ("0123456789abcdef" * 20)[:length], "z" * length:
+        fresh = pseudonyms.pseudonymise(f"to {name}@example.com, please", b"secret")
+        assert len(fresh) == length + 23 and fresh.endswith("@example.com, please")
+        assert length < 7 or all(a != b for a, b in ((fresh[3:6], name[:3]), (fresh[length - 1 : length + 3], name[-4:])))
+
+
+@pytest.mark.parametrize("unit, size", [("letters0and1digits", 4e6), ("1990 ", 4e6), ("a.b-", 4e6), ("12-", 1e6), ("GB29 NWBK ", 1e6), ("4111 1111 1111 1111 ", 4e5)])
+def test_long_texts_take_seconds(unit, size):
+    """The texts and numbers are made up for the test; a search that grows with the square would take hours."""
+    began = time.process_time()
+    text = unit * int(size / len(unit))
+    assert len(pseudonyms.pseudonymise(text, b"secret")) == len(text)
+    assert time.process_time() - began < 90
+
+
+def test_years_in_a_row_are_no_cards():
+    row = " ".join(map(str, range(1900, 2100)))
+    assert pseudonyms.pseudonymise(row, b"secret") == row
+
+
+@pytest.mark.parametrize("number", ["GB29 NWBK 6016 1331 9268 19", "DE89370400440532013000", "LU28 0019 4006 4475 0000"])
+def test_bank_accounts_stay_valid(number):
+    """The numbers are well-known examples."""
+    valid = lambda n: int("".join(str(int(c, 36)) for c in n[4:] + n[:4])) % 97 == 1
+    fresh = pseudonyms.pseudonymise(f"pay {number} BANK today", b"secret")
+    assert fresh.endswith(" BANK today") and fresh[4:6] == number[:2]
+    fresh = fresh[4:-11]
+    assert fresh != number and len(fresh) == len(number) and valid(fresh.replace(" ", ""))
+    wrong = number[:-1] + str((int(number[-1]) + 1) % 10)
+    assert pseudonyms.pseudonymise(wrong, b"secret") == wrong
+
+
+def test_social_security_numbers():
+    """The numbers are made up for the test."""
+    fresh = {pseudonyms.pseudonymise(f"{area:03d}-{group:02d}-0001", b"secret") for area in (1, 665, 667, 899) for group in (1, 99)}
+    assert len(fresh) == 8 and all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}", n) for n in fresh)
+    assert not fresh & {"001-01-0001", "899-99-0001"}
+    for invalid in ("000-12-3456", "666-12-3456", "900-12-3456", "123-00-4567", "123-45-0000"):
+        assert pseudonyms.pseudonymise(invalid, b"secret") == invalid
