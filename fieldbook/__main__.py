@@ -5,7 +5,7 @@
         --tables s3a://bucket/tables --output s3a://bucket/answers/low_visibility
 
 ``<workload>`` is a module of :mod:`fieldbook.plans` (weather, climate, fire,
-flights, iot, candy, trips, events) and ``<job>`` names one of its ``run_<job>`` functions.  The
+flights, iot, candy, trips, events, orders) and ``<job>`` names one of its ``run_<job>`` functions.  The
 job reads ``<tables>/<name>.parquet`` and its result is written as Parquet (or
 CSV / JSON Lines with ``--format``) at ``--output``, replacing earlier output.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import importlib
 
-WORKLOADS = ("weather", "climate", "fire", "flights", "iot", "candy", "trips", "events")
+WORKLOADS = ("weather", "climate", "fire", "flights", "iot", "candy", "trips", "events", "orders")
 
 
 def job_function(workload: str, job: str):

@@ -21,6 +21,8 @@ QUANTILE_ACCURACY = 1000
 # Order deciding a device's current reading: newest timestamp, then the greatest readings.
 LATEST_ORDER = ["timestamp", "temp", "humidity", "battery_level", "c02_level", "lcd"]
 
+EARTH_RADIUS_KM = 6371
+
 
 def read_readings_json(spark: SparkSession, path: str) -> DataFrame:
     """Read device readings from JSON Lines with inferred types (integers become bigint)."""
@@ -140,6 +142,29 @@ def country_daily_battery(df: DataFrame, below: int = 3) -> DataFrame:
     )
 
 
+def near_devices(df: DataFrame, km: float = 100.0) -> DataFrame:
+    """Pairs of devices at most ``km`` kilometres apart: device_a, the smaller id, device_b and km.
+
+    A device stands where its newest reading was taken (ties: greatest latitude, then longitude).
+    Impossible positions are left out.  Devices are put into cubes of side ``km`` in space, not into
+    cells of the map, and meet only devices of neighbouring cubes: the date line and the poles
+    need no rules of their own.
+    """
+    newest = df.groupBy("device_id").agg(F.max(F.struct("timestamp", "latitude", "longitude")).alias("at"))
+    placed = newest.select("device_id", "at.latitude", "at.longitude").where("abs(latitude) <= 90 and abs(longitude) <= 180")
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    cubes = placed.select("device_id", lat.alias("lat"), lon.alias("lon"), *[F.floor(v * EARTH_RADIUS_KM / km).alias(k) for k, v in axes.items()])
+    around = cubes.withColumnsRenamed({"device_id": "device_b", "lat": "lat_b", "lon": "lon_b"})
+    for axis in axes:
+        around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
+    half = lambda a, b: F.pow(F.sin((F.col(a) - F.col(b)) / 2), 2)
+    chord = half("lat", "lat_b") + F.cos("lat") * F.cos("lat_b") * half("lon", "lon_b")
+    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    pairs = cubes.withColumnRenamed("device_id", "device_a").join(around, [*axes]).where("device_a < device_b")
+    return pairs.select("device_a", "device_b", distance.alias("km")).where(F.col("km") <= km)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the input tables
 
@@ -182,3 +207,8 @@ def run_device_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_country_daily_battery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings and low-battery share per country and UTC day."""
     return country_daily_battery(readings_table(spark, tables_dir))
+
+
+def run_near_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of devices within 100 km of each other."""
+    return near_devices(readings_table(spark, tables_dir))

@@ -66,3 +66,16 @@ SELECT cn, CAST(make_timestamp("timestamp" * 1000) AS DATE) AS day, count(*) AS
        avg(CAST(battery_level < 3 AS INTEGER)) AS low_battery_share
 FROM iot_readings WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
 """
+
+NEAR_DEVICES = """
+WITH placed AS (
+  SELECT device_id, radians(latitude) AS lat, radians(longitude) AS lon FROM iot_readings
+  QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY "timestamp" DESC, latitude DESC, longitude DESC) = 1
+    AND abs(latitude) <= 90 AND abs(longitude) <= 180
+), pairs AS (
+  SELECT a.device_id AS device_a, b.device_id AS device_b, 2 * 6371 * asin(sqrt(least(1.0,
+         pow(sin((a.lat - b.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((a.lon - b.lon) / 2), 2)))) AS km
+  FROM placed a JOIN placed b ON a.device_id < b.device_id
+)
+SELECT * FROM pairs WHERE km <= 100
+"""

@@ -17,6 +17,7 @@ TABLES = [
     "iot_readings",
     "employees",
     "events",
+    "lineitem",
     "orders",
     "customer",
     "nation",

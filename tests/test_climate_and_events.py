@@ -1,4 +1,4 @@
-"""Climate, load and event analyses: against their expected-answer SQL, and on small rows made up for these tests."""
+"""Climate, load, event, order and distance analyses: against their expected-answer SQL, and on small rows made up for these tests."""
 
 import math
 from datetime import date, datetime, timedelta
@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldbook.operators.merge import current_parts, read_parts, upsert_parts
-from fieldbook.plans import climate, climate_sql, events, events_sql, fire, fire_sql
+from fieldbook.plans import climate, climate_sql, events, events_sql, fire, fire_sql, iot, iot_sql, orders, orders_sql
 from fieldbook.plans.weather import upsert_observations
 from fieldbook.schemas import WEATHER_TYPED
 from tests.compare import check_against_sql, data_dir
@@ -18,6 +18,9 @@ JOBS = [
     (events.run_sessions, events_sql.SESSIONS),
     (events.run_funnel, events_sql.FUNNEL),
     (events.run_before_error, events_sql.BEFORE_ERROR),
+    (orders.run_revenue_levels, orders_sql.REVENUE_LEVELS),
+    (orders.run_part_pairs, orders_sql.PART_PAIRS),
+    (iot.run_near_devices, iot_sql.NEAR_DEVICES),
 ]
 
 
@@ -143,3 +146,36 @@ def test_months_are_merged_one_by_one(spark, tmp_path):
     after = current_parts(spark, root)
     january, february = sorted(after)
     assert got.count() == 3 and after[january] == before[january] and after[february] != before[february]
+
+
+def test_near_devices_at_the_date_line_and_the_poles(spark):
+    places = {1: (10.0, 179.9), 2: (10.0, -179.9), 3: (89.9, 0.0), 4: (89.9, 180.0), 5: (10.0, 178.0), 6: (10.0, 179.9), 7: (91.0, 179.9), 8: (-89.9, 0.0)}
+    rows = [(i, 5, *place) for i, place in places.items()] + [(5, 4, 10.0, 179.9)]
+    got = {(r["device_a"], r["device_b"]): r["km"] for r in iot.near_devices(spark.createDataFrame(rows, "device_id bigint, timestamp bigint, latitude double, longitude double")).collect()}
+    assert set(got) == {(1, 2), (1, 6), (2, 6), (3, 4)}
+    assert got[1, 6] == 0 and got[3, 4] == pytest.approx(2 * 0.1 * math.pi / 180 * 6371)
+
+
+@pytest.mark.parametrize("min_orders", [1, 2, 3])
+def test_part_pairs_with_a_very_large_order(spark, min_orders):
+    held = {1: range(300), 2: [1, 2, 3], 3: [1, 2, 2, 299], 4: [2, 3, 500], 5: [500, 501]}
+    lines = spark.createDataFrame([(o, p) for o, parts in held.items() for p in parts] + [(1, None)], "l_orderkey bigint, l_partkey bigint")
+    expected = {}
+    for parts in held.values():
+        for a in set(parts):
+            for b in set(parts):
+                if a < b:
+                    expected[a, b] = expected.get((a, b), 0) + 1
+    got = {(r["part_a"], r["part_b"]): r["orders"] for r in orders.part_pairs(lines, min_orders).collect()}
+    assert got == {pair: n for pair, n in expected.items() if n >= min_orders}
+
+
+def test_revenue_levels_tell_unknown_from_subtotals(spark):
+    rows = [(1, 1, "2001-05-05", 10.0), (2, None, "2001-05-05", None), (3, 9, None, 5.0), (4, 2, "2001-01-01", 1.0)]
+    sold = spark.createDataFrame(rows, "o_orderkey int, o_custkey int, day string, o_totalprice double").withColumn("o_orderdate", F.to_date("day"))
+    customers = spark.createDataFrame([(1, 7, "A"), (2, None, "A")], "c_custkey int, c_nationkey int, c_mktsegment string")
+    nations = spark.createDataFrame([(7, "PERU")], "n_nationkey int, n_name string")
+    got = {tuple(r)[:6]: tuple(r)[6:] for r in orders.revenue_levels(sold, customers, nations).collect()}
+    assert got[None, None, None, True, True, True] == (4, 16.0)
+    assert got[None, None, 2001, False, False, False] == (1, None) and got[None, None, 2001, True, True, False] == (3, 11.0)
+    assert got["PERU", "A", 2001, False, False, False] == (1, 10.0) and got[None, "A", None, True, False, True] == (2, 11.0)
