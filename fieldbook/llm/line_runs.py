@@ -109,4 +109,8 @@ def without_common_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
     """The documents without the lines that at least ``least_documents`` of them share; a text may become empty."""
     runs = LineRuns(docs.sparkSession)
     runs.add(docs)
-    return runs.strip(docs, least_documents).withColumn("text", F.array_join("kept_lines", "\n")).select(*docs.columns)
+    # The caller's other columns travel in one, so that their names cannot clash with those made here.
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    stripped = runs.strip(docs.select("doc_id", "text", F.struct(F.lit(0), *others).alias("others")), least_documents)
+    text = F.array_join("kept_lines", "\n").alias("text")
+    return stripped.select(*[text if c == "text" else F.col(c) if c == "doc_id" else F.col("others")[c].alias(c) for c in docs.columns])

@@ -215,5 +215,5 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT, ba
 
 def without_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, bands: int = BANDS) -> DataFrame:
     """The documents without all but the first (by doc_id) of each group; columns stay."""
-    gone = near_duplicate_groups(docs, percent, bands).where(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(cut_lineage(gone, "near-duplicates"), docs["doc_id"] == F.col("_gone"), "left_anti")
+    gone = near_duplicate_groups(docs, percent, bands).where(~F.col("kept")).select("doc_id").distinct()
+    return docs.join(cut_lineage(gone, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
