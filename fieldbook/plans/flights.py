@@ -7,6 +7,7 @@ published answers) or in a year the caller supplies.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -410,10 +411,14 @@ def run_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def saved_flights_table(spark: SparkSession, tables_dir: str) -> str:
-    """Save the flights with month and day text as a catalog table at an explicit path; return its name."""
-    path = scratch_path(spark, "flights_table")
-    name = "flights_" + path.rstrip("/").rsplit("/", 1)[-1][:12]
-    save_table(with_month_day(flights_table(spark, tables_dir)), name, path)
+    """Save the flights with month and day text as a catalog table at an explicit path; return its name.
+
+    The table is saved once for an application and folder, and jobs that ask for it later share it.
+    """
+    folder = hashlib.sha256(f"{spark.sparkContext.applicationId} {tables_dir}".encode()).hexdigest()
+    name = f"flights_{folder[:12]}"
+    if not spark.catalog.tableExists(name):
+        save_table(with_month_day(flights_table(spark, tables_dir)), name, scratch_path(spark, "flights_table"))
     return name
 
 
