@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldbook.plans.weather import SENTINELS, observations, valid_temperature
+from fieldbook.plans.weather import SENTINELS, STATION, observations, valid_temperature
 from fieldbook.schemas import WEATHER_COLUMNS
 from fieldbook.session import scratch_path
 
@@ -51,6 +51,17 @@ def global_anomaly(df: DataFrame, box: int = BOX_DEGREES) -> DataFrame:
     )
 
 
+def dewpoint_spread(df: DataFrame) -> DataFrame:
+    """Per station and calendar month, the readings with both values known and how far the dew point lies below the temperature.
+
+    The typed dew point is in tenths of a degree.
+    """
+    dew_point = F.when(F.col("DewPoint") != SENTINELS["DewPoint"], F.col("DewPoint").cast("double") / 10)
+    spread = df.select(*STATION, F.month("ObservationDate").alias("Month"), (valid_temperature() - dew_point).alias("spread"))
+    known = spread.where("Month is not null and spread is not null")
+    return known.groupBy(*STATION, "Month").agg(F.count("*").alias("readings"), F.avg("spread").alias("mean_spread"))
+
+
 # ---------------------------------------------------------------------------
 # Filling missing temperatures
 
@@ -150,6 +161,11 @@ def run_global_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return global_anomaly(observations(spark, tables_dir))
 
 
+def run_dewpoint_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean difference between temperature and dew point per station and calendar month."""
+    return dewpoint_spread(observations(spark, tables_dir))
+
+
 def run_temperature_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the observations with missing temperatures estimated; returns how good the estimates are."""
     return fill_report(fill_temperature(observations(spark, tables_dir), scratch_path(spark, "filled-temperatures")))

@@ -19,3 +19,9 @@ SELECT CAST(y AS INTEGER) AS Year, CAST(m AS INTEGER) AS Month, CAST(sum(sites)
        sum(cos(radians(south * 5 + 2.5)) * anomaly) / sum(cos(radians(south * 5 + 2.5))) AS anomaly
 FROM boxes GROUP BY y, m
 """
+
+DEWPOINT_SPREAD = TYPED_CTE + """
+SELECT WeatherStation, WBAN, CAST(month(ObservationDate) AS INTEGER) AS Month, count(*) AS readings,
+       avg(AirTemperature - CAST(DewPoint AS DOUBLE) / 10) AS mean_spread
+FROM typed WHERE ObservationDate IS NOT NULL AND AirTemperature <> 999.9 AND DewPoint <> 9999 GROUP BY 1, 2, 3
+"""

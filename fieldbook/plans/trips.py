@@ -124,6 +124,31 @@ def bike_idle_time(df: DataFrame) -> DataFrame:
     )
 
 
+def bike_relocations(df: DataFrame) -> DataFrame:
+    """Per station, how often bikes were carried away from it and brought to it between trips.
+
+    A bike was moved if a trip starts elsewhere than its previous trip ended.  Each trip counts once;
+    trips whose start time does not parse are left out.  Trips are put in order within each
+    day of a bike, and then only the first and last stations of its days are.
+    """
+    from pyspark.sql import Window
+
+    start = F.try_to_timestamp(F.col("starttime"), F.lit(TIME_FORMAT))
+    trips = dedupe(df.select("trip_id", "bikeid", "starttime", "from_station_id", "to_station_id")).withColumn("start", start).where("start is not null")
+    trips = trips.select("bikeid", F.to_date("start").alias("day"), F.struct("start", "trip_id").alias("order"), F.col("from_station_id").alias("here"), F.col("to_station_id").alias("end"))
+    within = trips.withColumn("before", F.lag("end").over(Window.partitionBy("bikeid", "day").orderBy("order")))
+    days = trips.groupBy("bikeid", "day").agg(F.min_by("here", "order").alias("here"), F.max_by("end", "order").alias("end"))
+    between = days.withColumn("before", F.lag("end").over(Window.partitionBy("bikeid").orderBy("day")))
+    moves = within.select("before", "here").union(between.select("before", "here")).where("before != here")
+    ends = F.array(F.struct(F.col("before").alias("station_id"), F.lit(1).alias("out")), F.struct(F.col("here").alias("station_id"), F.lit(0).alias("out")))
+    return moves.select(F.inline(ends)).groupBy("station_id").agg(F.sum("out").alias("moved_out"), F.sum(1 - F.col("out")).alias("moved_in"))
+
+
+def run_bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes carried away from and brought to each station."""
+    return bike_relocations(trips_table(spark, tables_dir))
+
+
 def run_bike_idle_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ride and idle minutes per bike and day."""
     return bike_idle_time(trips_table(spark, tables_dir))

@@ -42,3 +42,14 @@ SELECT bikeid, trip_date, count(*) AS trips,
        CAST(coalesce(sum(greatest(0, (epoch(s) - epoch(prev_e)) / 60)), 0) AS DOUBLE) AS idle_minutes
 FROM steps GROUP BY 1, 2
 """
+
+BIKE_RELOCATIONS = f"""
+WITH t AS (
+  SELECT trip_id, bikeid, from_station_id AS here, to_station_id, try_strptime(starttime, '%-m/%-d/%Y %-H:%M') AS s FROM {_TRIPS} d
+), steps AS (
+  SELECT here, lag(to_station_id) OVER (PARTITION BY bikeid ORDER BY s, trip_id) AS before FROM t WHERE s IS NOT NULL
+), ends AS (
+  SELECT before AS station_id, 1 AS o FROM steps WHERE before <> here UNION ALL SELECT here, 0 FROM steps WHERE before <> here
+)
+SELECT station_id, CAST(sum(o) AS BIGINT) AS moved_out, CAST(sum(1 - o) AS BIGINT) AS moved_in FROM ends GROUP BY 1
+"""

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldbook.operators.merge import current_parts, read_parts, upsert_parts
-from fieldbook.plans import climate, climate_sql, events, events_sql, fire, fire_sql, iot, iot_sql, orders, orders_sql
+from fieldbook.plans import climate, climate_sql, events, events_sql, fire, fire_sql, iot, iot_sql, orders, orders_sql, trips, trips_sql
 from fieldbook.plans.weather import upsert_observations
 from fieldbook.schemas import WEATHER_TYPED
 from tests.compare import check_against_sql, data_dir
@@ -15,6 +15,8 @@ from tests.compare import check_against_sql, data_dir
 JOBS = [
     (fire.run_load_baseline, fire_sql.LOAD_BASELINE),
     (climate.run_global_anomaly, climate_sql.GLOBAL_ANOMALY),
+    (climate.run_dewpoint_spread, climate_sql.DEWPOINT_SPREAD),
+    (trips.run_bike_relocations, trips_sql.BIKE_RELOCATIONS),
     (events.run_sessions, events_sql.SESSIONS),
     (events.run_funnel, events_sql.FUNNEL),
     (events.run_before_error, events_sql.BEFORE_ERROR),
@@ -179,3 +181,11 @@ def test_revenue_levels_tell_unknown_from_subtotals(spark):
     assert got[None, None, None, True, True, True] == (4, 16.0)
     assert got[None, None, 2001, False, False, False] == (1, None) and got[None, None, 2001, True, True, False] == (3, 11.0)
     assert got["PERU", "A", 2001, False, False, False] == (1, 10.0) and got[None, "A", None, True, False, True] == (2, 11.0)
+
+
+def test_bikes_moved_within_and_between_days(spark):
+    rides = [(1, "1/2/2018 9:05", 10, 20), (2, "1/2/2018 10:00", 20, 30), (3, "1/2/2018 11:00", 10, 40), (3, "1/2/2018 11:00", 10, 40), (4, "1/5/2018 0:01", 50, 40), (5, "no time", 60, 70)]
+    df = spark.createDataFrame([(i, 7, *r) for i, *r in rides], "trip_id bigint, bikeid int, starttime string, from_station_id int, to_station_id int")
+    columns = {c: F.lit(None).cast("string") for c in ("stoptime", "usertype")}
+    got = {tuple(r) for r in trips.bike_relocations(df.withColumns(columns)).collect()}
+    assert got == {(30, 1, 0), (10, 0, 1), (40, 1, 0), (50, 0, 1)}
