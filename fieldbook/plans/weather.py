@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -649,17 +649,23 @@ def approx_distinct_stations(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
 def monthly_summary(df: DataFrame) -> DataFrame:
     """Per year and month, over sentinel-free rows: records, mean, exact lower median and sample spread.
 
-    The all-months form of :func:`month_summary`, in one aggregation; rows with
-    a NULL date are left out.
+    The all-months form of :func:`month_summary`; rows with a NULL date are left out.
+    Equal temperatures of a month are counted first.  What is left of a month is a row for
+    each distinct temperature, some hundreds, so the median needs no buffer of readings.
     """
     rows = null_sentinels(df).where(F.col("ObservationDate").isNotNull())
-    return rows.groupBy(
-        F.year("ObservationDate").alias("Year"), F.month("ObservationDate").alias("Month")
-    ).agg(
-        F.count("*").alias("NoOfRecords"),
-        F.avg("AirTemperature").alias("AvgAirTemperature"),
-        lower_median("AirTemperature").cast("double").alias("MedianAirTemperature"),
-        F.stddev_samp("AirTemperature").alias("StdDevAirTemperature"),
+    months = [F.year("ObservationDate").alias("Year"), F.month("ObservationDate").alias("Month")]
+    counted = rows.groupBy(*months, F.col("AirTemperature").alias("t")).agg(F.count("*").alias("records"))
+    known = F.when(F.col("t").isNotNull(), F.col("records")).otherwise(0)
+    month = Window.partitionBy("Year", "Month")
+    ranked = counted.withColumns({"n": known, "up_to": F.sum(known).over(month.orderBy("t"))})
+    ranked = ranked.withColumns({"known": F.sum("n").over(month), "mean": F.sum(F.col("n") * F.col("t")).over(month) / F.nullif(F.sum("n").over(month), F.lit(0))})
+    spread = F.sum(F.col("n") * F.pow(F.col("t") - F.col("mean"), 2)) / F.nullif(F.max("known") - 1, F.lit(0))
+    return ranked.groupBy("Year", "Month").agg(
+        F.sum("records").alias("NoOfRecords"),
+        F.max("mean").alias("AvgAirTemperature"),
+        F.min(F.when(2 * F.col("up_to") >= F.col("known"), F.col("t"))).alias("MedianAirTemperature"),
+        F.sqrt(spread).alias("StdDevAirTemperature"),
     )
 
 
