@@ -2,20 +2,22 @@
 
 The benchmark's word windows are normalised, hashed and broadcast; each task
 scans the windows of its documents against that set and checks every hit
-against the real words.  A benchmark too large for one broadcast is scanned in
-parts, all in the same pass over the documents.
+against the item's own words.  The broadcast takes a few times the memory of the
+benchmark's text.  A benchmark too large for one broadcast is scanned in parts, all in
+the same pass over the documents.
 
 A word is a run of ASCII letters and digits and of any non-ASCII characters,
 with A-Z lower-cased.  An item shorter than a window counts as one window of its
 own length.  NULL or empty texts have no words and are never contaminated;
 items without words match nothing; an item without an id marks words but
-is not listed.
+is not listed.  Repeated documents each have a result of their own; repeated items count once.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ WINDOW = 13
 CLEAN_WORDS_PER_HIT = 20
 #: The most benchmark text that one broadcast holds.
 PART_BYTES = 32 << 20
+#: Hits are compared with the benchmark's words in turns of about this many bytes.
+COMPARED_BYTES = 1 << 20
 
 WORD_BYTES = np.zeros(256, dtype=np.uint8)
 WORD_BYTES[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = 1
@@ -36,34 +40,96 @@ WORD_BYTES[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *ran
 HITS = "doc_id bigint, n_words bigint, n_hit bigint, items array<string>, spans array<struct<start:bigint,end:bigint>>"
 
 
-class Windows:
-    """The word windows of some benchmark items, by length and hash."""
-
-    def __init__(self, items: list[tuple[str | None, str | None]], window: int = WINDOW):
-        self.items = [item for item, _ in items]
-        found: dict[int, dict[int, dict[bytes, set[int]]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
-        for number, (_, text) in enumerate(items):
-            text = Text(pa.array([text], pa.string()))
-            length = min(window, len(text.starts))
-            if length:
-                for at, key in enumerate(window_hash(text.running, length).tolist()):
-                    found[length][key][text.passage(at, length)].add(number)
-        self.passages = {length: {k: dict(v) for k, v in by_hash.items()} for length, by_hash in found.items()}
-        self.hashes = {length: np.sort(np.array(list(by_hash), dtype=np.uint64)) for length, by_hash in found.items()}
-
-
 class Text:
     """The normalised words of a column of texts."""
 
     def __init__(self, column: pa.Array):
         data, self.offsets = text_buffers(column)
-        self.data = LOWER[data]
-        self.starts, self.ends, self.first = words(self.data, self.offsets, WORD_BYTES)
-        self.running = running_hash(range_hash(running_hash(SYMBOLS[self.data]), self.starts, self.ends))
+        data = LOWER[data]
+        self.starts, self.ends, self.first = words(data, self.offsets, WORD_BYTES)
+        self.running = running_hash(range_hash(running_hash(SYMBOLS[data]), self.starts, self.ends))
+        self.letters = data[WORD_BYTES[data] != 0]
+        #: Where each word begins in ``letters``, and where the last one ends.
+        self.edges = np.concatenate([[0], np.cumsum(self.ends - self.starts)])
+
+
+class Table(NamedTuple):
+    """Windows of one length: for each, in the order of hashes, its hash, its item and its first word."""
 
-    def passage(self, word: int, length: int) -> bytes:
-        """The words from ``word`` on, joined by spaces."""
-        return b" ".join(self.data[s:e].tobytes() for s, e in zip(self.starts[word : word + length], self.ends[word : word + length]))
+    length: int
+    hashes: np.ndarray
+    items: np.ndarray
+    at: np.ndarray
+
+
+class Windows:
+    """The word windows of some benchmark items as sorted arrays, next to the items' own words.
+
+    All windows of a table that have the same hash have the same words.  Should two
+    different windows share a hash, the second goes to another table.
+    """
+
+    def __init__(self, items: pa.Table, window: int = WINDOW):
+        self.items = items["item"].combine_chunks()
+        letters, edges, found, n_items, n_words = [], [np.zeros(1, dtype=np.int64)], defaultdict(list), 0, 0
+        for batch in slices(items.to_batches(), "text"):
+            text = Text(batch["text"])
+            lengths = np.minimum(np.diff(text.first), window)
+            for length in np.unique(lengths[lengths > 0]).tolist():
+                hashes = window_hash(text.running, length)
+                at, owner = starts_inside(text, len(hashes), length)
+                mine = lengths[owner] == length
+                at, owner = at[mine], owner[mine]
+                found[length].append((hashes[at], (owner + n_items).astype(np.uint32), (at + n_words).astype(np.uint32)))
+            letters.append(text.letters)
+            edges.append(text.edges[1:] + edges[-1][-1])
+            n_items, n_words = n_items + batch.num_rows, n_words + len(text.starts)
+        self.letters = np.concatenate(letters) if letters else np.zeros(0, dtype=np.uint8)
+        self.edges = np.concatenate(edges).astype(np.uint32)
+        self.tables = []
+        for length, columns in found.items():
+            hashes, owner, at = map(np.concatenate, zip(*columns))
+            while len(hashes):
+                order = np.lexsort((at, owner, hashes))
+                hashes, owner, at = hashes[order], owner[order], at[order]
+                equal = same_words(self, at, self, at[np.searchsorted(hashes, hashes)], length)
+                again = np.zeros(len(hashes), dtype=bool)
+                again[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1]) & equal[1:] & equal[:-1]
+                keep = equal & ~again
+                self.tables.append(Table(length, hashes[keep], owner[keep], at[keep]))
+                hashes, owner, at = hashes[~equal], owner[~equal], at[~equal]
+
+
+def starts_inside(text: Text, n: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` words from which ``length`` words stay inside one text, and the number of that text."""
+    owner = np.repeat(np.arange(len(text.first) - 1), np.diff(text.first))[:n]
+    at = np.flatnonzero(np.arange(n) + length <= text.first[owner + 1])
+    return at, owner[at]
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the ranges that begin at ``starts``, end to end."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
+def same_words(x: Text | Windows, at: np.ndarray, y: Text | Windows, to: np.ndarray, length: int) -> np.ndarray:
+    """For each pair of places, whether the ``length`` words of ``x`` at one equal those of ``y`` at the other."""
+    same = np.ones(len(at), dtype=bool)
+    at, to = at.astype(np.int64), to.astype(np.int64)
+    begin, other = x.edges[at].astype(np.int64), y.edges[to].astype(np.int64)
+    for step in range(1, length + 1):
+        same &= x.edges[at + step] - begin == y.edges[to + step] - other
+    left = np.flatnonzero(same)
+    sizes = x.edges[at[left] + length] - begin[left]
+    total = np.cumsum(sizes)
+    start = 0
+    while start < len(left):
+        end = max(start + 1, int(np.searchsorted(total, total[start] - sizes[start] + COMPARED_BYTES, "right")))
+        some, size = left[start:end], sizes[start:end]
+        equal = x.letters[ranges(begin[some], size)] == y.letters[ranges(other[some], size)]
+        same[some] = np.logical_and.reduceat(equal, np.cumsum(size) - size)
+        start = end
+    return same
 
 
 def in_sorted(values: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -79,17 +145,24 @@ def scan(text: Text, parts: list[Windows]) -> tuple[np.ndarray, list[set[str]]]:
     edges = np.zeros(len(text.starts) + 1, dtype=np.int64)
     items: list[set[str]] = [set() for _ in range(len(text.offsets) - 1)]
     for windows in parts:
-        for length, table in windows.hashes.items():
-            hashes = window_hash(text.running, length)
-            for at in in_sorted(hashes, table).tolist():
-                row = int(np.searchsorted(text.first, at, "right")) - 1
-                if at + length > text.first[row + 1]:
-                    continue
-                found = windows.passages[length][int(hashes[at])].get(text.passage(at, length))
-                if found:
-                    edges[at] += 1
-                    edges[at + length] -= 1
-                    items[row].update(windows.items[i] for i in found if windows.items[i] is not None)
+        for length, hashes, owners, first in windows.tables:
+            seen = window_hash(text.running, length)
+            at = in_sorted(seen, hashes)
+            row = np.searchsorted(text.first, at, "right") - 1
+            inside = at + length <= text.first[row + 1]
+            at, row = at[inside], row[inside]
+            entry = np.searchsorted(hashes, seen[at])
+            real = same_words(text, at, windows, first[entry], length)
+            at, row, entry = at[real], row[real], entry[real]
+            edges[at] += 1
+            edges[at + length] -= 1
+            # A window that a text holds many times names its items once.
+            row, entry = np.unique(np.stack([row, entry]), axis=1)
+            copies = np.searchsorted(hashes, hashes[entry], "right") - entry
+            named = np.unique(np.stack([np.repeat(row, copies), owners[ranges(entry, copies)]]), axis=1)
+            for r, item in zip(named[0].tolist(), windows.items.take(pa.array(named[1])).to_pylist()):
+                if item is not None:
+                    items[r].add(item)
     return np.cumsum(edges[:-1]) > 0, items
 
 
@@ -100,10 +173,7 @@ def benchmark_parts(benchmark: DataFrame, window: int, part_bytes: int) -> list:
     n = -(-size // part_bytes) or 1
     part: Column = F.pmod(F.xxhash64("item", "text"), F.lit(n))
     context = benchmark.sparkSession.sparkContext
-    return [
-        context.broadcast(Windows([tuple(r) for r in (items if n == 1 else items.where(part == i)).collect()], window))
-        for i in range(n)
-    ]
+    return [context.broadcast(Windows((items if n == 1 else items.where(part == i)).toArrow(), window)) for i in range(n)]
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, part_bytes: int = PART_BYTES) -> DataFrame:
