@@ -117,6 +117,43 @@ def unpack(data: bytes, at: int) -> tuple[bytes, int] | None:
     return b"".join(parts), min(at, len(data)) - len(member.unused_data)
 
 
+def holds(digest: str, contents: list[bytes]) -> bool | None:
+    """Whether ``digest`` (``algorithm:value``) is that of one of ``contents``; None if its algorithm is not known.
+
+    The value may be hexadecimal, base32 or base64, the first two in either case.
+    """
+    name, _, value = digest.partition(":")
+    name, value = name.lower().replace("-", ""), value.rstrip("=")
+    if name not in ("md5", "sha1", "sha256", "sha384", "sha512"):
+        return None
+    for content in contents:
+        raw = hashlib.new(name, content).digest()
+        base32, base64_ = (f(raw).decode().rstrip("=") for f in (base64.b32encode, base64.b64encode))
+        if value.lower() == raw.hex() or value.upper() == base32 or value == base64_:
+            return True
+    return False
+
+
+def plain_digest(digest: str) -> str | None:
+    """A SHA-1 digest as bare upper-case base32; others as they are written, None if there is none."""
+    name, _, value = digest.partition(":")
+    if name.lower().replace("-", "") != "sha1":
+        return digest or None
+    return base64.b32encode(bytes.fromhex(value)).decode() if re.fullmatch("[0-9a-fA-F]{40}", value) else value.upper()
+
+
+def unchunked(payload: bytes) -> bytes:
+    """The content of a chunked HTTP payload, up to where it was cut; unchanged if it is not chunked after all."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n").match(payload, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(payload[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts) if parts and at >= len(payload) else payload
+
+
 def parse(data: bytes, at: int = 0) -> tuple[dict | None, int, str]:
     """The record whose version line is at ``at``, its end, and what is wrong with it if it has to be rejected."""
     end = data.find(b"\r\n\r\n", at)
@@ -133,21 +170,29 @@ def parse(data: bytes, at: int = 0) -> tuple[dict | None, int, str]:
     stop = end + 4 + int(size)
     if data[stop : stop + 4] != b"\r\n\r\n":
         return None, at, "record does not end where its length says"
-    payload, length = block, len(block)
+    kind, payload, told = fields.get("warc-type", ""), block, None
+    contents = [block]
     if fields.get("content-type", "").startswith("application/http"):
         http, _, payload = block.partition(b"\r\n\r\n")
         told = re.search(rb"(?im)^content-length: *([0-9]{1,18})\r?$", http)
-        length = int(told[1]) if told else len(payload)
-    kind, digest = fields.get("warc-type", ""), fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    if kind != "revisit" and digest and digest != sha1_base32(payload):
+        contents = [payload]
+        if re.search(rb"(?im)^transfer-encoding:.*\bchunked\b", http):
+            payload = unchunked(payload)
+            contents.append(payload)
+    digest = fields.get("warc-payload-digest", "")
+    whole = holds(fields.get("warc-block-digest", ""), [block])
+    if whole is False:
+        return None, at, "block does not match its digest"
+    # The digest of a truncated payload may be that of the full one, and a revisit's is that of another record.
+    if whole is None and kind != "revisit" and "warc-truncated" not in fields and holds(digest, contents) is False:
         return None, at, "payload does not match its digest"
     found = {
         "record_type": kind,
         "record_id": fields.get("warc-record-id"),
         "target_uri": fields.get("warc-target-uri"),
         "refers_to": fields.get("warc-refers-to"),
-        "payload_digest": digest or None,
-        "payload_bytes": length,
+        "payload_digest": plain_digest(digest),
+        "payload_bytes": int(told[1]) if told and kind == "revisit" else len(payload),
         "payload": None if kind == "revisit" else payload,
     }
     return found, stop + 4, ""
@@ -189,7 +234,9 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     """Every record of the WARC files below ``path``, plain or gzipped; damaged stretches are rows with a ``problem``.
 
     ``position`` and ``length`` count bytes of the file, for gzipped records those of
-    their member.  Revisit records hold the size and digest of the payload that they refer to.
+    their member.  Payloads come without the chunks of their transfer; a payload that was cut short has
+    the bytes that are there.  SHA-1 digests are bare upper-case base32, others keep their
+    algorithm's name.  Revisit records hold the size and digest of the payload that they refer to.
     """
     names = [c.split()[0] for c in RECORDS.split(",")]
 
