@@ -3,8 +3,11 @@
 Rules name a host, with all its subdomains, and the beginning of a path; the longest
 that fits a url decides.  Pages without a rule are judged by their host: trust
 flows from hosts that rules allow along links (personalised PageRank), distrust
-flows from blocked hosts back along links to the hosts that point at them.  A host
-whose distrust outweighs its trust is blocked; a host that neither reaches is allowed.
+flows from blocked hosts back along links to the hosts that point at them.  Every host on
+which rules decide some pages is a source of both, by the share of its pages that they allow and
+block.  A host whose distrust exceeds its own threshold is blocked: its trust, plus, where rules decide
+some of its pages, the share that they leave alone.  So a host with a few blocked
+pages keeps its other ones, unless it also links to blocked hosts; a host that no distrust reaches is allowed.
 
 Hosts are linked when a page of one names the other, in a link or in its text, and when
 one is a subdomain of the other; a leading ``www.`` makes no difference there.  All of this is DataFrame work on counted
@@ -95,7 +98,7 @@ def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE,
     out = ways.groupBy("kind", "src").agg(F.sum("links").alias("all"))
     edges = cut_lineage(ways.join(out, ["kind", "src"]).select("kind", "src", "dst", (F.col("links") / F.col("all")).alias("part")), "host-links")
     total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
-    start = cut_lineage(seeds.join(total, "kind").select("kind", "site", (F.col("weight") / F.col("total")).alias("score")), "host-seeds")
+    start = cut_lineage(seeds.join(F.broadcast(total), "kind").select("kind", "site", (F.col("weight") / F.col("total")).alias("score")), "host-seeds")
     back = start.select("kind", "site", (F.col("score") * (1 - damping)).alias("score"))
     stored = start
     while True:
@@ -114,11 +117,25 @@ def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE,
             return stored
 
 
+def blocked_sites(links: DataFrame, counts: DataFrame) -> DataFrame:
+    """The sites whose distrust exceeds their threshold; ``counts`` has site, pages, and how many rules ``allow`` and ``block``."""
+    shares = counts.select("site", *[(F.col(v) / F.col("pages")).alias(v) for v in ("allow", "block")]).where("allow + block > 0")
+    shares = cut_lineage(shares, "site-shares")
+    seeds = shares.select("site", F.expr("stack(2, 'allow', allow, 'block', block) as (kind, weight)")).where("weight > 0")
+    # In these units a site without links has its own share as its score, however many seeds there are.
+    total = shares.agg(*[F.coalesce(F.sum(v), F.lit(0.0)).alias(v) for v in ("allow", "block")]).first()
+    ranks = propagate(links, seeds.select("kind", "site", "weight"))
+    score = lambda v: F.sum(F.when(F.col("kind") == v, F.col("score") * total[v] / (1 - DAMPING)).otherwise(0))
+    scores = ranks.groupBy("site").agg(score("allow").alias("trust"), score("block").alias("distrust"))
+    left_alone = F.coalesce(1 - F.col("allow") - F.col("block"), F.lit(0.0))
+    return scores.join(shares, "site", "left").where(F.col("distrust") > F.col("trust") + left_alone + TOLERANCE).select("site")
+
+
 def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """page_id, host, path, the rule that decided (or NULL) and the verdict of every page.
 
-    A host is a seed when rules of one verdict decide more than half of its pages.
     A NULL url, or one without ``://``, has neither host nor path and is allowed.
+    Repeated rows are pages of their own.
     """
     named = pages.select("page_id", "html", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     ruled = named.withColumn("ruled", longest_rule(F.col("host"), F.col("path"), rules))
@@ -127,10 +144,7 @@ def judge_pages(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     )
     counts = cut_lineage(counts.where("site != ''"), "site-pages")
     links = host_links(named).union(subdomain_links(counts.select("site")))
-    seeds = counts.select("site", "pages", F.expr("stack(2, 'allow', allow, 'block', block) as (kind, weight)"))
-    ranks = propagate(links, seeds.where("2 * weight > pages").select("kind", "site", "weight"))
-    scores = ranks.groupBy("site").agg(*[F.sum(F.when(F.col("kind") == v, F.col("score")).otherwise(0)).alias(v) for v in ("allow", "block")])
-    blocked = cut_lineage(scores.where("block > allow").select(F.col("site").alias("_site")), "blocked-sites")
+    blocked = cut_lineage(blocked_sites(links, counts).withColumnRenamed("site", "_site"), "blocked-sites")
     verdict = F.coalesce("ruled.verdict", F.when(F.col("_site").isNotNull(), "block").otherwise("allow"))
     return (
         ruled.drop("html")

@@ -1,6 +1,11 @@
 """Hosts judged by rules, by links and by default, on a small made-up web."""
 
-from fieldbook.llm.url_filter import Rule, judge_pages
+import random
+
+import numpy as np
+import pytest
+
+from fieldbook.llm.url_filter import DAMPING, Rule, judge_pages, propagate
 
 RULES = [Rule("allow", "good.org", "/"), Rule("block", "bad.org", "/"), Rule("allow", "bad.org", "/help/")]
 
@@ -47,3 +52,45 @@ def test_distrust_reaches_the_far_end_of_a_chain(spark):
 
 def test_empty_table(spark):
     assert judge_pages(spark.createDataFrame([], "page_id long, url string, html string"), RULES).collect() == []
+
+
+def test_ranks_equal_plain_pagerank(spark):
+    rng = random.Random(3)
+    n = 30
+    links = {(rng.randrange(n), rng.randrange(n)): rng.randrange(1, 5) for _ in range(70)}
+    seeds = [(kind, site, rng.random()) for kind in ("allow", "block") for site in rng.sample(range(n), 6)]
+    got = propagate(
+        spark.createDataFrame([(str(a), str(b), w) for (a, b), w in links.items()], "src string, dst string, links long"),
+        spark.createDataFrame([(k, str(s), w) for k, s, w in seeds], "kind string, site string, weight double"),
+    ).collect()
+    for kind in ("allow", "block"):
+        flow, start = np.zeros((n, n)), np.zeros(n)
+        for (a, b), w in links.items():
+            flow[(b, a) if kind == "allow" else (a, b)] = w
+        flow /= np.maximum(flow.sum(axis=0), 1)
+        for k, s, w in seeds:
+            start[s] += w * (k == kind)
+        expected = np.linalg.solve(np.eye(n) - DAMPING * flow, (1 - DAMPING) * start / start.sum())
+        ranks = np.zeros(n)
+        for r in got:
+            ranks[int(r["site"])] += r["score"] * (r["kind"] == kind)
+        assert ranks == pytest.approx(expected, abs=1e-5)
+
+
+def test_partly_blocked_hosts_keep_their_other_pages_but_pass_on_distrust(spark):
+    """Made-up hosts: a third of mixed.net is blocked; ally.net links there, and worse.net is like mixed.net but links to a blocked host."""
+    link = '<a href="https://{}/x">'.format
+    pages = [
+        (1, "http://mixed.net/ads/", None),
+        (2, "http://mixed.net/a", None),
+        (3, "http://mixed.net/b", None),
+        (4, "http://ally.net/", link("mixed.net")),
+        (5, "http://worse.net/ads/", None),
+        (6, "http://worse.net/a", link("bad.org")),
+        (7, "http://worse.net/b", None),
+        (8, "http://bad.org/", None),
+    ]
+    rules = [Rule("block", "net", "/ads/"), Rule("block", "bad.org", "/")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in judge_pages(df, rules).collect()}
+    assert [i for i, v in sorted(got.items()) if v == "block"] == [1, 4, 5, 6, 7, 8]
