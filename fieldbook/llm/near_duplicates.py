@@ -9,7 +9,8 @@ documents form groups.
 No step lists all pairs of a large group.  Documents with equal sets are merged first.
 Then each band's bucket compares its members with one of them, then with another one,
 and only with members that are not yet in its group.  What is still apart after that, usually small
-buckets of chance neighbours, is compared in full, so no link inside a bucket is lost.
+buckets of chance neighbours, is compared in full.  Members of a larger bucket are then compared only if they
+share one of their rarest shingles, as similar sets must.  So no link inside a bucket is lost.
 With the default bands a pair at the default limit shares no band once in 600,000 times; a
 lower limit needs more bands for that, 44 at 80 %.
 
@@ -35,6 +36,8 @@ BANDS = 28
 PERMUTATIONS_PER_BAND = 3
 #: By what each bucket chooses the member that it compares with the others, in the rounds before the last.
 PIVOTS = (F.col, F.xxhash64)
+#: The last round looks for shared rare shingles in buckets of more members than this.
+SMALL_BUCKET = 64
 
 SIGNATURES = "doc_id bigint, n_shingles bigint, low bigint, high bigint, bands array<bigint>, shingles array<int>"
 
@@ -131,23 +134,67 @@ def least_reachable(links: DataFrame) -> DataFrame:
             return labels
 
 
-def able_to_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``members`` (bucket, doc, label) that can still be linked inside their bucket, with their sizes n and known, and their bands.
+def able_to_link(members: DataFrame, held: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``members`` (bucket, doc, label) that can still be linked inside their bucket.
+
+    They come with their sizes n and known, their bands, and their bucket's ``least`` n
+    and number of ``members``; ``held`` says how many of ``sets`` hold each shingle.
 
     A set can share only what other sets hold too, ``known`` of its n shingles.  With
     many shingles of its own a document is too far from all others, whatever they are,
     and needs no comparison.  That thins out large buckets of copies with many changes.
     """
-    sets = sets.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    held = sets.select(F.explode("shingles").alias("shingle"), "doc_id").groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
     own = held.where("n = 1").groupBy("doc").agg(F.count("*").alias("own"))
     sizes = sets.select(F.col("doc_id").alias("doc"), F.size("shingles").alias("n"), "bands").join(own, "doc", "left")
     sizes = sizes.select("doc", "n", "bands", (F.col("n") - F.coalesce("own", F.lit(0))).alias("known"))
-    members = members.join(sizes, "doc")
-    least = members.groupBy("bucket").agg(F.min("n").alias("least"))
-    able = members.join(least, "bucket").where(alike(F.col("n"), F.greatest("least", "known"), F.col("known"), percent)).drop("least")
-    apart = able.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
-    return cut_lineage(able.join(apart.select("bucket"), "bucket"), "able")
+    members = cut_lineage(members.join(sizes, "doc"), "sized")
+    least = cut_lineage(members.groupBy("bucket").agg(F.min("n").alias("least")), "least")
+    able = members.join(least, "bucket").where(alike(F.col("n"), F.greatest("least", "known"), F.col("known"), percent))
+    able = cut_lineage(able, "able")
+    return cut_lineage(able.join(apart(able), "bucket"), "able")
+
+
+def apart(members: DataFrame) -> DataFrame:
+    """The buckets whose members do not all have one label yet, with their number of members.
+
+    It is stored, as the other sides that meet members by bucket: Spark can split the task of a
+    large bucket only if the other side of the join is not aggregated in the same stage.
+    """
+    found = members.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count("*").alias("members"))
+    return cut_lineage(found.where("x != y").select("bucket", "members"), "apart-buckets")
+
+
+def sharing_rare(members: DataFrame, held: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``members`` once for each of their rarest shingles, as many as similar sets cannot all lack.
+
+    Two sets that have to share k shingles share one of the n - k + 1 rarest of either.
+    """
+    docs = members.select(F.col("doc").alias("doc_id")).distinct()
+    shingles = sets.join(docs, "doc_id").select(F.col("doc_id").alias("doc"), F.explode("shingles").alias("shingle"))
+    known = shingles.join(held.where("n > 1").select("shingle", F.col("n").alias("holders")), "shingle")
+    order = known.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("order"))
+    n, share = F.col("n"), F.lit(percent)
+    needed = F.greatest(F.ceil(share * n / 100), F.ceil(share * (n + F.col("least")) / (100 + percent)))
+    # Shingles that no other set holds are the rarest and are not in ``order``.
+    rarest = F.slice("order", 1, F.greatest(F.col("known") - needed + 1, F.lit(0)).cast("int"))
+    return cut_lineage(members.join(order, "doc").withColumn("shingle", F.explode(rarest.getField("shingle"))).drop("order"), "rare-shingles")
+
+
+def last_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (doc, other) of all buckets that can be similar and have different labels."""
+    sets = sets.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    held = sets.select(F.explode("shingles").alias("shingle"), "doc_id").groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
+    held = cut_lineage(held, "held-shingles")
+    able = able_to_link(members, held, sets, percent)
+    small = able.where(F.col("members") <= SMALL_BUCKET).withColumn("shingle", F.lit(0))
+    large = able.where(F.col("members") > SMALL_BUCKET)
+    if not large.isEmpty():
+        small = small.unionByName(sharing_rare(large, held, sets, percent))
+    other = small.select("bucket", "shingle", *[F.col(c).alias(f"other_{c}") for c in ("label", "n", "known", "bands")], F.col("doc").alias("other"))
+    possible = alike(F.col("n"), F.col("other_n"), F.least("known", "other_known"), percent)
+    # Each pair is compared in one of the buckets that it shares.
+    once = F.col("bucket") == F.array_min(F.array_intersect("bands", "other_bands"))
+    return small.join(other, ["bucket", "shingle"]).where((F.col("label") < F.col("other_label")) & possible & once)
 
 
 def link_candidates(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -164,20 +211,15 @@ def link_candidates(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
             grouped = members.join(labels.withColumnRenamed("id", "doc"), "doc", "left").select(
                 "bucket", "doc", F.coalesce("label", "doc").alias("label")
             )
-            apart = grouped.groupBy("bucket").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
-            grouped = members = cut_lineage(grouped.join(apart.select("bucket"), "bucket"), "apart")
+            grouped = cut_lineage(grouped, "labelled")
+            grouped = members = cut_lineage(grouped.join(apart(grouped).select("bucket"), "bucket"), "apart")
             members = members.select("bucket", "doc")
         if pivot:
             chosen = grouped.groupBy("bucket").agg(F.min(F.struct(pivot("doc").alias("order"), "doc", "label")).alias("p"))
-            other = chosen.select("bucket", F.col("p.doc").alias("other"), F.col("p.label").alias("other_label"))
+            other = cut_lineage(chosen.select("bucket", F.col("p.doc").alias("other"), F.col("p.label").alias("other_label")), "pivots")
             pairs = grouped.join(other, "bucket").where("label != other_label")
         else:
-            grouped = able_to_link(grouped, sets, percent)
-            other = grouped.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("label", "n", "known", "bands")], F.col("doc").alias("other"))
-            possible = alike(F.col("n"), F.col("other_n"), F.least("known", "other_known"), percent)
-            # Each pair is compared in one of the buckets that it shares.
-            once = F.col("bucket") == F.array_min(F.array_intersect("bands", "other_bands"))
-            pairs = grouped.join(other, "bucket").where((F.col("label") < F.col("other_label")) & possible & once)
+            pairs = last_pairs(grouped, sets, percent)
         pairs = pairs.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -200,6 +242,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT, ba
     first = cut_lineage(first.select("low", "high", "first.doc_id", "first.bands"), "distinct-sets")
     members = first.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("doc"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = cut_lineage(shared, "shared-buckets")
     members = cut_lineage(members.join(shared, "bucket"), "buckets")
     near = members.select(F.col("doc").alias("doc_id")).distinct()
     sets = cut_lineage(usable.select("doc_id", "shingles", "bands").join(near, "doc_id").dropDuplicates(["doc_id"]), "sets")
