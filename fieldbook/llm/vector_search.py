@@ -3,8 +3,9 @@
 Each task turns its vectors into postings: for every term (component) the rows that
 have it and their weights.  A query walks its own non-zero terms and adds weighted
 postings into a dense array of scores, one place per row; a partition selection takes
-the best of them.  Tasks keep the best k per query and Spark merges these short lists.
-Queries are broadcast in blocks of bounded size, each against all vectors.
+the best of them.  Vectors and queries are dealt into groups of bounded size, and each pair of
+groups is searched on its own: Spark copies both to where they meet, so neither side ever
+passes through the driver.  Each pair keeps the best k per query and Spark merges these short lists.
 
 Weights are 64-bit integers.  Vectors may differ in length: a term that one side
 lacks counts as zero.
@@ -12,16 +13,15 @@ lacks counts as zero.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TILE_ROWS = 8192
+TILE_ROWS = 4096
 BLOCK_QUERIES = 4096
+#: Pairs of groups share tasks beyond this number.
+MOST_TASKS = 100_000
 NONE = np.iinfo(np.int64).min
 
 
@@ -70,32 +70,33 @@ class Tile:
         return scores[chosen], self.ids[chosen]
 
 
-def search_block(vectors: DataFrame, block: DataFrame, k: int) -> DataFrame:
-    """The best ``k`` rows that each task of ``vectors`` has for each query of ``block``."""
-    rows = [(r["id"], np.array(r["vector"], dtype=np.int64)) for r in block.collect()]
-    queries = vectors.sparkSession.sparkContext.broadcast(rows)
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = queries.value
-        names = np.array([q for q, _ in asked], dtype=np.int64)
-        scores, ids = np.full((len(asked), k), NONE), np.zeros((len(asked), k), dtype=np.int64)
-        for batch in batches:
-            for start in range(0, batch.num_rows, TILE_ROWS):
-                part = batch.slice(start, TILE_ROWS)
-                flat, ends = part["vector"].flatten().to_numpy(), np.cumsum(part["vector"].value_lengths().to_numpy())
-                tile = Tile(part["id"].to_numpy(), np.split(flat, ends[:-1]))
-                for i, (query, vector) in enumerate(asked):
-                    s, v = tile.best(query, vector, k)
-                    s, v = np.append(scores[i], s), np.append(ids[i], v)
-                    order = rank(s, v)[:k]
-                    scores[i], ids[i] = s[order], v[order]
-        found = scores != NONE
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(names, k)[found.ravel()]), pa.array(ids[found]), pa.array(scores[found])],
-            names=["query_id", "vec_id", "score"],
-        )
-
-    return vectors.mapInArrow(find, "query_id bigint, vec_id bigint, score bigint")
+def search(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+    """The best ``k`` rows of ``vectors`` for each of ``queries``."""
+    names, asked = queries["id"].to_numpy(), arrays(queries)
+    scores, ids = np.full((len(asked), k), NONE), np.zeros((len(asked), k), dtype=np.int64)
+    candidates = arrays(vectors)
+    for start in range(0, len(candidates), TILE_ROWS):
+        tile = Tile(vectors["id"].to_numpy()[start : start + TILE_ROWS], candidates[start : start + TILE_ROWS])
+        for i, (query, vector) in enumerate(zip(names, asked)):
+            s, v = tile.best(query, vector, k)
+            s, v = np.append(scores[i], s), np.append(ids[i], v)
+            order = rank(s, v)[:k]
+            scores[i], ids[i] = s[order], v[order]
+    found = scores != NONE
+    return pa.table({"query_id": np.repeat(names, k)[found.ravel()], "vec_id": ids[found], "score": scores[found]})
+
+
+def arrays(rows: pa.Table) -> list[np.ndarray]:
+    """The vectors of ``rows``, one array each."""
+    column = rows["vector"].combine_chunks()
+    return np.split(column.flatten().to_numpy(), np.cumsum(column.value_lengths().to_numpy())[:-1]) if len(column) else []
+
+
+def dealt(rows: DataFrame, own: str, groups: int, other: str, others: int) -> DataFrame:
+    """``rows`` in ``groups`` groups (column ``own``), each once for every group of the other side (column ``other``)."""
+    group = F.pmod(F.xxhash64("id", "vector"), F.lit(groups)).cast("int").alias(own)
+    # Columns of their own keep the two sides apart where both come from one table.
+    return rows.select(F.col("id").alias("id"), F.col("vector").alias("vector"), group, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
 
 def rank(scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -115,8 +116,16 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int, block_queries: i
         df.select(F.col("id").cast("bigint"), F.col("vector").cast("array<bigint>")).where(usable) for df in (vectors, queries)
     )
     queries = queries.groupBy("id").agg(F.min("vector").alias("vector"))
-    n = -(-queries.count() // block_queries) or 1
-    blocks = [queries.where(F.pmod(F.xxhash64("id"), F.lit(n)) == i) if n > 1 else queries for i in range(n)]
-    found = reduce(DataFrame.union, [search_block(vectors, block, k) for block in blocks])
+    n_queries, n_vectors = -(-queries.count() // block_queries) or 1, -(-vectors.count() // TILE_ROWS) or 1
+    pair = ["tile", "block"]
+    # With a stated number Spark does not merge small partitions, each of which is much work here.
+    tasks = min(n_queries * n_vectors, MOST_TASKS)
+    tiles = dealt(vectors, "tile", n_vectors, "block", n_queries).repartition(tasks, *pair)
+    blocks = dealt(queries, "block", n_queries, "tile", n_vectors).repartition(tasks, *pair)
+    found = (
+        tiles.groupBy(*pair)
+        .cogroup(blocks.groupBy(*pair))
+        .applyInArrow(lambda v, q: search(v, q, k), "query_id bigint, vec_id bigint, score bigint")
+    )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

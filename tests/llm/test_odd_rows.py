@@ -130,7 +130,8 @@ def test_small_payloads_are_never_revisits(spark, tmp_path):
     assert rows == {name(i): ("response", None, n) for i, n in ((1, 2), (2, 2), (3, 4), (5, 0))} | {name(4): ("revisit", name(3), 4)}
 
 
-def test_search_with_ties_blocks_and_unequal_lengths(spark):
+def test_search_with_ties_blocks_and_unequal_lengths(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "TILE_ROWS", 15)
     rows = [(i, [i % 3, 1]) for i in range(40)] + [(40, [5]), (41, None), (None, [1, 1]), (42, []), (43, [0, 0, 7])]
     vectors = spark.createDataFrame(rows, "id long, vector array<long>")
     usable = [(i, v) for i, v in rows if i is not None and v is not None]
