@@ -144,6 +144,41 @@ def bike_relocations(df: DataFrame) -> DataFrame:
     return moves.select(F.inline(ends)).groupBy("station_id").agg(F.sum("out").alias("moved_out"), F.sum(1 - F.col("out")).alias("moved_in"))
 
 
+def daily_peak(df: DataFrame) -> DataFrame:
+    """Per calendar day, the most trips under way at once and the first minute (HH:mm) with that number.
+
+    A trip is under way from its start minute up to, but not including, its stop minute, past
+    midnight too.  Each trip counts once; trips whose times do not parse, or that do not
+    stop after their start, are left out.  Starts and stops are summed per minute first, so the
+    running number of a day covers at most 1,440 rows however many trips there are.
+    """
+    from pyspark.sql import Window
+
+    # Read as UTC, so that minutes are counted alike whatever the session's time zone and its clock changes.
+    minute = lambda c: F.unix_seconds(F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit(f"{TIME_FORMAT} Z"))) / 60
+    trips = dedupe(df.select("trip_id", "starttime", "stoptime")).select(
+        minute("starttime").cast("bigint").alias("start"), minute("stoptime").cast("bigint").alias("stop")
+    )
+    days = F.sequence(F.floor(F.col("start") / 1440), F.floor((F.col("stop") - 1) / 1440))
+    parts = trips.where("start < stop").withColumn("day", F.explode(days))
+    begin = F.greatest(F.col("start") - F.col("day") * 1440, F.lit(0))
+    changes = F.array(F.struct(begin.alias("minute"), F.lit(1).alias("change")), F.struct((F.col("stop") - F.col("day") * 1440).alias("minute"), F.lit(-1).alias("change")))
+    per_minute = parts.select("day", F.inline(changes)).where("minute < 1440").groupBy("day", "minute").agg(F.sum("change").alias("change"))
+    running = F.sum("change").over(Window.partitionBy("day").orderBy("minute"))
+    top = per_minute.withColumn("trips", running).groupBy("day").agg(F.max(F.struct("trips", (-F.col("minute")).alias("before"))).alias("top"))
+    at = -F.col("top.before")
+    return top.select(
+        F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+        F.col("top.trips").alias("peak"),
+        F.format_string("%02d:%02d", F.floor(at / 60), at % 60).alias("peak_time"),
+    )
+
+
+def run_daily_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most bikes on the road at once on each day of the trips table, and when."""
+    return daily_peak(trips_table(spark, tables_dir))
+
+
 def run_bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bikes carried away from and brought to each station."""
     return bike_relocations(trips_table(spark, tables_dir))

@@ -53,3 +53,17 @@ WITH t AS (
 )
 SELECT station_id, CAST(sum(o) AS BIGINT) AS moved_out, CAST(sum(1 - o) AS BIGINT) AS moved_in FROM ends GROUP BY 1
 """
+
+DAILY_PEAK = f"""
+WITH t AS (
+  SELECT try_strptime(starttime, '%-m/%-d/%Y %-H:%M') AS s, try_strptime(stoptime, '%-m/%-d/%Y %-H:%M') AS e FROM {_TRIPS} d
+), v AS (
+  SELECT * FROM t WHERE s < e
+), moments AS (
+  SELECT s AS m FROM v UNION
+  SELECT unnest(generate_series(date_trunc('day', s) + INTERVAL 1 DAY, e - INTERVAL 1 MINUTE, INTERVAL 1 DAY)) FROM v
+), counted AS (
+  SELECT m, count(*) AS trips FROM moments JOIN v ON v.s <= m AND v.e > m GROUP BY m
+)
+SELECT CAST(m AS DATE) AS day, max(trips) AS peak, strftime(arg_max(m, (trips, -epoch(m))), '%H:%M') AS peak_time FROM counted GROUP BY 1
+"""

@@ -17,6 +17,7 @@ JOBS = [
     (climate.run_global_anomaly, climate_sql.GLOBAL_ANOMALY),
     (climate.run_dewpoint_spread, climate_sql.DEWPOINT_SPREAD),
     (trips.run_bike_relocations, trips_sql.BIKE_RELOCATIONS),
+    (trips.run_daily_peak, trips_sql.DAILY_PEAK),
     (events.run_sessions, events_sql.SESSIONS),
     (events.run_funnel, events_sql.FUNNEL),
     (events.run_before_error, events_sql.BEFORE_ERROR),
@@ -189,3 +190,25 @@ def test_bikes_moved_within_and_between_days(spark):
     columns = {c: F.lit(None).cast("string") for c in ("stoptime", "usertype")}
     got = {tuple(r) for r in trips.bike_relocations(df.withColumns(columns)).collect()}
     assert got == {(30, 1, 0), (10, 0, 1), (40, 1, 0), (50, 0, 1)}
+
+
+def test_trips_under_way_past_midnight(spark):
+    rows = [
+        (1, "3/1/2020 23:50", "3/4/2020 0:00"),
+        (1, "3/1/2020 23:50", "3/4/2020 0:00"),
+        (2, "3/3/2020 8:00", "3/3/2020 9:00"),
+        (3, "3/3/2020 9:00", "3/3/2020 9:30"),
+        (4, "3/3/2020 9:29", "3/3/2020 9:31"),
+        (5, "3/5/2020 9:00", "3/5/2020 9:00"),
+        (6, "3/6/2020 9:00", "no time"),
+        (7, "3/8/2020 2:30", "3/8/2020 3:30"),
+        (8, "3/8/2020 3:00", "3/8/2020 3:10"),
+    ]
+    df = spark.createDataFrame(rows, "trip_id int, starttime string, stoptime string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        got = {(r["day"].day, r["peak"], r["peak_time"]) for r in trips.daily_peak(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {(1, 1, "23:50"), (2, 1, "00:00"), (3, 3, "09:29"), (8, 2, "03:00")}
