@@ -9,8 +9,11 @@ from __future__ import annotations
 import math
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from fieldbook.plans.weather import SENTINELS, STATION, observations, valid_temperature
 from fieldbook.schemas import WEATHER_COLUMNS
@@ -62,6 +65,36 @@ def dewpoint_spread(df: DataFrame) -> DataFrame:
     return known.groupBy(*STATION, "Month").agg(F.count("*").alias("readings"), F.avg("spread").alias("mean_spread"))
 
 
+@F.pandas_udf(DoubleType())
+def median_slope(times: pd.Series, values: pd.Series) -> pd.Series:
+    """The median of the slopes between all pairs of points, for each row's arrays of times and values."""
+
+    def one(t: np.ndarray, v: np.ndarray) -> float:
+        a, b = np.triu_indices(len(t), 1)
+        return float(np.median((v[b] - v[a]) / (t[b] - t[a])))
+
+    return pd.Series([one(t, v) for t, v in zip(times, values)], dtype="float64")
+
+
+def station_trends(df: DataFrame) -> DataFrame:
+    """Per station, the months with an anomaly and their trend in degrees per decade.
+
+    An anomaly is a monthly mean less the mean of that calendar month over all years; a single year gives
+    none.  The trend is the median slope between all pairs of months (Theil-Sen), which neither gaps
+    nor outliers distort.  Readings are reduced to one row per station and month first, so
+    that even a century of readings leaves a station 1,200 points.
+    """
+    month = [F.year("ObservationDate").alias("Year"), F.month("ObservationDate").alias("Month")]
+    known = df.where(F.col("ObservationDate").isNotNull() & valid_temperature().isNotNull())
+    means = known.groupBy(*STATION, *month).agg(F.avg("AirTemperature").alias("mean"))
+    years = Window.partitionBy(*STATION, "Month")
+    anomalies = means.select("*", F.count("*").over(years).alias("years"), F.avg("mean").over(years).alias("norm")).where("years > 1")
+    point = F.struct((F.col("Year") * 12 + F.col("Month")).cast("double").alias("month"), (F.col("mean") - F.col("norm")).alias("anomaly"))
+    points = anomalies.groupBy(*STATION).agg(F.sort_array(F.collect_list(point)).alias("points"))
+    per_month = median_slope(F.col("points.month"), F.col("points.anomaly"))
+    return points.select(*STATION, F.size("points").cast("bigint").alias("months"), (per_month * 120).alias("trend"))
+
+
 # ---------------------------------------------------------------------------
 # Filling missing temperatures
 
@@ -166,6 +199,11 @@ def run_dewpoint_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dewpoint_spread(observations(spark, tables_dir))
 
 
+def run_station_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast each station warms or cools, in degrees per decade."""
+    return station_trends(observations(spark, tables_dir))
+
+
 def run_temperature_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the observations with missing temperatures estimated; returns how good the estimates are."""
     return fill_report(fill_temperature(observations(spark, tables_dir), scratch_path(spark, "filled-temperatures")))

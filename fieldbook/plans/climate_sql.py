@@ -25,3 +25,19 @@ SELECT WeatherStation, WBAN, CAST(month(ObservationDate) AS INTEGER) AS Month, c
        avg(AirTemperature - CAST(DewPoint AS DOUBLE) / 10) AS mean_spread
 FROM typed WHERE ObservationDate IS NOT NULL AND AirTemperature <> 999.9 AND DewPoint <> 9999 GROUP BY 1, 2, 3
 """
+
+STATION_TRENDS = TYPED_CTE + """
+, means AS (
+  SELECT WeatherStation, WBAN, year(ObservationDate) AS y, month(ObservationDate) AS m, avg(AirTemperature) AS mean
+  FROM typed WHERE ObservationDate IS NOT NULL AND AirTemperature <> 999.9 GROUP BY ALL
+), norms AS (
+  SELECT WeatherStation, WBAN, m, avg(mean) AS norm FROM means GROUP BY ALL HAVING count(*) > 1
+), anomalies AS (
+  SELECT WeatherStation, WBAN, y + m / 12.0 AS t, mean - norm AS a FROM means JOIN norms USING (WeatherStation, WBAN, m)
+), slopes AS (
+  SELECT WeatherStation, WBAN, median((later.a - earlier.a) / (later.t - earlier.t)) * 10 AS trend
+  FROM anomalies earlier JOIN anomalies later USING (WeatherStation, WBAN) WHERE earlier.t < later.t GROUP BY ALL
+)
+SELECT WeatherStation, WBAN, count(*) AS months, any_value(trend) AS trend
+FROM anomalies JOIN slopes USING (WeatherStation, WBAN) GROUP BY ALL
+"""

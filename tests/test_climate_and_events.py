@@ -16,6 +16,7 @@ JOBS = [
     (fire.run_load_baseline, fire_sql.LOAD_BASELINE),
     (climate.run_global_anomaly, climate_sql.GLOBAL_ANOMALY),
     (climate.run_dewpoint_spread, climate_sql.DEWPOINT_SPREAD),
+    (climate.run_station_trends, climate_sql.STATION_TRENDS),
     (trips.run_bike_relocations, trips_sql.BIKE_RELOCATIONS),
     (trips.run_daily_peak, trips_sql.DAILY_PEAK),
     (events.run_sessions, events_sql.SESSIONS),
@@ -212,3 +213,12 @@ def test_trips_under_way_past_midnight(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == {(1, 1, "23:50"), (2, 1, "00:00"), (3, 3, "09:29"), (8, 2, "03:00")}
+
+
+def test_one_odd_month_does_not_change_a_trend(spark):
+    """One degree warmer each year, but for one wrong reading and a gap; the second station has a single year."""
+    rows = [("a", date(y, 3, 1), 99.0 if y == 2004 else float(y - 2000)) for y in range(2000, 2012) if y != 2007]
+    rows += [("b", date(2001, 1, 1), 5.0), ("b", date(2001, 2, 1), 6.0), ("a", date(2003, 5, 1), 999.9), ("a", None, 1.0), ("a", date(2003, 5, 1), None)]
+    df = spark.createDataFrame(rows, "WeatherStation string, ObservationDate date, AirTemperature double").withColumn("WBAN", F.lit("0"))
+    (got,) = climate.station_trends(df).collect()
+    assert (got["WeatherStation"], got["months"]) == ("a", 11) and got["trend"] == pytest.approx(10)
