@@ -72,6 +72,7 @@ class Windows:
     def __init__(self, items: pa.Table, window: int = WINDOW):
         self.items = items["item"].combine_chunks()
         letters, edges, found, n_items, n_words = [], [np.zeros(1, dtype=np.int64)], defaultdict(list), 0, 0
+        n_letters = 0
         for batch in slices(items.to_batches(), "text"):
             text = Text(batch["text"])
             lengths = np.minimum(np.diff(text.first), window)
@@ -82,7 +83,8 @@ class Windows:
                 at, owner = at[mine], owner[mine]
                 found[length].append((hashes[at], (owner + n_items).astype(np.uint32), (at + n_words).astype(np.uint32)))
             letters.append(text.letters)
-            edges.append(text.edges[1:] + edges[-1][-1])
+            edges.append(text.edges[1:] + n_letters)
+            n_letters += len(text.letters)
             n_items, n_words = n_items + batch.num_rows, n_words + len(text.starts)
         self.letters = np.concatenate(letters) if letters else np.zeros(0, dtype=np.uint8)
         self.edges = np.concatenate(edges).astype(np.uint32)

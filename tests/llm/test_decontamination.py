@@ -56,3 +56,9 @@ def test_memory_stays_near_the_size_of_the_text():
 def test_benchmark_without_items():
     hit, found = scan(Text(pa.array(["some words"])), [Windows(table([]))])
     assert not hit.any() and found == [set()]
+
+
+def test_items_without_words_in_batches_of_their_own():
+    items = pa.concat_tables([table([("none", None)]), table([("a", "x y")]), table([("signs", "?!")]), table([("b", "z")])])
+    hit, found = scan(Text(pa.array(["x y", "y z"])), [Windows(items)])
+    assert hit.tolist() == [True, True, False, True] and found == [{"a"}, {"b"}]
