@@ -76,7 +76,9 @@ def export(df: DataFrame, base: str, targets: list[Target], schema: T.StructType
 
     When a Parquet target is present it is written first and the other targets
     are written from it, so the (possibly expensive) upstream plan runs once and
-    later writes read a columnar copy.  Returns a lazy table with one row per
+    later writes read a columnar copy.  A single-file target is written by the task
+    that reads this copy, which is smaller than the same rows in a shuffle.
+    Returns a lazy table with one row per
     target: ``target, format, compression, part_files, row_count``; row counts
     come from reading each dataset back.
     """
@@ -87,16 +89,17 @@ def export(df: DataFrame, base: str, targets: list[Target], schema: T.StructType
     summaries = []
     for target in ordered:
         path = f"{base.rstrip('/')}/{target.name}"
+        stored = source is not df
         write(
-            source,
+            source.coalesce(1) if target.single_file and stored else source,
             path,
             target.fmt,
             mode=target.mode,
             header=target.header,
             compression=target.compression,
-            single_file=target.single_file,
+            single_file=target.single_file and not stored,
         )
-        if target.fmt == "parquet" and source is df:
+        if target.fmt == "parquet" and not stored:
             source = spark.read.parquet(path)
         part_files = count_data_files(spark, path)
         rows = read_back(spark, path, target.fmt, schema, header=target.header)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from fieldbook.operators import sinks
 from fieldbook.operators.catalog import list_columns, save_table
 from fieldbook.operators.merge import latest_per_key
 from fieldbook.operators.sinks import write
@@ -52,6 +53,19 @@ def test_weather_export_and_convert(spark, tiny, tmp_path):
     check_against_sql(converted["json"], S.TYPED_OBSERVATIONS, tiny)
 
 
+def test_a_single_file_is_written_from_the_stored_copy_without_a_shuffle(spark, tmp_path, monkeypatch):
+    plans = {}
+
+    def recorded(df, path, *args, single_file=False, **kw):
+        plans[os.path.basename(path)] = single_file or "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+        write(df, path, *args, single_file=single_file, **kw)
+
+    monkeypatch.setattr(sinks, "write", recorded)
+    targets = [sinks.Target("one", "csv", single_file=True), sinks.Target("copy", "parquet")]
+    got = {r["target"]: (r["part_files"], r["row_count"]) for r in sinks.export(spark.range(0, 100, 1, 4), str(tmp_path), targets).collect()}
+    assert got == {"one": (1, 100), "copy": (4, 100)} and not plans["one"]
+
+
 def test_count_data_files_skips_metadata(spark, tmp_path):
     df = spark.range(10).repartition(3)
     write(df, str(tmp_path / "p"), "parquet")
