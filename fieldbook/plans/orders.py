@@ -6,12 +6,16 @@ Tables: ``orders`` (o_orderkey, o_custkey, o_orderdate, o_totalprice), ``lineite
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.session import cut_lineage, read_table
 
 LEVELS = {"nation": "all_nations", "segment": "all_segments", "year": "all_years"}
+#: Counting so many pairs takes a task about 200 MB.
+PAIRS_PER_TASK = 2_000_000
 
 
 def revenue_levels(orders: DataFrame, customers: DataFrame, nations: DataFrame) -> DataFrame:
@@ -30,24 +34,32 @@ def revenue_levels(orders: DataFrame, customers: DataFrame, nations: DataFrame)
     return levels.select(*LEVELS, *LEVELS.values(), "orders", "revenue")
 
 
-def part_pairs(lines: DataFrame, min_orders: int = 2) -> DataFrame:
+def part_pairs(lines: DataFrame, min_orders: int = 2, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Pairs of parts that occur together in ``min_orders`` orders or more: part_a, the smaller key, part_b and orders.
 
     Only parts that occur in that many orders can be in such a pair.  Pairs are listed for all orders but
     the ``min_orders`` - 1 with most parts: a pair that is frequent enough occurs in one of the others too.
     The largest orders are only asked whether they hold the listed pairs, so an order with
-    very many parts never lists all of its own.
+    very many parts never lists all of its own.  Orders are dealt to as many tasks as their pairs need,
+    about ``pairs_per_task`` each: a task's memory goes by the pairs that it counts, many times its input.
     """
     items = lines.where("l_partkey is not null and l_orderkey is not null").select(F.col("l_orderkey").alias("order"), F.col("l_partkey").alias("part")).distinct()
     frequent = items.groupBy("part").agg(F.count("*").alias("n")).where(F.col("n") >= min_orders).select("part")
     items = cut_lineage(items.join(frequent, "part"), "order-parts")
-    largest = [r["order"] for r in items.groupBy("order").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "order").limit(min_orders - 1).collect()]
+    sizes = cut_lineage(items.groupBy("order").agg(F.count("*").alias("n")), "order-sizes")
+    largest = [r["order"] for r in sizes.orderBy(F.desc("n"), "order").limit(min_orders - 1).collect()]
     is_large = F.col("order").isin(largest)
-    a, b = (items.withColumnRenamed("part", name) for name in ("part_a", "part_b"))
-    listed = a.where(~is_large).join(b.where(~is_large), "order").where("part_a < part_b").groupBy("part_a", "part_b").agg(F.count("*").alias("n"))
-    listed = cut_lineage(listed, "part-pairs")
-    held = listed.join(a.where(is_large), "part_a").join(b.where(is_large), ["order", "part_b"]).select("part_a", "part_b", F.lit(1).cast("bigint").alias("n"))
-    return listed.union(held).groupBy("part_a", "part_b").agg(F.sum("n").alias("orders")).where(F.col("orders") >= min_orders)
+    n_pairs = sizes.where(~is_large).agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(n_pairs / pairs_per_task))
+    dealt = items.where(~is_large).repartition(tasks, "order")
+    listed = dealt.withColumnRenamed("part", "part_a").join(dealt.withColumnRenamed("part", "part_b"), "order").where("part_a < part_b")
+    listed = cut_lineage(listed.groupBy("part_a", "part_b").agg(F.count("*").alias("n")), "part-pairs")
+    large = cut_lineage(items.where(is_large), "largest-orders")
+    a, b = (large.withColumnRenamed("part", name) for name in ("part_a", "part_b"))
+    held = listed.join(a, "part_a").join(b, ["order", "part_b"]).groupBy("part_a", "part_b").agg(F.count("*").alias("more"))
+    # The listed pairs are counted already; only those that the largest orders hold change.
+    orders = F.col("n") + F.coalesce("more", F.lit(0))
+    return listed.join(cut_lineage(held, "held-pairs"), ["part_a", "part_b"], "left").select("part_a", "part_b", orders.alias("orders")).where(F.col("orders") >= min_orders)
 
 
 def run_revenue_levels(spark: SparkSession, tables_dir: str) -> DataFrame:

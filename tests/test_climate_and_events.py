@@ -174,6 +174,12 @@ def test_part_pairs_with_a_very_large_order(spark, min_orders):
     assert got == {pair: n for pair, n in expected.items() if n >= min_orders}
 
 
+def test_part_pairs_are_counted_by_as_many_tasks_as_they_need(spark):
+    lines = spark.range(4000).selectExpr("id div 20 as l_orderkey", "id % 20 + 20 * (id div 2000) as l_partkey")
+    dealt, plain = (orders.part_pairs(lines, 2, n) for n in (1000, 10**9))
+    assert {tuple(r) for r in dealt.collect()} == {tuple(r) for r in plain.collect()} == {(a + c, b + c, 100) for c in (0, 20) for b in range(20) for a in range(b)}
+
+
 def test_revenue_levels_tell_unknown_from_subtotals(spark):
     rows = [(1, 1, "2001-05-05", 10.0), (2, None, "2001-05-05", None), (3, 9, None, 5.0), (4, 2, "2001-01-01", 1.0)]
     sold = spark.createDataFrame(rows, "o_orderkey int, o_custkey int, day string, o_totalprice double").withColumn("o_orderdate", F.to_date("day"))
