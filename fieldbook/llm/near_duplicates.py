@@ -39,6 +39,10 @@ PIVOTS = (F.col, F.xxhash64)
 #: The last round looks for shared rare shingles in buckets of more members than this.
 SMALL_BUCKET = 64
 
+#: Bits for each id that :func:`likely_among` looks for, and for all of them at most (8 MB).
+BITS_PER_ID = 16
+MOST_BITS = 2**26
+
 SIGNATURES = "doc_id bigint, n_shingles bigint, low bigint, high bigint, bands array<bigint>, shingles array<int>"
 
 
@@ -103,6 +107,20 @@ def signatures(docs: DataFrame, bands: int = BANDS) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, SIGNATURES)
 
 
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose doc_id is in ``ids``, and the few others whose hash falls on the same bit.
+
+    Wide rows that a join with ``ids`` would drop are left out before they are shuffled for it.
+    """
+    bits = min(MOST_BITS, max(1, BITS_PER_ID * ids.count()))
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    number, position = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    maps = ids.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(position).alias("map"))
+    byte = F.conv(F.hex(F.substring("map", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("bigint")
+    is_set = F.getbit(byte, (position % 8).cast("int")) == 1
+    return rows.join(F.broadcast(maps), (number == F.col("number")) & is_set, "left_semi")
+
+
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets share at least ``percent`` of their union."""
     x, y = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(s)) for k, s in (("b", "x"), ("a", "y")))
@@ -182,7 +200,8 @@ def sharing_rare(members: DataFrame, held: DataFrame, sets: DataFrame, percent:
 
 def last_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (doc, other) of all buckets that can be similar and have different labels."""
-    sets = sets.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    left = cut_lineage(members.select(F.col("doc").alias("doc_id")).distinct(), "left")
+    sets = cut_lineage(likely_among(sets, left).join(left, "doc_id", "left_semi"), "left-sets")
     held = sets.select(F.explode("shingles").alias("shingle"), "doc_id").groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc"))
     held = cut_lineage(held, "held-shingles")
     able = able_to_link(members, held, sets, percent)
@@ -244,8 +263,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT, ba
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     shared = cut_lineage(shared, "shared-buckets")
     members = cut_lineage(members.join(shared, "bucket"), "buckets")
-    near = members.select(F.col("doc").alias("doc_id")).distinct()
-    sets = cut_lineage(usable.select("doc_id", "shingles", "bands").join(near, "doc_id").dropDuplicates(["doc_id"]), "sets")
+    near = cut_lineage(members.select(F.col("doc").alias("doc_id")).distinct(), "near")
+    sets = cut_lineage(likely_among(usable.select("doc_id", "shingles", "bands"), near).join(near, "doc_id").dropDuplicates(["doc_id"]), "sets")
     labels = least_reachable(link_candidates(members, sets, percent))
     groups = first.join(labels, first["doc_id"] == labels["id"], "left").select("low", "high", F.coalesce("label", "doc_id").alias("component_id"))
     return (

@@ -45,3 +45,11 @@ def test_template_pages_are_not_all_compared(spark, monkeypatch, n, small):
     got = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(docs).collect()}
     assert got == dict(enumerate(plain_groups(texts, 85)))
     assert sum(compared) < n * n / 2 / 5
+
+
+def test_rows_are_sifted_by_id_before_they_are_joined(spark):
+    rows = spark.range(-20000, 20000).withColumnRenamed("id", "doc_id")
+    wanted = rows.where("doc_id % 40 = 0")
+    left = {r["doc_id"] for r in near_duplicates.likely_among(rows, wanted).collect()}
+    assert {r["doc_id"] for r in wanted.collect()} <= left and len(left) < 5000
+    assert near_duplicates.likely_among(rows, wanted.limit(0)).isEmpty()
