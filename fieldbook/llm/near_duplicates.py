@@ -43,7 +43,7 @@ SMALL_BUCKET = 64
 BITS_PER_ID = 16
 MOST_BITS = 2**26
 
-SIGNATURES = "doc_id bigint, n_shingles bigint, low bigint, high bigint, bands array<bigint>, shingles array<int>"
+SIGNATURES = "doc_id bigint, n_shingles bigint, low bigint, high bigint, bands array<bigint>"
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -76,8 +76,11 @@ def band_keys(hashes: np.ndarray, first: np.ndarray, bands: int = BANDS) -> np.n
     return keys
 
 
-def signatures(docs: DataFrame, bands: int = BANDS) -> DataFrame:
-    """Per document: the size of its set, a 128-bit sum that equal sets share, band keys, and the set as 32-bit hashes."""
+def signatures(docs: DataFrame, bands: int = BANDS, with_sets: bool = False) -> DataFrame:
+    """Per document: the size of its set, a 128-bit sum that equal sets share, and band keys.
+
+    ``with_sets`` adds the set itself as 32-bit hashes, which take about as much room as the text.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -91,29 +94,29 @@ def signatures(docs: DataFrame, bands: int = BANDS) -> DataFrame:
                 keys[full] = band_keys(hashes, edges, bands)
                 low[full] = np.add.reduceat(mix(hashes), edges[:-1])
                 high[full] = np.add.reduceat(mix(~hashes), edges[:-1])
-            short = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"],
-                    pa.array(size, pa.int64()),
-                    pa.array(low.view(np.int64)),
-                    pa.array(high.view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.ravel().view(np.int64)),
-                    pa.ListArray.from_arrays(first.astype(np.int32), short),
-                ],
-                names=["doc_id", "n_shingles", "low", "high", "bands", "shingles"],
-            )
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, SIGNATURES)
-
-
-def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The ``rows`` whose doc_id is in ``ids``, and the few others whose hash falls on the same bit.
-
-    Wide rows that a join with ``ids`` would drop are left out before they are shuffled for it.
+            columns = {
+                "doc_id": batch["doc_id"],
+                "n_shingles": pa.array(size, pa.int64()),
+                "low": pa.array(low.view(np.int64)),
+                "high": pa.array(high.view(np.int64)),
+                "bands": pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.ravel().view(np.int64)),
+            }
+            if with_sets:
+                short = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                columns["shingles"] = pa.ListArray.from_arrays(first.astype(np.int32), short)
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = f"{SIGNATURES}, shingles array<int>" if with_sets else SIGNATURES
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, schema)
+
+
+def likely_among(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``ids``, and the few others whose hash falls on the same bit.
+
+    Rows that a join with ``ids`` would drop are left out before they are shuffled for it.
     """
     bits = min(MOST_BITS, max(1, BITS_PER_ID * ids.count()))
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    bit = F.pmod(F.xxhash64(key), F.lit(bits))
     number, position = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
     maps = ids.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(position).alias("map"))
     byte = F.conv(F.hex(F.substring("map", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("bigint")
@@ -262,9 +265,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILARITY_PERCENT, ba
     members = first.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("doc"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     shared = cut_lineage(shared, "shared-buckets")
-    members = cut_lineage(members.join(shared, "bucket"), "buckets")
+    members = cut_lineage(likely_among(members, shared, "bucket").join(shared, "bucket"), "buckets")
     near = cut_lineage(members.select(F.col("doc").alias("doc_id")).distinct(), "near")
-    sets = cut_lineage(likely_among(usable.select("doc_id", "shingles", "bands"), near).join(near, "doc_id").dropDuplicates(["doc_id"]), "sets")
+    # Most documents share no bucket, so full sets are made only now, and stored only for those that do.
+    candidates = likely_among(docs.select(F.col("doc_id").cast("bigint"), "text"), near)
+    sets = signatures(candidates, bands, with_sets=True).where("n_shingles > 0").select("doc_id", "shingles", "bands")
+    sets = cut_lineage(sets.join(near, "doc_id").dropDuplicates(["doc_id"]), "sets")
     labels = least_reachable(link_candidates(members, sets, percent))
     groups = first.join(labels, first["doc_id"] == labels["id"], "left").select("low", "high", F.coalesce("label", "doc_id").alias("component_id"))
     return (

@@ -53,3 +53,21 @@ def test_rows_are_sifted_by_id_before_they_are_joined(spark):
     left = {r["doc_id"] for r in near_duplicates.likely_among(rows, wanted).collect()}
     assert {r["doc_id"] for r in wanted.collect()} <= left and len(left) < 5000
     assert near_duplicates.likely_among(rows, wanted.limit(0)).isEmpty()
+
+
+def test_full_sets_are_stored_for_candidates_only(spark, monkeypatch):
+    stored, cut = [], near_duplicates.cut_lineage
+
+    def noting(df, name):
+        table = cut(df, name)
+        if "shingles" in table.columns:
+            stored.append((name, table.count()))
+        return table
+
+    monkeypatch.setattr(near_duplicates, "cut_lineage", noting)
+    texts = [" ".join(f"w{i}-{k}" for k in range(100)) for i in range(300)]
+    texts.append(texts[7] + " more")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(docs).collect()}
+    assert got == {i: 7 if i == 300 else i for i in range(301)}
+    assert stored and all(n <= 2 for _, n in stored)
