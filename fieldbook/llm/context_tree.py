@@ -42,6 +42,10 @@ END = ord("\n")
 #: Word keys are negative and gram keys are not; this one, of no letters, is the end of a text.
 END_WORD = -1 << 63
 
+#: A key and its value, and the key of an entry that is not taken yet: too large for a gram.
+ENTRY = np.dtype([("key", np.int64), ("value", np.float64)])
+FREE = 1 << 62
+
 Node = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -78,18 +82,21 @@ def word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 
 
 def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of all (keys, counts), sorted, with their total counts."""
+    """The distinct keys of all (keys, counts), sorted, with their total counts; empties ``parts`` to free their memory early."""
     keys, counts = (np.concatenate(x) for x in zip(*parts))
+    parts.clear()
     order = np.argsort(keys)
     keys = keys[order]
+    counts = counts[order]
+    del order
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
 def count_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct grams and words of one part of the texts with their counts in training texts, which may be 0."""
     parts, waiting, merged, part = [], 0, 0, None
-    for batch in slices(batches, "text", 1 << 20):
+    for batch in slices(batches, "text"):
         part = batch["part"][0].as_py()
         training = batch["training"].to_numpy(zero_copy_only=False)
         data, offsets, (starts, ends, first) = plain_bytes(*text_buffers(batch["text"]))
@@ -100,7 +107,7 @@ def count_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts.append((others, np.zeros(len(others), dtype=np.int64)))
         parts.append((np.array([END_WORD]), np.array([training.sum()])))
         waiting += sum(len(keys) for keys, _ in parts[-5:])
-        if waiting > merged + (1 << 21):
+        if waiting > merged // 2 + (1 << 19):
             parts = [summed(parts)]
             waiting, merged = 0, len(parts[0][0])
     if parts:
@@ -199,27 +206,31 @@ def gram_chances(counted: DataFrame, groups: int) -> DataFrame:
 class Values:
     """The values of distinct keys, for looking up many at once; every key asked for must be there.
 
-    A hash table: each entry lies at its key's slot or, if that is taken, at the next free place.
+    A hash table, half full: each entry lies at its key's slot or, if that is taken, at the next free place.
+    It is filled piece by piece, so that little more than the pieces and the table is in memory.
     """
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.shift = np.uint64(63 - len(keys).bit_length())
-        slots = self.slots(keys)
-        order = np.argsort(slots)
-        rank = np.arange(len(keys))
-        places = np.maximum.accumulate(slots[order] - rank) + rank
-        self.entries = np.zeros(places[-1] + 1, dtype=[("key", np.int64), ("value", np.float64)])
-        self.entries["key"][places], self.entries["value"][places] = keys[order], values[order]
+    def __init__(self, pieces: list[np.ndarray]):
+        self.entries = np.full(2 * sum(map(len, pieces)), np.array((FREE, 0), dtype=ENTRY))
+        taken = self.entries["key"]
+        for new in pieces:
+            at = self.slots(new["key"])
+            while len(new):
+                free = taken[at] == FREE
+                self.entries[at[free]] = new[free]
+                left = taken[at] != new["key"]
+                at, new = (at[left] + 1) % len(taken), new[left]
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys.view(np.uint64) * np.uint64(MULTIPLIER)) >> self.shift).view(np.int64)
+        high = keys.view(np.uint64) * np.uint64(MULTIPLIER) >> np.uint64(32)
+        return (high * np.uint64(len(self.entries)) >> np.uint64(32)).view(np.int64)
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         at = self.slots(keys)
         found = np.take(self.entries, at)
         missed = np.flatnonzero(found["key"] != keys)
         while len(missed):
-            at[missed] += 1
+            at[missed] = (at[missed] + 1) % len(self.entries)
             found[missed] = np.take(self.entries, at[missed])
             missed = missed[found["key"][missed] != keys[missed]]
         return found["value"]
@@ -227,16 +238,17 @@ class Values:
 
 def score_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Score the texts of one part; the values of its grams and words come before them."""
-    keys, values, known = [], [], None
+    pieces, known = [], None
     for batch in batches:
-        given = pc.is_valid(batch["key"])
-        if known is None:
-            keys.append(batch.filter(given)["key"].to_numpy())
-            values.append(batch.filter(given)["value"].to_numpy())
-        for texts in slices([batch.filter(pc.invert(given))], "text"):
+        given = batch.num_rows - batch["key"].null_count
+        if given:
+            pieces.append(np.empty(given, dtype=ENTRY))
+            for column in ENTRY.names:
+                pieces[-1][column] = batch[column][:given].to_numpy()
+        for texts in slices([batch.slice(given)], "text"):
             if known is None:
-                known = Values(np.concatenate(keys), np.concatenate(values))
-                keys, values = [], []
+                known = Values(pieces)
+                pieces.clear()
             data, offsets, (starts, ends, first) = plain_bytes(*text_buffers(texts["text"]))
             score = np.add.reduceat(known.of(grams(data, offsets)), offsets[:-1])
             counts = np.concatenate([[0.0], known.of(word_keys(data, starts, ends))])

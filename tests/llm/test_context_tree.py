@@ -2,13 +2,16 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fieldbook.llm import context_tree
-from fieldbook.llm.context_tree import DEPTH, text_scores
+from fieldbook.llm.context_tree import DEPTH, END_WORD, count_part, score_part, text_scores
 
 ROWS = [
     (1, "The cat sat on the mat.\nThe cat sat.", True),
@@ -111,3 +114,33 @@ def test_without_training_texts(spark):
 
 def test_empty_table(spark):
     assert text_scores(spark.createDataFrame([], "doc_id bigint, text string"), F.lit(True)).collect() == []
+
+
+def peak_bytes(rows):
+    """The most memory that numpy and Python hold while ``rows`` are made."""
+    tracemalloc.start()
+    try:
+        for _ in rows:
+            pass
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_counting_needs_little_memory_for_each_gram():
+    """Random letters, made up for the test: nearly every gram is a new one."""
+    letters = np.random.default_rng(1).integers(ord("a"), ord("z") + 1, 4 << 20, dtype=np.uint8).tobytes().decode()
+    texts = [letters[i : i + 4096] for i in range(0, len(letters), 4096)]
+    batch = pa.record_batch({"part": pa.array([0] * len(texts), pa.int32()), "text": texts, "training": [True] * len(texts)})
+    assert peak_bytes(count_part([batch])) < 64 * len(letters)
+
+
+def test_looking_up_needs_little_memory_for_each_gram():
+    empty = int.from_bytes(b"\n" * (DEPTH + 1), "little")
+    keys = np.unique(np.append(np.random.default_rng(1).integers(0, 1 << 48, 1 << 20), [END_WORD, empty]))
+    given = []
+    for some in np.split(keys, range(10000, len(keys), 10000)):
+        given.append(pa.record_batch({"key": some, "value": some / 2, "doc_id": pa.nulls(len(some), pa.int64()), "text": pa.nulls(len(some), pa.string())}))
+    text = pa.record_batch({"key": pa.nulls(1, pa.int64()), "value": pa.nulls(1, pa.float64()), "doc_id": [1], "text": pa.array([""])})
+    assert [batch["score"].to_pylist() for batch in score_part([*given, text])] == [[empty / 2]]
+    assert peak_bytes(score_part([*given, text])) < 64 * len(keys)
